@@ -125,9 +125,16 @@ def stamp_notifications(watches: DataFrame, created: DataFrame, stamped_at: dt.d
     )
 
 
+OUTBOX_COLUMNS = [
+    "watch_id", "user_id", "email", "item_code", "item", "state", "direction",
+    "observed_price", "threshold_price", "subject", "body",
+]
+
+
 def alert_outbox(created: DataFrame, watches: DataFrame, accounts: DataFrame,
                  items: DataFrame) -> DataFrame:
-    """One notification record per new alert, addressed to the watch owner."""
+    """One notification record per new alert, addressed to the watch owner
+    (OUTBOX_COLUMNS plus the alert day `observed_on`)."""
     w = with_scope(watches).select("watch_id", "user_id", "item_code", "direction",
                                    F.col("scope").alias("state"))
     mails = accounts.select("user_id", "email")
@@ -149,7 +156,7 @@ def alert_outbox(created: DataFrame, watches: DataFrame, accounts: DataFrame,
     return rows.select(
         "watch_id", "user_id", "email", "item_code", "item", "state", "direction",
         "observed_price", "threshold_price",
-        subject.alias("subject"), body.alias("body"),
+        subject.alias("subject"), body.alias("body"), "observed_on",
     )
 
 

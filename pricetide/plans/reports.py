@@ -316,7 +316,8 @@ def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     d = PriceData(spark, base_dir)
     e, judged = _judged(d, None)
     created = wt.new_alerts(judged, d.tables.alerts(), e)
-    return wt.alert_outbox(created, d.tables.watches(), d.tables.accounts(), d.items)
+    outbox = wt.alert_outbox(created, d.tables.watches(), d.tables.accounts(), d.items)
+    return outbox.select(*wt.OUTBOX_COLUMNS)
 
 
 def stamp_watch_notifications(spark: SparkSession, base_dir: str,
