@@ -15,7 +15,7 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.numbers import from_units, units, units_to_decimal
+from pricetide.functions.numbers import div_round, from_units, units, units_to_decimal
 from pricetide.functions.text import scope_of
 
 BELOW = "below"
@@ -205,3 +205,37 @@ def user_alert_history(watches: DataFrame, alerts: DataFrame) -> DataFrame:
         "observed_price", "threshold_price",
         F.col("notified_at").isNotNull().alias("notified"),
     )
+
+
+def observed_prices_by_day(rollup_rows: DataFrame) -> DataFrame:
+    """Observed prices of every (date, item, scope) of `rollup_rows`: state
+    rows and the national row from one pass (grouping sets via rollup)."""
+    agg = rollup_rows.rollup("date", "item_code", "state").agg(
+        F.sum(units("avg_price", 4) * F.col("sample_count").cast("decimal(38,0)")).alias("w_units"),
+        F.sum("sample_count").alias("samples"),
+        F.grouping_id().alias("_g"),
+    )
+    return agg.where((F.col("_g") <= 1) & (F.col("samples") > 0)).select(
+        "date", "item_code", F.col("state").alias("scope"), "w_units", "samples",
+        div_round(F.col("w_units"), F.col("samples")).alias("price_units"),
+    )
+
+
+def new_alerts_by_day(watches: DataFrame, observed_days: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Alerts to create for every day of `observed_days`: breached watches
+    without an alert for (watch_id, day) in `alerts`."""
+    w = with_scope(watches)
+    o = observed_days.select(F.col("item_code").alias("o_item"), F.col("scope").alias("o_scope"),
+                             "date", "w_units", "samples", "price_units")
+    joined = w.join(o, (w.item_code == o.o_item) & w.scope.eqNullSafe(o.o_scope), "inner")
+    thr = units("threshold_price", 4) * F.col("samples").cast("decimal(38,0)")
+    breached = ((F.col("direction") == BELOW) & (F.col("w_units") <= thr)) | (
+        (F.col("direction") == ABOVE) & (F.col("w_units") >= thr)
+    )
+    logged = alerts.select("watch_id", F.col("observed_on").alias("date")).distinct()
+    fresh = joined.where(breached).join(logged, ["watch_id", "date"], "left_anti")
+    return fresh.select(
+        "watch_id", F.col("date").alias("observed_on"),
+        units_to_decimal(F.col("price_units"), 4, 10).alias("observed_price"),
+        "threshold_price",
+    )

@@ -344,35 +344,10 @@ def user_alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evaluate_watches_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """New alerts of every rollup day: the per-day evaluation as one job,
-    joined on (item_code, scope, date) against the observed prices of all days."""
+    joining the watches with the observed prices of all days on (item, scope)."""
     d = PriceData(spark, base_dir)
-    rollup = d.rollup()
-    agg = rollup.rollup("date", "item_code", "state").agg(
-        F.sum((F.col("avg_price") * 10_000).cast("decimal(38,0)")
-              * F.col("sample_count").cast("decimal(38,0)")).alias("w_units"),
-        F.sum("sample_count").alias("samples"),
-        F.grouping_id().alias("_g"),
-    )
-    observed = agg.where((F.col("_g") <= 1) & (F.col("samples") > 0)).select(
-        "date", "item_code", F.col("state").alias("scope"), "w_units", "samples",
-        div_round(F.col("w_units"), F.col("samples")).alias("price_units"),
-    )
-    watches = wt.with_scope(d.tables.watches())
-    o = observed.select(F.col("item_code").alias("o_item"), F.col("scope").alias("o_scope"),
-                        "date", "w_units", "samples", "price_units")
-    joined = watches.join(o, (watches.item_code == o.o_item) & watches.scope.eqNullSafe(o.o_scope), "inner")
-    thr = (F.col("threshold_price") * 10_000).cast("decimal(38,0)") * F.col("samples").cast("decimal(38,0)")
-    breached = ((F.col("direction") == wt.BELOW) & (F.col("w_units") <= thr)) | (
-        (F.col("direction") == wt.ABOVE) & (F.col("w_units") >= thr)
-    )
-    fired = joined.where(breached)
-    logged = d.tables.alerts().select("watch_id", F.col("observed_on").alias("date")).distinct()
-    fresh = fired.join(logged, ["watch_id", "date"], "left_anti")
-    return fresh.select(
-        "watch_id", F.col("date").alias("observed_on"),
-        units_to_decimal(F.col("price_units"), 4, 10).alias("observed_price"),
-        "threshold_price",
-    )
+    observed = wt.observed_prices_by_day(d.rollup())
+    return wt.new_alerts_by_day(d.tables.watches(), observed, d.tables.alerts())
 
 
 def cascade_delete_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,9 +45,15 @@ class Warehouse:
             return self.read(name)
         return self.spark.createDataFrame([], schema)
 
+    def reads_table(self, df: DataFrame, name: str) -> bool:
+        """Whether `df` reads files of table `name`."""
+        target = self.path(name).rstrip("/") + "/"
+        return any(target in f for f in df.inputFiles())
+
     def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table; returns the table as stored."""
-        if self.exists(name):
+        """Replace the whole table; returns the table as stored. When `df`
+        reads the table itself it is checkpointed first."""
+        if self.exists(name) and self.reads_table(df, name):
             checkpoint_root(self.spark)
             df = df.checkpoint(eager=True)
         writer = df.write.mode("overwrite")
