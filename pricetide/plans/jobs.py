@@ -534,7 +534,7 @@ def quarantine_price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "quarantine"))
     wh.replace_partitions(QUARANTINE, triage.quarantine_reason(data.classified()), partition_by="file_id")
     return wh.read(QUARANTINE).select(
-        "file_id", "line_no", "date", "premise_code", "item_code", "price", "reason"
+        F.col("file_id").cast("bigint").alias("file_id"), "line_no", "date", "premise_code", "item_code", "price", "reason"
     )
 
 
@@ -592,3 +592,43 @@ def cascade_delete_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     wh.overwrite(WATCHES, out["watches"])
     wh.overwrite(ALERTS, out["alerts"])
     return report
+
+
+def replay_quarantine(pw: PriceWarehouse) -> DataFrame:
+    """Retry the quarantined orphan lines against the current lookups.
+
+    Lines that now resolve are upserted (a replayed line only fills a key the
+    fact table does not hold yet, so it never overrides a fact written by a
+    later line); the quarantine keeps only the lines that still fail.
+    Returns the lines that resolved, with `applied` telling whether their key
+    was filled."""
+    staged = pw.data.tables.staged_files()
+    quarantine = pw.wh.read(QUARANTINE)
+    orphans = quarantine.where(F.col("reason") != "malformed").select(
+        "file_id", "line_no", "date", "premise_code", "item_code", "price"
+    )
+    classified = pw.wh.overwrite(
+        "staging_replay", triage.classify_lines(orphans, pw.items(), pw.premises())
+    )
+    resolved = triage.accepted_lines(classified)
+    winners = ingest.winning_lines(resolved, staged)
+    periods = ingest.touched_periods(winners)
+    if periods:
+        stored = pw.facts().where(F.col("period").isin(periods))
+        fresh = winners.join(stored.select(*ingest.FACT_KEY), ingest.FACT_KEY, "left_anti")
+        fresh = pw.wh.overwrite("staging_replay_fresh", fresh)
+        pw.wh.replace_partitions(FACTS, stored.unionByName(fresh.select(*stored.columns)))
+        pw._commit(FACTS)
+    else:
+        fresh = winners.limit(0)
+    still = quarantine.join(resolved.select("file_id", "line_no"), ["file_id", "line_no"], "left_anti")
+    still = pw.wh.overwrite("staging_replay_still", still)
+    emptied = [r["file_id"] for r in quarantine.select("file_id").distinct().join(
+        still.select("file_id").distinct(), "file_id", "left_anti").collect()]
+    pw.wh.replace_partitions(QUARANTINE, still, partition_by="file_id")
+    pw.wh.drop_partitions(QUARANTINE, emptied, "file_id")
+    applied = fresh.select(*ingest.FACT_KEY).withColumn("applied", F.lit(True))
+    return resolved.join(applied, ingest.FACT_KEY, "left").select(
+        "file_id", "line_no", "date", "premise_code", "item_code", "price",
+        F.coalesce("applied", F.lit(False)).alias("applied"),
+    )

@@ -22,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.session import checkpoint_root
 
 
+# Types of the partition columns used by the stored tables (Parquet keeps
+# them in folder names, from which Spark would otherwise guess a type).
+PARTITION_TYPES = {"period": "string", "file_id": "bigint", "batch_id": "bigint"}
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -38,7 +43,12 @@ class Warehouse:
             return False
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A stored table; partition columns get their stored types back."""
+        df = self.spark.read.parquet(self.path(name))
+        for column, kind in PARTITION_TYPES.items():
+            if column in df.columns:
+                df = df.withColumn(column, df[column].cast(kind))
+        return df
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         if self.exists(name):
@@ -82,6 +92,7 @@ class Warehouse:
         if not values or not self.exists(name):
             return
         schema = self.read(name).schema
+        values = [str(v) for v in values]
         data_cols = [f for f in schema.fields if f.name != partition_by]
         view = f"pricetide_{name}_{uuid.uuid4().hex[:8]}"
         cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
