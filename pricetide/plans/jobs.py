@@ -286,6 +286,9 @@ class PriceWarehouse:
         facts = self.facts()
         plan = retention.prune_plan(facts, days)
         row = plan.first()
+        # The plan is kept as values: the files it was computed from are
+        # about to be replaced.
+        plan = self.spark.createDataFrame([row], plan.schema)
         if dry_run or row["cutoff"] is None:
             return plan
         cutoff = row["cutoff"]
@@ -420,9 +423,9 @@ def sync_report(spark: SparkSession, base_dir: str, periods: list[str] | None =
 
 
 def _outcome_counts(pw: PriceWarehouse, outcomes: list[dict]) -> DataFrame:
-    schema = "dataset string, period string, file_id bigint, outcome string"
-    frame = pw.spark.createDataFrame([(o["dataset"], o["period"], o["file_id"], o["outcome"])
-                                      for o in outcomes], schema)
+    schema = "_seq int, dataset string, period string, file_id bigint, outcome string"
+    frame = pw.spark.createDataFrame([(n, o["dataset"], o["period"], o["file_id"], o["outcome"])
+                                      for n, o in enumerate(outcomes)], schema)
     completed = pw.current_runs().where(F.col("status") == COMPLETED).select(
         "dataset", "source_checksum", "rows_read", "rows_upserted", "rows_quarantined", "rows_malformed",
         F.col("run_id")
@@ -435,7 +438,7 @@ def _outcome_counts(pw: PriceWarehouse, outcomes: list[dict]) -> DataFrame:
     out = frame.join(last_run, ["dataset", "file_id"], "left")
     done = F.col("outcome") == COMPLETED
     zero = F.lit(0).cast("bigint")
-    return out.select(
+    return out.orderBy("_seq").select(
         "dataset", "period", "file_id", "outcome",
         *[F.when(done, F.coalesce(F.col(f"c.{c}"), zero)).otherwise(zero).alias(c)
           for c in ("rows_read", "rows_upserted", "rows_quarantined", "rows_malformed")],
