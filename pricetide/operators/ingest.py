@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.parse import period_of
@@ -26,17 +26,31 @@ ERROR = "error"
 PRICES = "prices"
 
 
+# Line numbers stay below 2^40 (a trillion lines per file); the file's rank
+# in staging order fills the bits above.
+LINE_BITS = 40
+
+
+def file_sequence(staged_files: DataFrame) -> DataFrame:
+    """Rank of every staged file in staging order (staged_at, then file_id).
+    The staging log holds one row per fetched file, so this window is small."""
+    w = Window.orderBy("staged_at", "file_id")
+    return staged_files.select("file_id", F.row_number().over(w).cast("bigint").alias("file_seq"))
+
+
 def with_file_order(accepted: DataFrame, staged_files: DataFrame) -> DataFrame:
-    """Accepted lines with the staging time of their file (the order key)."""
-    staged = staged_files.select("file_id", "staged_at")
-    return accepted.join(staged, "file_id", "left")
+    """Accepted lines with one BIGINT order key: file rank in staging order,
+    then line number. A single primitive key keeps the winner aggregate a
+    hash aggregate (a struct key would force a sort-based one)."""
+    seq = file_sequence(staged_files)
+    order = F.shiftleft(F.coalesce(F.col("file_seq"), F.lit(0).cast("bigint")), LINE_BITS) + F.col("line_no")
+    return accepted.join(seq, "file_id", "left").withColumn("line_order", order)
 
 
 def winning_lines(accepted: DataFrame, staged_files: DataFrame) -> DataFrame:
     """One row per key: the price of its last accepted line."""
     ordered = with_file_order(accepted, staged_files)
-    order = F.struct("staged_at", "file_id", "line_no")
-    return ordered.groupBy(*FACT_KEY).agg(F.max_by("price", order).alias("price")).select(
+    return ordered.groupBy(*FACT_KEY).agg(F.max_by("price", "line_order").alias("price")).select(
         *FACT_KEY, "price", period_of("date").alias("period")
     )
 

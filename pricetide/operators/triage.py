@@ -33,8 +33,12 @@ CLASSIFIED_COLUMNS = [
 
 
 def distinct_lines(price_lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no); a line delivered twice is a whole-row copy."""
-    return price_lines.dropDuplicates(["file_id", "line_no"])
+    """One row per (file_id, line_no). A line delivered twice is a whole-row
+    copy, so a plain DISTINCT removes it; grouping on the row itself keeps it
+    a hash aggregate with map-side combining."""
+    return price_lines.select(
+        "file_id", "line_no", "date", "premise_code", "item_code", "price"
+    ).distinct()
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -126,9 +130,8 @@ def triage_counts(classified: DataFrame, staged_files: DataFrame) -> DataFrame:
     acc = F.col("status") == ACCEPTED
     counts = (
         classified.join(periods, "file_id", "left")
-        .groupBy("file_id")
+        .groupBy("file_id", "period")
         .agg(
-            F.first("period", ignorenulls=True).alias("period"),
             F.count(F.lit(1)).alias("rows_read"),
             F.count_if(acc).alias("rows_upserted"),
             F.count_if(F.col("status") == MALFORMED).alias("rows_malformed"),
