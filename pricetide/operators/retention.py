@@ -68,3 +68,27 @@ def prune_plan(facts: DataFrame, days: int) -> DataFrame:
 def periods_before(cutoff: dt.date) -> str:
     """Months wholly before the cutoff are those < the cutoff's own month."""
     return cutoff.strftime("%Y-%m")
+
+
+def monthly_storage(facts: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Per stored month: fact rows, rollup rows, how many fact rows one rollup
+    row stands for (2 places, half up), distinct items and premises. Sizes the
+    retention window and the storage of the rollup that outlives it."""
+    from pricetide.functions.numbers import div_round, from_units
+
+    per_fact = facts.groupBy("period").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.countDistinct("item_code").alias("items"),
+        F.countDistinct("premise_code").alias("premises"),
+    )
+    per_rollup = rollup.groupBy("period").agg(F.count(F.lit(1)).alias("rollup_rows"))
+    out = per_fact.join(per_rollup, "period", "full")
+    zero = F.lit(0).cast("bigint")
+    fact_rows = F.coalesce(F.col("fact_rows"), zero)
+    rollup_rows = F.coalesce(F.col("rollup_rows"), zero)
+    return out.select(
+        "period", fact_rows.alias("fact_rows"), rollup_rows.alias("rollup_rows"),
+        from_units(div_round(fact_rows * F.lit(100), rollup_rows), 2).alias("reduction"),
+        F.coalesce(F.col("items"), zero).alias("items"),
+        F.coalesce(F.col("premises"), zero).alias("premises"),
+    )

@@ -239,3 +239,37 @@ def new_alerts_by_day(watches: DataFrame, observed_days: DataFrame, alerts: Data
         units_to_decimal(F.col("price_units"), 4, 10).alias("observed_price"),
         "threshold_price",
     )
+
+
+def add_watches(existing: DataFrame, requests: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate requested watches (threshold > 0 and <= 999999.99, rounded to
+    cents; a known direction and item) and refuse one whose (user, item,
+    scope) is already watched, NULL scopes matching. Returns (watches with the
+    accepted requests appended, rejected requests with a reason)."""
+    known = items.select("item_code", F.lit(True).alias("_known"))
+    req = with_scope(requests).join(known, "item_code", "left")
+    taken = with_scope(existing).select(
+        F.col("user_id").alias("_u"), F.col("item_code").alias("_i"), F.col("scope").alias("_s")
+    ).distinct()
+    req = req.join(
+        taken, (req.user_id == taken._u) & (req.item_code == taken._i) & req.scope.eqNullSafe(taken._s), "left"
+    )
+    reason = (
+        F.when(F.col("_known").isNull(), F.lit("unknown_item"))
+        .when((F.col("threshold_price") <= 0) | (F.col("threshold_price") > 999999.99), F.lit("bad_threshold"))
+        .when(~F.col("direction").isin(*DIRECTIONS), F.lit("bad_direction"))
+        .when(F.col("_u").isNotNull(), F.lit("duplicate"))
+    )
+    judged = req.withColumn("reason", reason).withColumn(
+        "threshold_price", F.round(F.col("threshold_price"), 2).cast("decimal(8,2)")
+    )
+    accepted = judged.where(F.col("reason").isNull()).select(*existing.columns)
+    return existing.unionByName(accepted), judged.where(F.col("reason").isNotNull()).select(
+        *requests.columns, "reason"
+    )
+
+
+def remove_watches(existing: DataFrame, requests: DataFrame) -> DataFrame:
+    """Watches without those named in `requests` (user_id, watch_id); a user
+    only removes their own watches."""
+    return existing.join(requests.select("user_id", "watch_id"), ["user_id", "watch_id"], "left_anti")

@@ -25,6 +25,7 @@ from pricetide.operators import prices
 from pricetide.plans.context import PriceData
 from pricetide.session import apply_job_conf, new_work_dir
 from pricetide.sources import lookups
+from pricetide.sources.staging import period_column
 from pricetide.sources.warehouse import Warehouse
 
 FACTS = "facts"
@@ -211,8 +212,12 @@ class PriceWarehouse:
             return outcomes
         started = time.time()
         first_id = self._next_run_id()
-        shas = {r["file_id"]: (r["sha256"], r["period"]) for r in
-                staged.where(F.col("file_id").isin(todo)).select("file_id", "sha256", "period").collect()}
+        # A price file's month comes from its name (the staging log's month
+        # when the name carries none).
+        shas = {r["file_id"]: (r["sha256"], r["name_period"] or r["period"]) for r in
+                staged.where(F.col("file_id").isin(todo))
+                .select("file_id", "sha256", "period", period_column("file_name").alias("name_period"))
+                .collect()}
         begins = {fid: {"run_id": first_id + i, "dataset": ingest.PRICES, "period": shas[fid][1],
                         "status": RUNNING, "rows_read": 0, "rows_upserted": 0, "rows_quarantined": 0,
                         "rows_malformed": 0, "source_checksum": shas[fid][0], "started_at": _now()}
@@ -635,3 +640,28 @@ def replay_quarantine(pw: PriceWarehouse) -> DataFrame:
         "file_id", "line_no", "date", "premise_code", "item_code", "price",
         F.coalesce("applied", F.lit(False)).alias("applied"),
     )
+
+
+def resolve_periods(months: list[str] | None = None, last: int | None = None,
+                    today: dt.date | None = None, earliest: str | None = None) -> list[str]:
+    """Months a sync imports: the given months (validated, de-duplicated) or
+    the last `last` months up to today's, oldest first; never before
+    `earliest` when given."""
+    if months:
+        for m in months:
+            ru.month_bounds(m)
+        chosen = sorted(set(months))
+    else:
+        n = 1 if last is None else last
+        if n < 1:
+            raise ValueError("at least one month must be synced")
+        today = today or dt.date.today()
+        y, m = today.year, today.month
+        chosen = []
+        for _ in range(n):
+            chosen.append(f"{y:04d}-{m:02d}")
+            y, m = (y - 1, 12) if m == 1 else (y, m - 1)
+        chosen.sort()
+    if earliest:
+        chosen = [m for m in chosen if m >= earliest]
+    return chosen

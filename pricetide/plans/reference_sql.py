@@ -449,3 +449,15 @@ SELECT 'premise', premise_code,
        array_to_string(list_transform(regexp_extract_all(lower(premise), '[^ \\-/()]+|[ \\-/()]'),
                                       lambda x: upper(left(x, 1)) || substr(x, 2)), '')
 FROM premises"""
+
+MONTHLY_STORAGE_SUMMARY_SQL = _BASE + """,
+f AS (SELECT period, count(*) AS fact_rows, count(DISTINCT item_code) AS items,
+             count(DISTINCT premise_code) AS premises FROM price_facts GROUP BY period),
+r AS (SELECT period, count(*) AS rollup_rows FROM rollup GROUP BY period)
+SELECT COALESCE(f.period, r.period) AS period, CAST(COALESCE(fact_rows, 0) AS BIGINT) AS fact_rows,
+       CAST(COALESCE(rollup_rows, 0) AS BIGINT) AS rollup_rows,
+       CASE WHEN COALESCE(rollup_rows, 0) > 0
+            THEN CAST((2 * COALESCE(fact_rows, 0) * 100 + rollup_rows) // (2 * rollup_rows) AS DOUBLE) / 100 END
+         AS reduction,
+       CAST(COALESCE(items, 0) AS BIGINT) AS items, CAST(COALESCE(premises, 0) AS BIGINT) AS premises
+FROM f FULL JOIN r ON f.period = r.period"""

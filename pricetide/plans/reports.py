@@ -372,6 +372,12 @@ def pruned_facts(spark: SparkSession, base_dir: str, days: int = retention.DEFAU
     return retention.retained(facts, retention.cutoff_for(retention.latest_date(facts), days))
 
 
+def monthly_storage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: stored fact rows, rollup rows, reduction, items, premises."""
+    d = PriceData(spark, base_dir)
+    return retention.monthly_storage(d.facts(), d.rollup())
+
+
 # ---- run log -------------------------------------------------------------------
 
 def run_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

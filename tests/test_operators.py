@@ -246,3 +246,55 @@ def test_run_metrics_texts(spark):
     assert got[1].duration_text == "145.9 s" and got[1].memory_text == "44.0 MB"
     assert got[2].duration_text == "—" and got[2].throughput is None and got[2].succeeded is False
     assert got[3].duration_text == "999 ms" and got[3].succeeded is True
+
+
+def test_staged_file_checks(spark, tmp_path):
+    import hashlib
+
+    from pricetide.sources.staging import StagedFileError, file_checksums, period_from_name
+
+    full = tmp_path / "prices_2026-07.csv"
+    full.write_bytes(b"date,premise_code,item_code,price\n2026-07-01,1,1,1.00\n")
+    empty = tmp_path / "prices_2026-09.csv"
+    empty.write_bytes(b"")
+    row = file_checksums(spark, [str(full)]).first()
+    assert row.sha256 == hashlib.sha256(full.read_bytes()).hexdigest() and row.size_bytes == 54
+    with pytest.raises(StagedFileError):
+        file_checksums(spark, [str(empty)])
+    with pytest.raises(StagedFileError):
+        file_checksums(spark, [str(tmp_path / "missing.csv")])
+    assert period_from_name("prices_2026-07.csv") == "2026-07"
+    assert period_from_name("prices_2026-07.ab12cd34.csv") == "2026-07"
+    assert period_from_name("lookup_item.csv") is None
+
+
+def test_add_and_remove_watches(spark):
+    schema = ("watch_id bigint, user_id bigint, item_code bigint, state string, "
+              "threshold_price decimal(8,2), direction string, last_notified_at timestamp")
+    existing = spark.createDataFrame([(1, 7, 1, None, Decimal("5.00"), "below", None)], schema)
+    requests = spark.createDataFrame([
+        (2, 7, 1, "", Decimal("6.00"), "below", None),        # same national scope: duplicate
+        (3, 7, 1, "Perak", Decimal("6.00"), "above", None),
+        (4, 7, 9, "Perak", Decimal("6.00"), "above", None),   # unknown item
+        (5, 8, 1, None, Decimal("0.00"), "below", None),
+        (6, 8, 1, None, Decimal("3.00"), "sideways", None),
+    ], schema)
+    items = spark.createDataFrame([(1, "A", None, None, None)], ITEM_SCHEMA)
+    watches, rejected = wt.add_watches(existing, requests, items)
+    assert sorted(r.watch_id for r in watches.collect()) == [1, 3]
+    assert {r.watch_id: r.reason for r in rejected.collect()} == {
+        2: "duplicate", 4: "unknown_item", 5: "bad_threshold", 6: "bad_direction"}
+    removal = spark.createDataFrame([(7, 3), (8, 1)], "user_id bigint, watch_id bigint")
+    assert [r.watch_id for r in wt.remove_watches(watches, removal).collect()] == [1]
+
+
+def test_resolve_periods():
+    from pricetide.plans.jobs import resolve_periods
+
+    assert resolve_periods(["2026-08", "2026-07", "2026-08"]) == ["2026-07", "2026-08"]
+    assert resolve_periods(last=3, today=D(2026, 2, 10)) == ["2025-12", "2026-01", "2026-02"]
+    assert resolve_periods(last=3, today=D(2026, 2, 10), earliest="2026-01") == ["2026-01", "2026-02"]
+    with pytest.raises(ValueError):
+        resolve_periods(["2026-13"])
+    with pytest.raises(ValueError):
+        resolve_periods(last=0)

@@ -47,6 +47,7 @@ CASES = {
     "unresolved_codes": reports.unresolved_codes,
     "series_change": reports.series_change,
     "display_names": reports.display_names,
+    "monthly_storage_summary": reports.monthly_storage_summary,
 }
 
 
