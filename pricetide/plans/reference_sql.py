@@ -461,3 +461,110 @@ SELECT COALESCE(f.period, r.period) AS period, CAST(COALESCE(fact_rows, 0) AS BI
          AS reduction,
        CAST(COALESCE(items, 0) AS BIGINT) AS items, CAST(COALESCE(premises, 0) AS BIGINT) AS premises
 FROM f FULL JOIN r ON f.period = r.period"""
+
+_SERIES_CTE = _BASE + """,
+w90 AS (SELECT * FROM rollup
+        WHERE date BETWEEN (SELECT d FROM last_day) - INTERVAL 90 DAY AND (SELECT d FROM last_day)),
+nat AS (SELECT item_code, date,
+               (2 * sum(CAST(avg_price * 10000 AS HUGEINT) * sample_count) + sum(sample_count))
+                 // (2 * sum(sample_count)) AS v4,
+               min(min_price) AS min_price, max(max_price) AS max_price, sum(sample_count) AS n
+        FROM w90 GROUP BY item_code, date),
+framed AS (SELECT *, row_number() OVER (PARTITION BY item_code ORDER BY date) - 1 AS i,
+                  count(*) OVER (PARTITION BY item_code) - 1 AS L,
+                  min(v4) OVER (PARTITION BY item_code) AS lo4, max(v4) OVER (PARTITION BY item_code) AS hi4
+           FROM nat),
+bounds AS (SELECT *, CASE WHEN hi4 = lo4 THEN lo4 * 20 - greatest(100000, abs(hi4)) ELSE lo4 * 20 END AS lo,
+                     CASE WHEN hi4 = lo4 THEN hi4 * 20 + greatest(100000, abs(hi4)) ELSE hi4 * 20 END AS hi
+           FROM framed WHERE L >= 1)"""
+
+SERIES_CHART_POINTS_SQL = _SERIES_CTE + """
+SELECT item_code, date,
+       CAST((2 * (3200 * L + 69600 * i) + L) // (2 * L) AS DOUBLE) / 100 AS x,
+       CAST((2 * (3200 * (hi - lo) + 17600 * (hi - v4 * 20)) + (hi - lo)) // (2 * (hi - lo)) AS DOUBLE) / 100 AS y,
+       CAST(v4 AS DOUBLE) / 10000 AS value
+FROM bounds"""
+
+SERIES_GRIDLINES_SQL = _SERIES_CTE + """,
+per_item AS (SELECT DISTINCT item_code, lo, hi FROM bounds),
+lines AS (SELECT item_code, lo, hi, unnest([0, 1, 2, 3]) AS line FROM per_item)
+SELECT item_code, CAST(line AS INTEGER) AS line,
+       CAST((2 * (9600 + line * 17600) + 3) // 6 AS DOUBLE) / 100 AS y,
+       sign(3 * hi - line * (hi - lo))
+         * CAST((2 * abs(3 * hi - line * (hi - lo)) + 6000) // 12000 AS DOUBLE) / 100 AS value
+FROM lines"""
+
+SERIES_TOOLTIPS_SQL = _SERIES_CTE + """
+SELECT item_code, date, strftime(date, '%a, %-d %b %Y') AS date_label,
+       'RM ' || format('{:,.2f}', CAST((v4 + 50) // 100 AS DECIMAL(38,0)) / 100) AS price_label,
+       'RM ' || format('{:,.2f}', min_price) || ' – RM ' || format('{:,.2f}', max_price) AS range_label,
+       CASE WHEN n = 1 THEN '1 premise' ELSE format('{:,d}', CAST(n AS BIGINT)) || ' premises' END AS samples_label
+FROM framed WHERE L >= 1"""
+
+_OBSERVED_DAY = """,
+day_rows AS (SELECT * FROM rollup WHERE date = (SELECT d FROM last_day)),
+obs AS (
+  SELECT item_code, state AS scope, CAST(avg_price * 10000 AS HUGEINT) AS p4 FROM day_rows
+  UNION ALL
+  SELECT item_code, NULL, (2 * sum(CAST(avg_price * 10000 AS HUGEINT) * sample_count) + sum(sample_count))
+                          // (2 * sum(sample_count))
+  FROM day_rows GROUP BY item_code HAVING sum(sample_count) > 0)"""
+
+SUGGESTED_THRESHOLD_SQL = _BASE + _OBSERVED_DAY + """,
+nat AS (SELECT item_code, p4 FROM obs WHERE scope IS NULL),
+states AS (SELECT DISTINCT state FROM premises WHERE state IS NOT NULL),
+scoped AS (
+  SELECT n.item_code, s.state AS scope, COALESCE(o.p4, n.p4) AS r, o.p4 IS NULL AS used_national
+  FROM nat n CROSS JOIN states s
+  LEFT JOIN obs o ON o.item_code = n.item_code AND o.scope = s.state
+  UNION ALL
+  SELECT item_code, NULL, p4, true FROM nat)
+SELECT item_code, scope, CAST(r AS DOUBLE) / 10000 AS reference, used_national,
+       CAST((2 * r * 95 + 10000) // 20000 AS DOUBLE) / 100 AS suggested
+FROM scoped"""
+
+ITEM_DETAIL_SUMMARY_SQL = f"""WITH latest AS ({LATEST_PRICES_SQL}),
+change AS (SELECT item_code, change_pct FROM ({SERIES_CHANGE_SQL}) WHERE scope IS NULL),
+cheap AS (SELECT item_code, premise_code AS cheapest_premise_code, price AS cheapest_price
+          FROM ({CHEAPEST_PREMISES_SQL}) WHERE rank = 1),
+states AS (SELECT item_code, count(*) AS states FROM ({LATEST_PRICES_BY_STATE_SQL}) GROUP BY item_code),
+sug AS (SELECT item_code, suggested FROM ({SUGGESTED_THRESHOLD_SQL}) WHERE scope IS NULL)
+SELECT l.item_code, l.item, l.avg_price AS national_avg, c.change_pct, ch.cheapest_premise_code,
+       ch.cheapest_price, CAST(COALESCE(s.states, 0) AS BIGINT) AS states, g.suggested
+FROM latest l LEFT JOIN change c ON l.item_code = c.item_code
+LEFT JOIN cheap ch ON l.item_code = ch.item_code
+LEFT JOIN states s ON l.item_code = s.item_code
+LEFT JOIN sug g ON l.item_code = g.item_code"""
+
+OUT_OF_PERIOD_ROWS_SQL = _TRIAGE_BASE + """,
+acc AS (SELECT c.file_id, c.date, s.period FROM classified c JOIN staged_files s ON c.file_id = s.file_id
+        WHERE c.status = 'accepted'),
+top AS (SELECT greatest((SELECT max(date) FROM price_facts),
+                        (SELECT max(date) FROM classified WHERE status = 'accepted')) AS d)
+SELECT file_id, date, CAST(count(*) AS BIGINT) AS lines,
+       date < (SELECT d FROM top) - INTERVAL 70 DAY AS before_retention
+FROM acc WHERE strftime(date, '%Y-%m') <> period GROUP BY file_id, date"""
+
+EVALUATE_WATCHES_ALL_DAYS_SQL = _BASE + """,
+watch AS (SELECT *, CASE WHEN state = '' THEN NULL ELSE state END AS scope FROM watch_rules),
+observed AS (
+  SELECT date, item_code, state AS scope, sum(CAST(avg_price * 10000 AS HUGEINT) * sample_count) AS w,
+         sum(sample_count) AS s FROM rollup GROUP BY date, item_code, state
+  UNION ALL
+  SELECT date, item_code, NULL, sum(CAST(avg_price * 10000 AS HUGEINT) * sample_count), sum(sample_count)
+  FROM rollup GROUP BY date, item_code HAVING sum(sample_count) > 0)
+SELECT w.watch_id, o.date AS observed_on,
+       CAST(CAST((2 * o.w + o.s) // (2 * o.s) AS DECIMAL(18,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(10,4))
+         AS observed_price,
+       w.threshold_price
+FROM watch w JOIN observed o ON w.item_code = o.item_code AND w.scope IS NOT DISTINCT FROM o.scope
+WHERE ((w.direction = 'below' AND o.w <= CAST(w.threshold_price * 10000 AS HUGEINT) * o.s)
+    OR (w.direction = 'above' AND o.w >= CAST(w.threshold_price * 10000 AS HUGEINT) * o.s))
+  AND NOT EXISTS (SELECT 1 FROM alert_log a WHERE a.watch_id = w.watch_id AND a.observed_on = o.date)"""
+
+STAMP_WATCH_NOTIFICATIONS_SQL = _WATCH_BASE + """
+SELECT w.watch_id,
+       CASE WHEN c.watch_id IS NOT NULL THEN TIMESTAMP '2026-08-01 07:15:00' ELSE CAST(w.last_notified_at AS TIMESTAMP) END
+         AS last_notified_at,
+       c.watch_id IS NOT NULL AS notified
+FROM watch_rules w LEFT JOIN (SELECT DISTINCT watch_id FROM created) c ON w.watch_id = c.watch_id"""
