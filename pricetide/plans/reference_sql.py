@@ -568,3 +568,45 @@ SELECT w.watch_id,
          AS last_notified_at,
        c.watch_id IS NOT NULL AS notified
 FROM watch_rules w LEFT JOIN (SELECT DISTINCT watch_id FROM created) c ON w.watch_id = c.watch_id"""
+
+_INGESTED_CTE = _TRIAGE_BASE + _WINNERS_CTE + """,
+ingested AS (
+  SELECT date, premise_code, item_code, price, strftime(date, '%Y-%m') AS period FROM winners
+  UNION ALL
+  SELECT f.date, f.premise_code, f.item_code, f.price, strftime(f.date, '%Y-%m') AS period
+  FROM price_facts f
+  WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.date = f.date AND w.premise_code = f.premise_code
+                    AND w.item_code = f.item_code)),
+new_groups AS (
+  SELECT f.date, f.item_code, p.state, min(f.price) AS min_price, max(f.price) AS max_price,
+         sum(CAST(f.price * 100 AS HUGEINT)) AS cents, count(*) AS n
+  FROM ingested f JOIN premises p ON f.premise_code = p.premise_code
+  WHERE p.state IS NOT NULL
+  GROUP BY f.date, f.item_code, p.state),
+new_rollup AS (
+  SELECT date, item_code, state, min_price, max_price,
+         CAST(CAST((cents * 200 + n) // (2 * n) AS DECIMAL(18,0)) * CAST(0.0001 AS DECIMAL(5,4))
+              AS DECIMAL(10,4)) AS avg_price,
+         CAST(n AS BIGINT) AS sample_count, strftime(date, '%Y-%m') AS period
+  FROM new_groups),
+facts_in AS (SELECT * FROM price_facts),""" + ROLLUP_CTE.lstrip("\n")
+
+STREAM_ROLLUP_SQL = _INGESTED_CTE + "\nSELECT * FROM new_rollup"
+
+REBUILD_ROLLUP_PERIOD_SQL = _INGESTED_CTE + """,
+fresh AS (SELECT * FROM new_rollup WHERE period = '2026-07')
+SELECT * FROM fresh
+UNION ALL
+SELECT r.* FROM rollup r
+WHERE NOT EXISTS (SELECT 1 FROM fresh n WHERE n.date = r.date AND n.item_code = r.item_code
+                  AND n.state = r.state)"""
+
+STREAM_QUARANTINE_MONITOR_SQL = f"""WITH t AS ({TRIAGE_COUNTS_SQL})
+SELECT file_id, rows_read, rows_upserted, rows_malformed, rows_orphaned, quarantine_rate FROM t"""
+
+READ_PRICE_CSV_SQL = """
+WITH lines AS (SELECT DISTINCT ON (file_id, line_no) * FROM price_rows)
+SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS BIGINT) AS ordinal,
+       COALESCE(date, '') AS date, COALESCE(premise_code, '') AS premise_code,
+       COALESCE(item_code, '') AS item_code, COALESCE(price, '') AS price
+FROM lines"""
