@@ -38,6 +38,7 @@ CLASSIFIED = "staging_classified"
 ALERTS = "alerts"
 OUTBOX = "outbox"
 WATCHES = "watches"
+COUNTERS = "evaluation_counters"
 
 RUN_SCHEMA = (
     "run_id bigint, dataset string, period string, status string, rows_read bigint, "
@@ -464,7 +465,8 @@ def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
     alerts = pw.wh.read(ALERTS) if pw.wh.exists(ALERTS) else pw.data.tables.alerts()
     day_rows = ru.days_between(rollup, day, day)
     judged = wt.judge(watches, prices.observed_prices(day_rows))
-    created = wt.new_alerts(judged, alerts, day)
+    created = pw.wh.overwrite("staging_created", wt.new_alerts(judged, alerts, day))
+    pw.wh.append(COUNTERS, wt.evaluation_counts(judged, created, day))
     outbox = wt.alert_outbox(created, watches, pw.data.tables.accounts(), pw.items())
     if pw.wh.exists(OUTBOX):
         sent = pw.wh.read(OUTBOX).select("watch_id", "observed_on")
@@ -546,12 +548,13 @@ def quarantine_price_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def evaluate_watches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Evaluate every watch on the latest rollup day of a warehouse seeded
-    with the stored tables; records alerts, outbox and stamps, returns the
-    alerts created."""
+def evaluate_watches(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Evaluate every watch on one day (default the latest rollup day) of a
+    warehouse seeded with the stored tables; records alerts, outbox, stamps
+    and the evaluation counters, returns the alerts created."""
+    when = wt.parse_day(day)
     pw = PriceWarehouse.seeded(spark, base_dir, "alerts")
-    new = evaluate_and_record(pw)
+    new = evaluate_and_record(pw, when)
     return new.select("watch_id", "observed_on", "observed_price", "threshold_price")
 
 
@@ -665,3 +668,18 @@ def resolve_periods(months: list[str] | None = None, last: int | None = None,
     if earliest:
         chosen = [m for m in chosen if m >= earliest]
     return chosen
+
+
+def evaluate_watches_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill: evaluate every watch on every rollup day in one job and
+    append the alerts not yet logged; returns the appended alerts."""
+    pw = PriceWarehouse.seeded(spark, base_dir, "alerts-all-days")
+    alerts = pw.data.tables.alerts()
+    pw.wh.overwrite(ALERTS, alerts)
+    created = wt.new_alerts_by_day(pw.data.tables.watches(), wt.observed_prices_by_day(pw.rollup()),
+                                   pw.wh.read(ALERTS))
+    created = pw.wh.overwrite("staging_backfill_alerts", created)
+    pw.wh.append(ALERTS, created.withColumn("notified_at", F.lit(None).cast("timestamp"))
+                 .select(*alerts.columns))
+    pw._commit(ALERTS)
+    return created
