@@ -54,10 +54,19 @@ def daily_rollup(facts: DataFrame, premises: DataFrame) -> DataFrame:
 def last_rollup_day(facts: DataFrame, premises: DataFrame) -> dt.date | None:
     """Greatest date that has rollup rows: the latest date of an observation
     whose premise has a state. A scalar, so later reads can filter (and prune)
-    on it."""
+    on it. The latest month is tried first, so the usual answer needs the
+    join over one month only; earlier months are searched only when the
+    latest month has no observation of a stated premise."""
     states = premises.where(F.col("state").isNotNull()).select("premise_code")
-    row = facts.join(states, "premise_code", "left_semi").agg(F.max("date").alias("d")).first()
-    return None if row is None else row["d"]
+    last_period = facts.agg(F.max("period").alias("p")).first()["p"]
+    if last_period is None:
+        return None
+    recent = facts.where(F.col("period") == F.lit(last_period))
+    row = recent.join(states, "premise_code", "left_semi").agg(F.max("date").alias("d")).first()
+    if row["d"] is not None:
+        return row["d"]
+    older = facts.where(F.col("period") < F.lit(last_period))
+    return older.join(states, "premise_code", "left_semi").agg(F.max("date").alias("d")).first()["d"]
 
 
 def days_between(facts: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

@@ -24,7 +24,7 @@ from pricetide.session import checkpoint_root
 
 # Types of the partition columns used by the stored tables (Parquet keeps
 # them in folder names, from which Spark would otherwise guess a type).
-PARTITION_TYPES = {"period": "string", "file_id": "bigint", "batch_id": "bigint"}
+PARTITION_TYPES = {"period": "string", "file_id": "bigint", "batch_id": "bigint", "date": "date"}
 
 
 class Warehouse:
@@ -45,8 +45,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A stored table; partition columns get their stored types back."""
         df = self.spark.read.parquet(self.path(name))
+        files = df.inputFiles()
+        folders = files[0].split("/") if files else []
         for column, kind in PARTITION_TYPES.items():
-            if column in df.columns:
+            if column in df.columns and any(part.startswith(f"{column}=") for part in folders):
                 df = df.withColumn(column, df[column].cast(kind))
         return df
 
