@@ -610,3 +610,32 @@ SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY line_no) A
        COALESCE(date, '') AS date, COALESCE(premise_code, '') AS premise_code,
        COALESCE(item_code, '') AS item_code, COALESCE(price, '') AS price
 FROM lines"""
+
+SYNC_MONTHS_SQL = f"""WITH tc AS ({TRIAGE_COUNTS_SQL}),
+lc AS ({LOOKUP_TRIAGE_COUNTS_SQL}),
+plan AS ({PLAN_SOURCE_FILES_SQL}),
+wanted AS (SELECT * FROM (VALUES (0, 'lookup_item', NULL), (1, 'lookup_premise', NULL),
+                                 (2, 'prices', '2026-07'), (3, 'prices', '2026-08'), (4, 'prices', '2026-09'))
+           AS t(seq, dataset, period)),
+latest AS (SELECT dataset, period, arg_max(file_id, staged_at) AS file_id FROM staged_files
+           GROUP BY dataset, period),
+chosen AS (SELECT w.seq, w.dataset, w.period, l.file_id, p.action
+           FROM wanted w LEFT JOIN latest l ON l.dataset = w.dataset AND l.period IS NOT DISTINCT FROM w.period
+           LEFT JOIN plan p ON p.file_id = l.file_id),
+judged AS (SELECT *, CASE WHEN file_id IS NULL OR action = 'error' THEN 'failed'
+                          WHEN action = 'skip' THEN 'skipped' ELSE 'completed' END AS own FROM chosen),
+gated AS (SELECT j.*, CASE WHEN EXISTS (SELECT 1 FROM judged e WHERE e.seq < j.seq AND e.seq < 2
+                                        AND e.own = 'failed') THEN 'failed' ELSE own END AS outcome
+          FROM judged j)
+SELECT g.dataset, g.period, g.file_id, g.outcome,
+       CAST(CASE WHEN g.outcome = 'completed' THEN COALESCE(t.rows_read, l.rows_read, 0) ELSE 0 END AS BIGINT)
+         AS rows_read,
+       CAST(CASE WHEN g.outcome = 'completed' THEN COALESCE(t.rows_upserted, l.rows_upserted, 0) ELSE 0 END
+            AS BIGINT) AS rows_upserted,
+       CAST(CASE WHEN g.outcome = 'completed' THEN COALESCE(t.rows_quarantined, l.rows_quarantined, 0) ELSE 0 END
+            AS BIGINT) AS rows_quarantined,
+       CAST(CASE WHEN g.outcome = 'completed' THEN COALESCE(t.rows_malformed, l.rows_malformed, 0) ELSE 0 END
+            AS BIGINT) AS rows_malformed
+FROM gated g
+LEFT JOIN tc t ON g.dataset = 'prices' AND t.file_id = g.file_id
+LEFT JOIN lc l ON g.dataset = l.dataset AND l.file_id = g.file_id"""
