@@ -31,11 +31,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Tables written through this object: name -> partition column (or
+        # None). Saves a listing of the table folder on every later read.
+        self._written: dict[str, str | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        if name in self._written:
+            return True
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -45,11 +50,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A stored table; partition columns get their stored types back."""
         df = self.spark.read.parquet(self.path(name))
-        files = df.inputFiles()
-        folders = files[0].split("/") if files else []
-        for column, kind in PARTITION_TYPES.items():
-            if column in df.columns and any(part.startswith(f"{column}=") for part in folders):
-                df = df.withColumn(column, df[column].cast(kind))
+        if name in self._written:
+            partitioned = {self._written[name]} - {None}
+        else:
+            files = df.inputFiles()
+            folders = files[0].split("/") if files else []
+            partitioned = {c for c in PARTITION_TYPES if any(p.startswith(f"{c}=") for p in folders)}
+        for column in partitioned & set(df.columns):
+            df = df.withColumn(column, df[column].cast(PARTITION_TYPES[column]))
         return df
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
@@ -72,6 +80,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
+        self._written[name] = partition_by
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
@@ -79,6 +88,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
+        self._written[name] = partition_by
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str = "period") -> None:
         """Replace exactly the months present in `df`; other months stay."""
@@ -88,6 +98,7 @@ class Warehouse:
             .partitionBy(partition_by)
             .parquet(self.path(name))
         )
+        self._written[name] = partition_by
 
     def drop_partitions(self, name: str, values: list[str], partition_by: str = "period") -> None:
         """Remove whole partitions of a partitioned table."""
