@@ -638,10 +638,14 @@ def replay_quarantine(pw: PriceWarehouse) -> DataFrame:
         still.select("file_id").distinct(), "file_id", "left_anti").collect()]
     pw.wh.replace_partitions(QUARANTINE, still, partition_by="file_id")
     pw.wh.drop_partitions(QUARANTINE, emptied, "file_id")
-    applied = fresh.select(*ingest.FACT_KEY).withColumn("applied", F.lit(True))
-    return resolved.join(applied, ingest.FACT_KEY, "left").select(
+    # A resolved line is applied when it is its key's winning line and the key
+    # was filled.
+    ordered = ingest.with_file_order(resolved, staged)
+    best = ordered.groupBy(*ingest.FACT_KEY).agg(F.max("line_order").alias("_best"))
+    filled = fresh.select(*ingest.FACT_KEY).withColumn("_filled", F.lit(True))
+    return ordered.join(best, ingest.FACT_KEY).join(filled, ingest.FACT_KEY, "left").select(
         "file_id", "line_no", "date", "premise_code", "item_code", "price",
-        F.coalesce("applied", F.lit(False)).alias("applied"),
+        (F.coalesce("_filled", F.lit(False)) & (F.col("line_order") == F.col("_best"))).alias("applied"),
     )
 
 
