@@ -172,12 +172,24 @@ def validate_rules(watches: DataFrame, items: DataFrame) -> DataFrame:
         .when(~F.col("direction").isin(*DIRECTIONS), F.lit("bad_direction"))
     )
     w = w.withColumn("_r", first_reason)
-    keep = Window.partitionBy("user_id", "item_code", "scope")
-    first_valid = F.min(F.when(F.col("_r").isNull(), F.col("watch_id"))).over(keep)
+    # The first valid rule of every (user, item, scope) by an aggregate with
+    # map-side combining, not a window: one user may own a large share of all
+    # rules, and a window would sort all of them in one task.
+    first_valid = (
+        w.where(F.col("_r").isNull())
+        .groupBy("user_id", "item_code", "scope")
+        .agg(F.min("watch_id").alias("_first"))
+    )
+    joined = w.join(
+        first_valid,
+        (w.user_id == first_valid.user_id) & (w.item_code == first_valid.item_code)
+        & w.scope.eqNullSafe(first_valid.scope),
+        "left",
+    ).select(w["*"], first_valid["_first"])
     reason = F.when(F.col("_r").isNotNull(), F.col("_r")).when(
-        F.col("watch_id") != first_valid, F.lit("duplicate")
+        F.col("watch_id") != F.col("_first"), F.lit("duplicate")
     )
-    return w.select(
+    return joined.select(
         "watch_id", "user_id", "item_code", "scope",
         reason.isNull().alias("valid"), reason.alias("reason"),
     )

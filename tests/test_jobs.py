@@ -109,7 +109,7 @@ def test_stream_ingest_equals_batch_import_whatever_the_batches(spark, small_dir
     assert spark_rows(stream.rollup()) == spark_rows(ru.daily_rollup(final, data.premises))
     monitor = Warehouse(spark, os.path.join(root, "monitor"))
     ps.start_monitor(spark, landing, os.path.join(root, "monitor-checkpoint"), data.items,
-                     data.premises, monitor).awaitTermination()
+                     data.premises, monitor, data.tables.staged_files()).awaitTermination()
     want = reports.triage_counts(spark, small_dir).select(
         "file_id", "rows_read", "rows_upserted", "rows_malformed", "rows_orphaned", "quarantine_rate")
     assert spark_rows(monitor.read(ps.COUNTS)) == spark_rows(want)
