@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import div_round, units, units_to_decimal
 from pricetide.functions.parse import PERIOD_PATTERN, period_of
+from pricetide.operators.joins import bounded_broadcast
+
+# Premise-to-state pairs up to this many rows are broadcast to the fact scan.
+MAX_BROADCAST_STATES = 1_000_000
 
 ROLLUP_KEY = ["date", "item_code", "state"]
 ROLLUP_COLUMNS = [
@@ -28,7 +32,7 @@ def stated_observations(facts: DataFrame, premises: DataFrame) -> DataFrame:
     """Observations with the state of their premise; premises that are
     unknown or have no state are left out."""
     states = premises.where(F.col("state").isNotNull()).select("premise_code", "state")
-    return facts.join(states, "premise_code", "inner")
+    return facts.join(bounded_broadcast(states, MAX_BROADCAST_STATES), "premise_code", "inner")
 
 
 def daily_rollup(facts: DataFrame, premises: DataFrame) -> DataFrame:

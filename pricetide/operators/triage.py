@@ -6,9 +6,10 @@ Every distinct line is parsed strictly and classified as
   orphaned  - well formed but naming an unknown item and/or premise.
 
 The classification is one projection plus two equi-joins against the code
-sets of the cleaned lookups; Spark broadcasts a code set when its estimated
-size is below the broadcast threshold and otherwise sort-merges with AQE
-splitting a hot code (one item may carry a tenth of all lines).
+sets of the cleaned lookups. A code set is broadcast when counting proves it
+small (joins.bounded_broadcast); a larger one is joined by shuffle, where
+adaptive execution splits the partition of a hot code (one item may carry a
+tenth of all lines).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import div_round, from_units
 from pricetide.functions.parse import period_of, strict_date, strict_integer, strict_price
+from pricetide.operators.joins import bounded_broadcast
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -69,10 +71,12 @@ def classify_lines(lines: DataFrame, items: DataFrame, premises: DataFrame) -> D
     (raw_date, raw_premise_code, raw_item_code, raw_price).
     """
     parsed = parse_lines(lines)
-    item_keys = items.select(F.col("item_code").alias("k_item"), F.lit(True).alias("item_known"))
-    premise_keys = premises.select(
-        F.col("premise_code").alias("k_premise"), F.lit(True).alias("premise_known")
+    item_keys = bounded_broadcast(
+        items.select(F.col("item_code").alias("k_item"), F.lit(True).alias("item_known"))
     )
+    premise_keys = bounded_broadcast(premises.select(
+        F.col("premise_code").alias("k_premise"), F.lit(True).alias("premise_known")
+    ))
     joined = (
         parsed.join(item_keys, parsed.p_item_code == item_keys.k_item, "left")
         .join(premise_keys, parsed.p_premise_code == premise_keys.k_premise, "left")

@@ -21,6 +21,23 @@ JOB_CONF = {
 }
 
 
+# Starting points for a large cluster (set when the session is built, e.g.
+# with build_session(extra=CLUSTER_CONF)): shuffle partitions sized for
+# terabytes of lines (adaptive execution coalesces small ones), 256 MB input
+# splits, a skew split threshold low enough to split a hot item's partition,
+# and the RocksDB state store for the streaming monitor's dedupe state.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "268435456",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "268435456",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "536870912",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def apply_job_conf(spark: SparkSession) -> SparkSession:
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
