@@ -41,7 +41,7 @@ def with_scope(watches: DataFrame) -> DataFrame:
     return watches.withColumn("scope", scope_of("state"))
 
 
-def judge(watches: DataFrame, observed: DataFrame) -> DataFrame:
+def assess(watches: DataFrame, observed: DataFrame) -> DataFrame:
     """Every watch with its observed price of the day (NULL without data) and
     whether it is breached. `observed` comes from prices.observed_prices."""
     w = with_scope(watches)
@@ -61,11 +61,11 @@ def judge(watches: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def new_alerts(judged: DataFrame, alerts: DataFrame, day: dt.date) -> DataFrame:
+def new_alerts(assessed: DataFrame, alerts: DataFrame, day: dt.date) -> DataFrame:
     """Breached watches without an alert for (watch_id, day): the alerts to
     create. Duplicate watches each get their own alert."""
     logged = alerts.where(F.col("observed_on") == F.lit(day)).select("watch_id").distinct()
-    fresh = judged.where(F.col("breached")).join(logged, "watch_id", "left_anti")
+    fresh = assessed.where(F.col("breached")).join(logged, "watch_id", "left_anti")
     return fresh.select(
         "watch_id",
         F.lit(day).alias("observed_on"),
@@ -74,11 +74,11 @@ def new_alerts(judged: DataFrame, alerts: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def evaluation_counts(judged: DataFrame, created: DataFrame, day: dt.date) -> DataFrame:
+def evaluation_counts(assessed: DataFrame, created: DataFrame, day: dt.date) -> DataFrame:
     """One row of evaluation counters for `day`; one aggregate over a union."""
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
-    parts = judged.select(
+    parts = assessed.select(
         one.alias("e"),
         F.when(F.col("has_data"), zero).otherwise(one).alias("wd"),
         F.when(F.col("breached"), one).otherwise(zero).alias("b"),
@@ -95,14 +95,14 @@ def evaluation_counts(judged: DataFrame, created: DataFrame, day: dt.date) -> Da
     )
 
 
-def watchlist(judged: DataFrame, items: DataFrame) -> DataFrame:
+def watchlist(assessed: DataFrame, items: DataFrame) -> DataFrame:
     """Every watch with item name, location, observed price, breach and distance."""
     names = items.select("item_code", "item")
     observed = from_units(F.col("price_units"), 4)
     distance = from_units(
         F.abs(F.col("price_units") - units("threshold_price", 4)), 4
     )
-    return judged.join(names, "item_code", "left").select(
+    return assessed.join(names, "item_code", "left").select(
         "watch_id", "user_id", "item_code", "item",
         F.coalesce(F.col("scope"), F.lit(NATIONAL_LABEL)).alias("location"),
         "threshold_price", "direction",
@@ -272,11 +272,11 @@ def add_watches(existing: DataFrame, requests: DataFrame, items: DataFrame) -> t
         .when(~F.col("direction").isin(*DIRECTIONS), F.lit("bad_direction"))
         .when(F.col("_u").isNotNull(), F.lit("duplicate"))
     )
-    judged = req.withColumn("reason", reason).withColumn(
+    assessed = req.withColumn("reason", reason).withColumn(
         "threshold_price", F.round(F.col("threshold_price"), 2).cast("decimal(8,2)")
     )
-    accepted = judged.where(F.col("reason").isNull()).select(*existing.columns)
-    return existing.unionByName(accepted), judged.where(F.col("reason").isNotNull()).select(
+    accepted = assessed.where(F.col("reason").isNull()).select(*existing.columns)
+    return existing.unionByName(accepted), assessed.where(F.col("reason").isNotNull()).select(
         *requests.columns, "reason"
     )
 

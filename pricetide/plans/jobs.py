@@ -464,9 +464,9 @@ def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
     watches = pw.wh.read(WATCHES) if pw.wh.exists(WATCHES) else pw.data.tables.watches()
     alerts = pw.wh.read(ALERTS) if pw.wh.exists(ALERTS) else pw.data.tables.alerts()
     day_rows = ru.days_between(rollup, day, day)
-    judged = wt.judge(watches, prices.observed_prices(day_rows))
-    created = pw.wh.overwrite("staging_created", wt.new_alerts(judged, alerts, day))
-    pw.wh.append(COUNTERS, wt.evaluation_counts(judged, created, day))
+    assessed = wt.assess(watches, prices.observed_prices(day_rows))
+    created = pw.wh.overwrite("staging_created", wt.new_alerts(assessed, alerts, day))
+    pw.wh.append(COUNTERS, wt.evaluation_counts(assessed, created, day))
     outbox = wt.alert_outbox(created, watches, pw.data.tables.accounts(), pw.items())
     if pw.wh.exists(OUTBOX):
         sent = pw.wh.read(OUTBOX).select("watch_id", "observed_on")

@@ -304,7 +304,7 @@ observed AS (
   UNION ALL
   SELECT item_code, NULL, sum(CAST(avg_price * 10000 AS HUGEINT) * sample_count), sum(sample_count)
   FROM day_rows GROUP BY item_code HAVING sum(sample_count) > 0),
-judged AS (
+assessed AS (
   SELECT w.*, o.w AS wu, o.s AS su, o.s IS NOT NULL AS has_data,
          CASE WHEN o.s IS NOT NULL THEN (2 * o.w + o.s) // (2 * o.s) END AS pu,
          COALESCE(o.s IS NOT NULL AND (
@@ -316,7 +316,7 @@ created AS (
   SELECT j.watch_id, (SELECT d FROM last_day) AS observed_on,
          CAST(CAST(j.pu AS DECIMAL(18,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(10,4)) AS observed_price,
          j.threshold_price
-  FROM judged j
+  FROM assessed j
   WHERE j.breached AND NOT EXISTS (SELECT 1 FROM alert_log a WHERE a.watch_id = j.watch_id
                                    AND a.observed_on = (SELECT d FROM last_day)))"""
 
@@ -324,18 +324,18 @@ EVALUATE_WATCHES_SQL = _WATCH_BASE + "\nSELECT * FROM created"
 
 WATCH_EVALUATION_COUNTS_SQL = _WATCH_BASE + """
 SELECT (SELECT d FROM last_day) AS observed_on,
-       (SELECT CAST(count(*) AS BIGINT) FROM judged) AS evaluated,
-       (SELECT CAST(count(*) AS BIGINT) FROM judged WHERE NOT has_data) AS without_data,
-       (SELECT CAST(count(*) AS BIGINT) FROM judged WHERE breached) AS breached,
+       (SELECT CAST(count(*) AS BIGINT) FROM assessed) AS evaluated,
+       (SELECT CAST(count(*) AS BIGINT) FROM assessed WHERE NOT has_data) AS without_data,
+       (SELECT CAST(count(*) AS BIGINT) FROM assessed WHERE breached) AS breached,
        (SELECT CAST(count(*) AS BIGINT) FROM created) AS notified,
-       CAST(greatest(0, (SELECT count(*) FROM judged WHERE breached) - (SELECT count(*) FROM created))
+       CAST(greatest(0, (SELECT count(*) FROM assessed WHERE breached) - (SELECT count(*) FROM created))
             AS BIGINT) AS already_notified"""
 
 WATCHLIST_VIEW_SQL = _WATCH_BASE + """
 SELECT j.watch_id, j.user_id, j.item_code, i.item, COALESCE(j.scope, 'Malaysia') AS location,
        j.threshold_price, j.direction, CAST(j.pu AS DOUBLE) / 10000 AS observed, j.breached,
        CAST(abs(j.pu - CAST(j.threshold_price * 10000 AS HUGEINT)) AS DOUBLE) / 10000 AS distance
-FROM judged j LEFT JOIN items i ON j.item_code = i.item_code"""
+FROM assessed j LEFT JOIN items i ON j.item_code = i.item_code"""
 
 LOAD_WATCH_RULES_SQL = f"""WITH {ITEMS_CTE},
 w AS (SELECT r.*, CASE WHEN r.state = '' THEN NULL ELSE r.state END AS scope,
@@ -622,11 +622,11 @@ latest AS (SELECT dataset, period, arg_max(file_id, staged_at) AS file_id FROM s
 chosen AS (SELECT w.seq, w.dataset, w.period, l.file_id, p.action
            FROM wanted w LEFT JOIN latest l ON l.dataset = w.dataset AND l.period IS NOT DISTINCT FROM w.period
            LEFT JOIN plan p ON p.file_id = l.file_id),
-judged AS (SELECT *, CASE WHEN file_id IS NULL OR action = 'error' THEN 'failed'
+assessed AS (SELECT *, CASE WHEN file_id IS NULL OR action = 'error' THEN 'failed'
                           WHEN action = 'skip' THEN 'skipped' ELSE 'completed' END AS own FROM chosen),
-gated AS (SELECT j.*, CASE WHEN EXISTS (SELECT 1 FROM judged e WHERE e.seq < j.seq AND e.seq < 2
+gated AS (SELECT j.*, CASE WHEN EXISTS (SELECT 1 FROM assessed e WHERE e.seq < j.seq AND e.seq < 2
                                         AND e.own = 'failed') THEN 'failed' ELSE own END AS outcome
-          FROM judged j)
+          FROM assessed j)
 SELECT g.dataset, g.period, g.file_id, g.outcome,
        CAST(CASE WHEN g.outcome = 'completed' THEN COALESCE(t.rows_read, l.rows_read, 0) ELSE 0 END AS BIGINT)
          AS rows_read,

@@ -286,36 +286,36 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- watches -------------------------------------------------------------------
 
-def _judged(d: PriceData, day: dt.date | None):
+def _assessed(d: PriceData, day: dt.date | None):
     day = d.last_day() if day is None else day
     observed = prices.observed_prices(d.day_rows(day))
-    return day, wt.judge(d.tables.watches(), observed)
+    return day, wt.assess(d.tables.watches(), observed)
 
 
 def evaluate_watches(spark: SparkSession, base_dir: str, day: str | dt.date | None = None) -> DataFrame:
     d = PriceData(spark, base_dir)
-    e, judged = _judged(d, wt.parse_day(day))
-    return wt.new_alerts(judged, d.tables.alerts(), e)
+    e, assessed = _assessed(d, wt.parse_day(day))
+    return wt.new_alerts(assessed, d.tables.alerts(), e)
 
 
 def watch_evaluation_counts(spark: SparkSession, base_dir: str,
                             day: str | dt.date | None = None) -> DataFrame:
     d = PriceData(spark, base_dir)
-    e, judged = _judged(d, wt.parse_day(day))
-    created = wt.new_alerts(judged, d.tables.alerts(), e)
-    return wt.evaluation_counts(judged, created, e)
+    e, assessed = _assessed(d, wt.parse_day(day))
+    created = wt.new_alerts(assessed, d.tables.alerts(), e)
+    return wt.evaluation_counts(assessed, created, e)
 
 
 def watchlist_view(spark: SparkSession, base_dir: str) -> DataFrame:
     d = PriceData(spark, base_dir)
-    _, judged = _judged(d, None)
-    return wt.watchlist(judged, d.items)
+    _, assessed = _assessed(d, None)
+    return wt.watchlist(assessed, d.items)
 
 
 def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     d = PriceData(spark, base_dir)
-    e, judged = _judged(d, None)
-    created = wt.new_alerts(judged, d.tables.alerts(), e)
+    e, assessed = _assessed(d, None)
+    created = wt.new_alerts(assessed, d.tables.alerts(), e)
     outbox = wt.alert_outbox(created, d.tables.watches(), d.tables.accounts(), d.items)
     return outbox.select(*wt.OUTBOX_COLUMNS)
 
@@ -323,8 +323,8 @@ def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
 def stamp_watch_notifications(spark: SparkSession, base_dir: str,
                               stamped_at: dt.datetime = DEFAULT_STAMP) -> DataFrame:
     d = PriceData(spark, base_dir)
-    e, judged = _judged(d, None)
-    created = wt.new_alerts(judged, d.tables.alerts(), e)
+    e, assessed = _assessed(d, None)
+    created = wt.new_alerts(assessed, d.tables.alerts(), e)
     return wt.stamp_notifications(d.tables.watches(), created, stamped_at)
 
 

@@ -160,15 +160,15 @@ def test_weighted_national_price_and_breach(spark):
         (6, 1, 1, None, Decimal("99.00"), "sideways", None),
     ], "watch_id bigint, user_id bigint, item_code bigint, state string, threshold_price decimal(8,2), "
        "direction string, last_notified_at timestamp")
-    judged = {r.watch_id: r for r in wt.judge(watches, observed).collect()}
-    assert [judged[i].breached for i in range(1, 7)] == [False, True, True, True, False, False]
-    assert judged[5].has_data is False
+    assessed = {r.watch_id: r for r in wt.assess(watches, observed).collect()}
+    assert [assessed[i].breached for i in range(1, 7)] == [False, True, True, True, False, False]
+    assert assessed[5].has_data is False
     alerts = spark.createDataFrame([(3, day, Decimal("10.0000"), Decimal("10.00"), None)],
                                    "watch_id bigint, observed_on date, observed_price decimal(10,4), "
                                    "threshold_price decimal(8,2), notified_at timestamp")
-    created = wt.new_alerts(wt.judge(watches, observed), alerts, day)
+    created = wt.new_alerts(wt.assess(watches, observed), alerts, day)
     assert sorted(r.watch_id for r in created.collect()) == [2, 4]
-    counts = wt.evaluation_counts(wt.judge(watches, observed), created, day).first()
+    counts = wt.evaluation_counts(wt.assess(watches, observed), created, day).first()
     assert (counts.evaluated, counts.without_data, counts.breached, counts.notified,
             counts.already_notified) == (6, 1, 3, 2, 1)
 
@@ -183,7 +183,7 @@ def test_breach_bounds_are_inclusive(spark, direction, observed, threshold, brea
     w = spark.createDataFrame([(1, 1, 1, "Perak", Decimal(threshold), direction, None)],
                               "watch_id bigint, user_id bigint, item_code bigint, state string, "
                               "threshold_price decimal(8,2), direction string, last_notified_at timestamp")
-    assert wt.judge(w, prices.observed_prices(r)).first().breached is breached
+    assert wt.assess(w, prices.observed_prices(r)).first().breached is breached
 
 
 def test_upsert_later_line_wins_and_nothing_is_deleted(spark):
