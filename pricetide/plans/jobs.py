@@ -90,6 +90,17 @@ class PriceWarehouse:
         pw.wh.replace_partitions(ROLLUP, ru.daily_rollup(pw.facts(), data.premises))
         return pw
 
+    @classmethod
+    def for_day(cls, spark: SparkSession, base_dir: str, label: str,
+                day: dt.date | None = None) -> "PriceWarehouse":
+        """A fresh warehouse holding only the rollup of one day (default the
+        latest rollup day) of the stored facts: what a watch evaluation of
+        that day reads."""
+        data = PriceData(spark, base_dir)
+        pw = cls(spark, new_work_dir(spark, label), data)
+        pw.wh.replace_partitions(ROLLUP, data.day_rows(day))
+        return pw
+
     def facts(self) -> DataFrame:
         return self.wh.read(FACTS)
 
@@ -553,14 +564,14 @@ def evaluate_watches(spark: SparkSession, base_dir: str, day: str | None = None)
     warehouse seeded with the stored tables; records alerts, outbox, stamps
     and the evaluation counters, returns the alerts created."""
     when = wt.parse_day(day)
-    pw = PriceWarehouse.seeded(spark, base_dir, "alerts")
+    pw = PriceWarehouse.for_day(spark, base_dir, "alerts", when)
     new = evaluate_and_record(pw, when)
     return new.select("watch_id", "observed_on", "observed_price", "threshold_price")
 
 
 def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """As evaluate_watches; returns the outbox records it appended."""
-    pw = PriceWarehouse.seeded(spark, base_dir, "outbox")
+    pw = PriceWarehouse.for_day(spark, base_dir, "outbox")
     evaluate_and_record(pw)
     return pw.wh.read(OUTBOX).select(*wt.OUTBOX_COLUMNS)
 
@@ -569,7 +580,7 @@ def stamp_watch_notifications(spark: SparkSession, base_dir: str,
                               stamped_at: dt.datetime = dt.datetime(2026, 8, 1, 7, 15, 0)) -> DataFrame:
     """As evaluate_watches with evaluation time `stamped_at`; returns every
     watch with its (possibly new) last notification time."""
-    pw = PriceWarehouse.seeded(spark, base_dir, "stamps")
+    pw = PriceWarehouse.for_day(spark, base_dir, "stamps")
     new = evaluate_and_record(pw, stamped_at=stamped_at)
     fired = new.select("watch_id").distinct().withColumn("notified", F.lit(True))
     return pw.wh.read(WATCHES).join(fired, "watch_id", "left").select(
