@@ -1,5 +1,8 @@
 """Every report job equals its reference SQL (run by DuckDB) on the small
-table set."""
+table set, and a selection of them also on the table set with nulls,
+repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -69,3 +72,25 @@ def test_report_matches_reference_sql(spark, small_dir, duck, name):
     got = spark_rows(CASES[name](spark, small_dir))
     want = duck_rows(duck, getattr(reference_sql, f"{name.upper()}_SQL"))
     assert got == want, diff(got, want)
+
+
+ODD_CASES = [
+    "daily_rollup", "latest_prices", "cheapest_premises", "classify_price_rows", "triage_counts",
+    "unknown_codes", "ingest_item_lookup", "ingest_premise_lookup", "ingest_monthly_prices",
+    "evaluate_watches", "load_watch_rules", "series_chart_points", "run_metrics",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_dir):
+    path = os.path.join(data_dir, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd table set")
+    return path
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_report_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    got = spark_rows(CASES[name](spark, odd_dir))
+    want = duck_rows(duck_connection(odd_dir), getattr(reference_sql, f"{name.upper()}_SQL"))
+    assert got == want, diff(got, want)
