@@ -113,3 +113,30 @@ def test_stream_ingest_equals_batch_import_whatever_the_batches(spark, small_dir
     want = reports.triage_counts(spark, small_dir).select(
         "file_id", "rows_read", "rows_upserted", "rows_malformed", "rows_orphaned", "quarantine_rate")
     assert spark_rows(monitor.read(ps.COUNTS)) == spark_rows(want)
+
+
+def test_stopped_import_leaves_failed_runs_and_one_completed_run_per_file(spark, small_dir):
+    pw = jobs.PriceWarehouse.seeded(spark, small_dir, "test-stops")
+    started = pw.current_runs().agg(F.max("run_id")).first()[0]
+    for limit in (2, 3):
+        seen = []
+
+        def stop(step, seen=seen, limit=limit):
+            seen.append(step)
+            if len(seen) >= limit:
+                raise jobs.JobStopped(step)
+
+        pw.on_commit = stop
+        try:
+            jobs.resume_ingest(pw)
+        except jobs.JobStopped:
+            pass
+    pw.on_commit = lambda step: None
+    facts = jobs.resume_ingest(pw)
+    assert spark_rows(facts) == spark_rows(reports.upserted_facts(spark, small_dir))
+    new_runs = pw.current_runs().where(F.col("run_id") > started)
+    statuses = sorted(r.status for r in new_runs.collect())
+    files = reports.plan_source_files(spark, small_dir).where("dataset = 'prices' AND action = 'ingest'")
+    ingested = files.join(pw.data.tables.price_lines().select("file_id").distinct(), "file_id", "left_semi")
+    assert statuses.count("completed") == ingested.count()
+    assert statuses.count("failed") >= 1 and "running" not in statuses
