@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.numbers import (
     div_round, from_units, units, weighted_average, weighted_units,
 )
+from pricetide.operators.joins import bounded_broadcast
 
 SERIES_WINDOWS = (30, 90, 365)
 PAGE_SIZE = 24
@@ -189,3 +190,24 @@ def coverage_summary(stated_facts: DataFrame, items: DataFrame, premises: DataFr
         F.coalesce(F.sum("p"), zero).alias("premises"),
         F.max("d").alias("latest_date"),
     )
+
+
+def premise_price_index(facts: DataFrame, national: DataFrame) -> DataFrame:
+    """Per premise and month: how its prices compare with the national
+    average of the same items on the same days. index = 100 * sum(price) /
+    sum(national average), 2 places half up; 100 is national level, below
+    100 cheaper. Only observations of (item, day) pairs with a national
+    average count. `national` is national_daily_average's output."""
+    nat = bounded_broadcast(
+        national.select("item_code", "date", units("national_avg", 4).alias("_n4")), 5_000_000
+    )
+    rows = facts.select("premise_code", "item_code", "date", "period", units("price", 2).alias("_c"))
+    per = rows.join(nat, ["item_code", "date"]).groupBy("premise_code", "period").agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.sum("_c").alias("_cents"),
+        F.sum("_n4").alias("_nat"),
+    )
+    return per.select(
+        "premise_code", "period", "observations",
+        from_units(div_round(F.col("_cents") * F.lit(1_000_000), F.col("_nat")), 2).alias("price_index"),
+    )

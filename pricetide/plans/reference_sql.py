@@ -639,3 +639,16 @@ SELECT g.dataset, g.period, g.file_id, g.outcome,
 FROM gated g
 LEFT JOIN tc t ON g.dataset = 'prices' AND t.file_id = g.file_id
 LEFT JOIN lc l ON g.dataset = l.dataset AND l.file_id = g.file_id"""
+
+PREMISE_PRICE_INDEX_SQL = _BASE + """,
+nat AS (SELECT item_code, date,
+               (2 * sum(CAST(avg_price * 10000 AS HUGEINT) * sample_count) + sum(sample_count))
+                 // (2 * sum(sample_count)) AS n4
+        FROM rollup GROUP BY item_code, date),
+per AS (SELECT f.premise_code, f.period, count(*) AS observations,
+               sum(CAST(f.price * 100 AS HUGEINT)) AS cents, sum(n.n4) AS nat
+        FROM price_facts f JOIN nat n ON f.item_code = n.item_code AND f.date = n.date
+        GROUP BY f.premise_code, f.period)
+SELECT premise_code, period, CAST(observations AS BIGINT) AS observations,
+       CAST((2 * cents * 1000000 + nat) // (2 * nat) AS DOUBLE) / 100 AS price_index
+FROM per"""

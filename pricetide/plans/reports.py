@@ -372,6 +372,13 @@ def pruned_facts(spark: SparkSession, base_dir: str, days: int = retention.DEFAU
     return retention.retained(facts, retention.cutoff_for(retention.latest_date(facts), days))
 
 
+def premise_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per premise and month: price level against the national average of the
+    same items and days (100 = national)."""
+    d = PriceData(spark, base_dir)
+    return prices.premise_price_index(d.facts(), prices.national_daily_average(d.rollup()))
+
+
 def monthly_storage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: stored fact rows, rollup rows, reduction, items, premises."""
     d = PriceData(spark, base_dir)

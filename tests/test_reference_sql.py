@@ -51,6 +51,7 @@ CASES = {
     "series_change": reports.series_change,
     "display_names": reports.display_names,
     "monthly_storage_summary": reports.monthly_storage_summary,
+    "premise_price_index": reports.premise_price_index,
     "series_chart_points": reports.series_chart_points,
     "series_gridlines": reports.series_gridlines,
     "series_tooltips": reports.series_tooltips,
