@@ -140,3 +140,13 @@ def test_stopped_import_leaves_failed_runs_and_one_completed_run_per_file(spark,
     ingested = files.join(pw.data.tables.price_lines().select("file_id").distinct(), "file_id", "left_semi")
     assert statuses.count("completed") == ingested.count()
     assert statuses.count("failed") >= 1 and "running" not in statuses
+
+
+def test_command_line_prune_dry_run_and_refusal(spark, small_dir):
+    import pytest
+
+    from pricetide import cli
+
+    assert cli.main(["prune", small_dir, "--dry-run"]) == 0
+    with pytest.raises(ValueError):
+        cli.main(["prune", small_dir, "--keep-days", "30", "--dry-run"])
