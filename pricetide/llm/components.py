@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         hung = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges, before = keep(hung.union(least).distinct(), "links"), state
+
+
+def groups_within(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """Smallest row that links (a, b) reach from each of `count` rows."""
+    least = np.arange(count)
+    while True:
+        low = np.minimum(least[a], least[b])
+        new = least.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == least).all():
+            return least
+        least = new

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.components import connected_components
+from pricetide.llm.components import connected_components, groups_within
 from pricetide.llm.corpus import keep, read_table
 
 SAMPLE = 10_000  # most vectors that the rotations are learned from
@@ -74,20 +74,6 @@ def table_entries(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray)
     return vectors.mapInPandas(run, f"vec_id long, label {kind}, unit array<double>, row long, entries array<int>")
 
 
-def groups_within(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """Smallest row that links (a, b) reach from each of `count` rows."""
-    least = np.arange(count)
-    while True:
-        low = np.minimum(least[a], least[b])
-        new = least.copy()
-        np.minimum.at(new, a, low)
-        np.minimum.at(new, b, low)
-        new = new[new]
-        if (new == least).all():
-            return least
-        least = new
-
-
 def _compare(cosine: float):
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         out = []

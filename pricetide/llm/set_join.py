@@ -5,10 +5,10 @@ sets that are similar enough differ in fewer elements than there are blocks to
 compare, so they agree on a whole block among the first ones of both. Index lists
 are kept by block content: a block that differs is skipped with all its elements.
 
-Within a list, sets are compared with a leading set first. Its answers settle
-most others: sets in one group needn't be compared again, and an upper bound of
-the overlap of two sets follows from their overlaps with the leader. What neither
-settles is compared directly, so no link between groups is lost.
+All sets of a list are compared with one leading set. What two of them share
+follows from what sets each apart from the leader, so the others' answers are
+derived from the leader's, for blocks of sets at a time. Only links that join
+groups are returned, not all pairs.
 
 Equal sets are one node from the start. A null or blank text has an empty set and
 links with nothing. Rows without doc_id are left out; rows that repeat a doc_id
@@ -20,14 +20,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pricetide.llm.components import connected_components
+from pricetide.llm.components import connected_components, groups_within
 from pricetide.llm.corpus import keep, mix, read_table, texts_of, word_shingles
 
 FILTER_BITS = 24
+BLOCK = 500  # followers of one leader that are compared at once
 WIDTH = 1.5  # ratio of the largest set sizes of neighbouring classes
 
 
@@ -106,70 +109,84 @@ def wanted_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFram
     return sets.join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, overlap): sizes of the intersections of pairs (a, b)."""
+PAIRS = pa.schema([("leader", pa.int64()), ("node", pa.int64()), ("leader_size", pa.int64()), ("size", pa.int64()), ("overlap", pa.int64()), ("differ", pa.binary())])
+
+
+def compare_with_leaders(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair's overlap, and the elements that only one of the two has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, one = None, np.empty(0, np.uint64)
         for batch in batches:
-            counts = []
-            for a, x, y in zip(*(batch.column(n) for n in ("a", "x", "y"))):
-                if a.as_py() != last:  # neighbouring rows mostly share the leader
-                    last, one = a.as_py(), np.frombuffer(x.as_py(), np.uint64)
-                y = np.frombuffer(y.as_py(), np.uint64)
-                counts.append(int((one[np.minimum(np.searchsorted(one, y), len(one) - 1)] == y).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(counts, pa.int64())], ["a", "b", "overlap"])
-
-    sided = pairs.join(sets.select(F.col("node").alias("b"), F.col("elements").alias("y")), "b")
-    sided = sided.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("x")), "a")
-    return sided.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, overlap long")
-
-
-def linked_nodes(documents: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """(node, component) of all nodes that link to another; None if none does."""
-    lists = index.select("node", "n_shingles", F.explode("keys").alias("key"))
-    shared = lists.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("key")
-    members = keep(lists.join(shared, "key").groupBy("key", "node").agg(F.first("n_shingles").alias("size")), "index-lists")
-    sets = keep(wanted_sets(documents, members.select("node").distinct(), words), "sets")
-    sizes = members.groupBy("node").agg(F.first("size").alias("size"))
-
-    def judge(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = overlaps(pairs, sets).join(sizes.select(F.col("node").alias("a"), F.col("size").alias("size_a")), "a").join(sizes.select(F.col("node").alias("b"), F.col("size").alias("size_b")), "b")
-        return keep(found, "overlaps")
-
-    def similar(size_a: str, size_b: str, overlap: str) -> str:
-        return f"100 * ({overlap}) >= {percent} * ({size_a} + {size_b} - ({overlap}))"
-
-    grouped, known, turn = members.withColumn("component", F.col("node")), None, 0
-    while True:
-        # Each list's leader of this turn meets the sets outside its own group.
-        leaders = grouped.groupBy("key").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "component", "size")).alias("leader"))
-        led = grouped.join(leaders, "key").where("node <> leader.node")
-        pairs = led.where("component <> leader.component and 100 * least(size, leader.size) >= " + f"{percent} * greatest(size, leader.size)")
-        judged = judge(pairs.select(F.col("leader.node").alias("a"), F.col("node").alias("b")))
-        known = known.union(judged) if known else judged
-        links = known.where(similar("size_a", "size_b", "overlap")).select("a", "b")
-        groups = keep(connected_components(links), "groups")
-        grouped = keep(members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped")
-        # Pairs across groups that are left in the lists, before any other test.
-        tally = grouped.groupBy("key", "component").count().groupBy("key").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within"))
-        open_pairs, rows = tally.agg(F.sum(F.col("n") * F.col("n") - F.col("within")), F.sum("n")).first()
-        turn += 1
-        if not rows or open_pairs <= 4 * rows or turn == 8:
-            break
-    # Every pair across groups that could still link. Both sets' overlaps with
-    # the last leader bound their own, where the leader has met them.
-    met = judged.select("a", "b", "overlap").union(judged.select("b", "a", "overlap"))
-    mixed = tally.where("n * n > within").select("key")
-    sided = grouped.join(mixed, "key").join(leaders.select("key", F.col("leader.node").alias("a")), "key")
-    sided = sided.join(met.withColumnRenamed("b", "node"), ["a", "node"], "left").select("key", "node", "component", "size", F.when(F.col("node") == F.col("a"), F.col("size")).otherwise(F.col("overlap")).alias("met"))
-    x, y = sided.alias("x"), sided.alias("y")
-    bound = "coalesce(least(x.met, y.met) + least(x.size - x.met, y.size - y.met), least(x.size, y.size))"
-    rest = x.join(y, "key").where("x.component < y.component").where(similar("x.size", "y.size", bound)).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(known.select("a", "b"), ["a", "b"], "left_anti")
-    found = judge(rest).where(similar("size_a", "size_b", "overlap")).select("a", "b")
-    return connected_components(links.union(found))
+            rows = []
+            for leader, node, x, y in zip(*(batch.column(n).to_pylist() for n in ("leader", "node", "x", "y"))):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                differ = np.setxor1d(x, y, assume_unique=True)
+                rows.append((leader, node, len(x), len(y), (len(x) + len(y) - len(differ)) // 2, differ.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], f.type) for k, f in enumerate(PAIRS)], schema=PAIRS)
+
+    sided = pairs.join(sets.select("node", F.col("elements").alias("y")), "node").join(sets.select(F.col("node").alias("leader"), F.col("elements").alias("x")), "leader")
+    return sided.select("leader", "node", "x", "y").mapInArrow(run, from_arrow_schema(PAIRS))
+
+
+def common_counts(rows: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many elements every two of the rows have in common."""
+    elements, place, often = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
+    column = np.where(often > 1, np.cumsum(often > 1) - 1, -1)[place]
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])[column >= 0]
+    column, out = column[column >= 0], np.zeros((len(rows), len(rows)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [at, at + width]))
+        held = np.zeros((len(rows), width), np.float32)
+        held[owner[part], column[part] - at] = 1
+        out += held @ held.T
+    return out
+
+
+def _link_followers(percent: int):
+    """Links among the sets that met the same leader. What two of them share
+    follows from what sets them apart from the leader."""
+
+    def link(cell: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, rows in cell.groupby(["leader", "i", "j"], sort=False):
+            rows = rows.sort_values("node")
+            nodes, sizes, groups = (rows[c].to_numpy() for c in ("node", "size", "component"))
+            if len(rows) < 2 or (groups == groups[0]).all():
+                continue
+            differ = [np.frombuffer(d, np.uint64) for d in rows["differ"]]
+            apart = np.array([len(d) for d in differ])
+            apart = apart[:, None] + apart - 2 * common_counts(differ)  # elements that only one of two sets has
+            both = (sizes[:, None] + sizes - apart) / 2
+            a, b = np.nonzero((100 * both >= percent * (both + apart)) & (groups[:, None] != groups))
+            least = groups_within(a, b, len(rows))
+            moved = np.flatnonzero(least != np.arange(len(rows)))
+            out.append(pd.DataFrame({"a": nodes[moved], "b": nodes[least[moved]]}))
+        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
+    return link
+
+
+def linked_nodes(documents: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) of all nodes that link to another."""
+    lists = index.select("node", F.explode("keys").alias("key"))
+    shared = lists.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("most")).where("leader < most").select("key", "leader")
+    pairs = keep(lists.join(shared, "key").where("node <> leader").select("leader", "node").distinct(), "index-pairs")
+    sets = keep(wanted_sets(documents, pairs.select("node").union(pairs.select("leader")).distinct(), words), "sets")
+    met = keep(compare_with_leaders(pairs, sets), "overlaps")
+    links = met.where(f"100 * overlap >= {percent} * (leader_size + size - overlap)").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    groups = keep(connected_components(links), "groups")
+    # Two sets in one index list both met its leader. Where a leader's followers
+    # are in several groups, blocks of them are compared with each other.
+    followers = met.select("leader", "node", "size", "differ").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = followers.groupBy("leader").agg(F.count("*").alias("n"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    blocks = followers.join(sizes.select("leader", F.ceil(F.col("n") / BLOCK).alias("blocks")), "leader").withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    met_blocks = blocks.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    cells = 16 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("leader"), F.lit(cells))).otherwise(F.xxhash64("leader", "i", "j"))
+    more = met_blocks.select(cell.alias("cell"), "leader", "i", "j", "node", "size", "component", "differ").groupBy("cell").applyInPandas(_link_followers(percent), "a long, b long")
+    return connected_components(links.union(more))
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
