@@ -15,13 +15,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.components import connected_components
+from pricetide.llm.components import connected_components, groups_within
 from pricetide.llm.corpus import keep, mix, read_table, texts_of
+from pricetide.llm.set_join import common_counts
 
 SHINGLE = 8  # characters
 LEAST = 40
@@ -29,6 +31,7 @@ BANDS, ROWS = 8, 4  # a pair of similarity 0.8 meets in some band in 98.5 % of c
 SIMILARITY = 0.8
 STRETCH = 1 << 16  # characters hashed at once
 FILTER_BITS = 24
+BLOCK = 500  # lines that are compared at once
 
 
 def plain(line: str) -> str:
@@ -138,31 +141,48 @@ def similar(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long, alike boolean")
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no) of every line that an earlier one makes superfluous.
+def _link_followers(cell: pd.DataFrame) -> pd.DataFrame:
+    """Links among lines that met the same leading line, a block at a time."""
+    out = []
+    for _, rows in cell.groupby(["a", "i", "j"], sort=False):
+        rows, known = rows.sort_values("line"), {}
+        sets = [np.array(list({known.setdefault(t[k:k + SHINGLE], len(known)) for k in range(len(t) - SHINGLE + 1)})) for t in rows["text"]]
+        sizes, both = np.array([len(x) for x in sets]), common_counts(sets)
+        a, b = np.nonzero(np.triu(both >= SIMILARITY * (sizes[:, None] + sizes - both), 1))
+        least, lines = groups_within(a, b, len(rows)), rows["line"].to_numpy()
+        moved = np.flatnonzero(least != np.arange(len(rows)))
+        out.append(pd.DataFrame({"a": lines[moved], "b": lines[least[moved]]}))
+    return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+
 
-    In each band's bucket all lines are compared with the smallest; those unlike
-    it stay for another turn among themselves, until all buckets are settled.
+def line_links(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """(a, b): links that connect all similar lines that share a band's bucket.
+
+    Every line is compared with the smallest of its bucket. Where some are unlike
+    it, blocks of the lines that met this one are compared with each other.
     """
-    lines = keep(sign_lines(documents), "lines")
     buckets = lines.select("line", F.explode("keys").alias("key"))
-    crowded = buckets.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("z")).where("a < z").select("key")
-    left = keep(buckets.join(crowded, "key").distinct(), "buckets")
-    texts = keep(line_texts(documents, left.select("line").distinct()), "line-texts")
-    links = None
-    while left.take(1):
-        led = left.join(left.groupBy("key").agg(F.min("line").alias("a")), "key").where("line <> a")
-        pairs = led.select("a", F.col("line").alias("b")).distinct()
-        pairs = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b")
-        judged = keep(similar(pairs), "line-pairs")
-        found = judged.where("alike").select("a", "b")
-        links = links.union(found) if links else found
-        unlike = led.join(judged.where("not alike"), (led["a"] == judged["a"]) & (led["line"] == judged["b"]), "left_semi")
-        left = keep(unlike.select("key", "line"), "buckets")
+    crowded = buckets.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("z")).where("a < z").select("key", "a")
+    pairs = keep(buckets.join(crowded, "key").where("line <> a").select("a", F.col("line").alias("b")).distinct(), "bucket-pairs")
+    texts = keep(line_texts(documents, pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()), "line-texts")
+    sided = pairs.join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
+    judged = keep(similar(sided), "line-pairs")
+    sizes = judged.groupBy("a").agg(F.count("*").alias("n"), F.bool_and("alike").alias("settled")).where("n > 1 and not settled")
+    followers = judged.select("a", F.col("b").alias("line")).join(sizes.select("a", F.ceil(F.col("n") / BLOCK).alias("blocks")), "a").join(texts, "line")
+    blocks = followers.withColumn("block", F.expr("pmod(xxhash64(line), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    blocks = blocks.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    cells = 16 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("a"), F.lit(cells))).otherwise(F.xxhash64("a", "i", "j"))
+    more = blocks.select(cell.alias("cell"), "a", "i", "j", "line", "text").groupBy("cell").applyInPandas(_link_followers, "a long, b long")
+    return judged.where("alike").select("a", "b").union(more)
+
+
+def repeated_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, line_no) of every line that an earlier one makes superfluous."""
+    lines = keep(sign_lines(documents), "lines")
+    groups = connected_components(line_links(documents, lines))
     lines = lines.select("line", "doc_id", "line_no")
-    if links:
-        groups = connected_components(links)
-        lines = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("line", F.coalesce("component", "line"))
+    lines = lines.join(groups.withColumnRenamed("node", "line"), "line", "left").withColumn("line", F.coalesce("component", "line"))
     place = F.struct("doc_id", "line_no")
     first = lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("line", "first")
     return lines.join(first, "line").where(place != F.col("first")).select("doc_id", "line_no").distinct()
