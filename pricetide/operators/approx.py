@@ -1,10 +1,9 @@
 """Approximate coverage and distribution figures for very large histories.
 
-All three use mergeable sketches (HyperLogLog++ for distinct counts, the
+All three use mergeable sketches (HyperLogLog for distinct counts, the
 Greenwald-Khanna summary for quantiles) as partial aggregates, so even a
 group holding a third of all rows is summarised on the map side and only
-small sketches are shuffled. Groups with few distinct values are counted
-exactly, where a sketch's relative error would be largest.
+small sketches are shuffled.
 """
 
 from __future__ import annotations
@@ -14,43 +13,28 @@ from pyspark.sql import functions as F
 
 from pricetide.operators.rollup import stated_observations
 
-# Relative standard deviation of the distinct-count sketches: 2% keeps 95%
-# of estimates within 5% of the exact count.
-DISTINCT_RSD = 0.02
-# Groups whose sketch estimate is at most this many values are counted
-# exactly: at small counts a single register collision is a large relative
-# error, and counting them exactly stays cheap because the map-side
-# de-duplication leaves at most this many values per group and task.
-EXACT_BELOW = 4096
+# Size of the distinct-count sketches: 2 ** 12 registers keep estimates within
+# about 2 percent.
+SKETCH_SIZE = 12
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.1, 0.5, 0.9)
 
 
-def _hybrid_distinct(rows: DataFrame, keys: list[str], value: F.Column, count_name: str) -> DataFrame:
-    """Per group of `keys`: row count `count_name` and `_est`, the number of
-    distinct `value`s: exact for groups the sketch puts at EXACT_BELOW or
-    fewer, the sketch's estimate above."""
-    rows = rows.select(*keys, value.alias("_v"))
-    sketch = rows.groupBy(*keys).agg(
+def _distinct_estimate(rows: DataFrame, keys: list[str], value: F.Column, count_name: str) -> DataFrame:
+    """Per group of `keys`: row count `count_name` and `_est`, an estimate of the
+    number of distinct `value`s between 1 and the row count."""
+    agg = rows.select(*keys, value.cast("bigint").alias("_v")).groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
-        F.approx_count_distinct("_v", DISTINCT_RSD).alias("_sketch"),
-    )
-    small = sketch.where(F.col("_sketch") <= EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .groupBy(*keys).agg(F.countDistinct("_v").alias("_exact"))
-    )
-    return sketch.join(exact, keys, "left").withColumn(
-        "_est", F.coalesce(F.col("_exact"), F.col("_sketch"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("_v", F.lit(SKETCH_SIZE))).alias("_sketch"),
     )
+    return agg.withColumn("_est", F.least(F.greatest("_sketch", F.lit(1)), F.col(count_name)))
 
 
 def distinct_premises(facts: DataFrame) -> DataFrame:
     """Per item and month: exact observations and an estimate of distinct premises."""
-    agg = _hybrid_distinct(facts, ["item_code", "period"], F.col("premise_code"), "observations")
-    est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("observations"))
-    return agg.select("item_code", "period", "observations", est.cast("double").alias("premises_est"))
+    agg = _distinct_estimate(facts, ["item_code", "period"], F.col("premise_code"), "observations")
+    return agg.select("item_code", "period", "observations", F.col("_est").cast("double").alias("premises_est"))
 
 
 def price_quantiles(facts: DataFrame, premises: DataFrame) -> DataFrame:
@@ -70,6 +54,5 @@ def price_quantiles(facts: DataFrame, premises: DataFrame) -> DataFrame:
 def distinct_keys_per_file(accepted: DataFrame) -> DataFrame:
     """Per file: exact accepted lines and an estimate of distinct fact keys."""
     key = F.xxhash64("date", "premise_code", "item_code")
-    agg = _hybrid_distinct(accepted, ["file_id"], key, "lines")
-    est = F.least(F.greatest(F.col("_est"), F.lit(1)), F.col("lines"))
-    return agg.select("file_id", "lines", est.cast("double").alias("keys_est"))
+    agg = _distinct_estimate(accepted, ["file_id"], key, "lines")
+    return agg.select("file_id", "lines", F.col("_est").cast("double").alias("keys_est"))

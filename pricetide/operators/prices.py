@@ -58,10 +58,11 @@ def latest_prices_by_state(day_rows: DataFrame, items: DataFrame) -> DataFrame:
 def search_items(latest: DataFrame, term: str | None = None,
                  category: str | None = None) -> DataFrame:
     """Rows of `latest` whose item contains `term` ignoring case ('%' and '_'
-    act as wildcards), optionally of one exact category."""
+    act as wildcards, a backslash is itself), optionally of one exact category."""
     out = latest
     if term:
-        out = out.where(F.col("item").ilike(f"%{term}%"))
+        literal = term.replace("\\", "\\\\")
+        out = out.where(F.col("item").ilike(f"%{literal}%"))
     if category is not None:
         out = out.where(F.col("item_category") == F.lit(category))
     return out

@@ -169,7 +169,7 @@ def validate_rules(watches: DataFrame, items: DataFrame) -> DataFrame:
     first_reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_item"))
         .when(F.col("threshold_price") <= 0, F.lit("bad_threshold"))
-        .when(~F.col("direction").isin(*DIRECTIONS), F.lit("bad_direction"))
+        .when(~F.coalesce(F.col("direction").isin(*DIRECTIONS), F.lit(False)), F.lit("bad_direction"))
     )
     w = w.withColumn("_r", first_reason)
     # The first valid rule of every (user, item, scope) by an aggregate with
@@ -269,7 +269,7 @@ def add_watches(existing: DataFrame, requests: DataFrame, items: DataFrame) -> t
     reason = (
         F.when(F.col("_known").isNull(), F.lit("unknown_item"))
         .when((F.col("threshold_price") <= 0) | (F.col("threshold_price") > 999999.99), F.lit("bad_threshold"))
-        .when(~F.col("direction").isin(*DIRECTIONS), F.lit("bad_direction"))
+        .when(~F.coalesce(F.col("direction").isin(*DIRECTIONS), F.lit(False)), F.lit("bad_direction"))
         .when(F.col("_u").isNotNull(), F.lit("duplicate"))
     )
     assessed = req.withColumn("reason", reason).withColumn(

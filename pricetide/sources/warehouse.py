@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pricetide.session import checkpoint_root
 
@@ -34,6 +35,13 @@ class Warehouse:
         # Tables written through this object: name -> partition column (or
         # None). Saves a listing of the table folder on every later read.
         self._written: dict[str, str | None] = {}
+        # Their columns: a table without rows may have no file to read them from.
+        self._schemas: dict[str, StructType] = {}
+
+    def _remember(self, name: str, df: DataFrame, partition_by: str | None) -> None:
+        self._written[name] = partition_by
+        last = [f for f in df.schema.fields if f.name == partition_by]
+        self._schemas[name] = StructType([f for f in df.schema.fields if f.name != partition_by] + last)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -49,7 +57,10 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table; partition columns get their stored types back."""
-        df = self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        df = reader.parquet(self.path(name))
         if name in self._written:
             partitioned = {self._written[name]} - {None}
         else:
@@ -80,7 +91,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        self._written[name] = partition_by
+        self._remember(name, df, partition_by)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
@@ -88,7 +99,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        self._written[name] = partition_by
+        self._remember(name, df, partition_by)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str = "period") -> None:
         """Replace exactly the months present in `df`; other months stay."""
@@ -98,7 +109,7 @@ class Warehouse:
             .partitionBy(partition_by)
             .parquet(self.path(name))
         )
-        self._written[name] = partition_by
+        self._remember(name, df, partition_by)
 
     def drop_partitions(self, name: str, values: list[str], partition_by: str = "period") -> None:
         """Remove whole partitions of a partitioned table."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from pricetide.operators import rollup as ru
 from pricetide.plans import jobs, reports
+from pricetide.plans.context import PriceData
 from pricetide.sources.price_csv import PRICE_COLUMNS, read_csv_files
 from pricetide.sources.warehouse import Warehouse
 from pricetide.streaming import price_stream as ps
@@ -109,10 +110,30 @@ def test_stream_ingest_equals_batch_import_whatever_the_batches(spark, small_dir
     assert spark_rows(stream.rollup()) == spark_rows(ru.daily_rollup(final, data.premises))
     monitor = Warehouse(spark, os.path.join(root, "monitor"))
     ps.start_monitor(spark, landing, os.path.join(root, "monitor-checkpoint"), data.items,
-                     data.premises, monitor, data.tables.staged_files()).awaitTermination()
+                     data.premises, monitor).awaitTermination()
     want = reports.triage_counts(spark, small_dir).select(
         "file_id", "rows_read", "rows_upserted", "rows_malformed", "rows_orphaned", "quarantine_rate")
-    assert spark_rows(monitor.read(ps.COUNTS)) == spark_rows(want)
+    assert spark_rows(ps.monitored_counts(monitor)) == spark_rows(want)
+
+
+def test_an_empty_table_stays_readable(spark, tmp_path):
+    tables = Warehouse(spark, str(tmp_path))
+    none = spark.createDataFrame([], "price decimal(8,2), period string")
+    assert tables.overwrite("facts", none, partition_by="period").columns == ["price", "period"]
+    tables.replace_partitions("facts", tables.read("facts"))
+    assert tables.read("facts").count() == 0 and tables.read("facts").schema["period"].dataType.simpleString() == "string"
+
+
+def test_monitor_counts_files_in_any_order(spark, small_dir, tmp_path):
+    data = PriceData(spark, small_dir)
+    landing, tables = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "tables"))
+    newest_first = data.tables.staged_files().join(data.tables.price_lines().select("file_id").distinct(), "file_id", "left_semi").orderBy(F.desc("staged_at"))
+    for staged in newest_first.collect():
+        data.tables.price_lines().where(F.col("file_id") == staged.file_id).write.mode("append").parquet(landing)
+        ps.start_monitor(spark, landing, str(tmp_path / "checkpoint"), data.items, data.premises, tables).awaitTermination()
+    want = reports.triage_counts(spark, small_dir).select(
+        "file_id", "rows_read", "rows_upserted", "rows_malformed", "rows_orphaned", "quarantine_rate")
+    assert spark_rows(ps.monitored_counts(tables)) == spark_rows(want)
 
 
 def test_stopped_import_leaves_failed_runs_and_one_completed_run_per_file(spark, small_dir):

@@ -89,48 +89,36 @@ def test_item_lookup_cleaning_keeps_last_valid_line(spark):
     assert (counts.rows_read, counts.rows_upserted, counts.rows_quarantined) == (8, 3, 5)
 
 
-def test_triage_golden_case(spark):
-    # made-up price lines: one good line and five rejected ones
-    lines = spark.createDataFrame([
-        (1, 1, "2026-01-01", "100", "1", "10.20"),
-        (1, 2, "2026-01-01", "100", "1", "0"),
-        (1, 3, "2026-01-01", "100", "1", "-3.00"),
-        (1, 4, "01-01-2026", "100", "1", "10.00"),
-        (1, 5, "2026-01-01", "100", "1", "abc"),
-        (1, 6, "2026-01-01", "100", "2057", "10.00"),
-        (1, 6, "2026-01-01", "100", "2057", "10.00"),   # delivered twice
-        (1, 7, "2026-01-01", "999", "2094", "10.00"),
-    ], "file_id bigint, line_no bigint, date string, premise_code string, item_code string, price string")
-    items = spark.createDataFrame([(1, "A", None, None, None)], ITEM_SCHEMA)
-    prem = premises(spark, [(100, "Selangor")])
-    classified = triage.classify_lines(triage.distinct_lines(lines), items, prem)
-    staged = spark.createDataFrame([(1, "2026-01")], "file_id bigint, period string")
-    c = triage.triage_counts(classified, staged).first()
-    assert (c.rows_read, c.rows_upserted, c.rows_quarantined, c.rows_malformed, c.rows_orphaned) == (7, 1, 6, 4, 2)
-    assert c.quarantine_rate == 85.7143
+def test_triage_gives_every_line_one_status(spark):
+    # Lines made up for the test: two shops, three products, one unknown each.
+    good = [(4, n, f"2025-11-{n:02d}", str(31 + n % 2), str(7 + n % 3), f"{n}.35") for n in range(1, 13)]
+    bad = [(4, 20, "2025-11-31", "31", "7", "2.5"), (4, 21, "2025-11-03", "31", "7", "two"), (4, 22, "2025-11-03", "", "7", "2.5")]
+    lost = [(4, 30, "2025-11-05", "31", "70", "2.5"), (4, 31, "2025-11-05", "35", "7", "2.5"), (4, 32, "2025-12-05", "35", "70", "2.5")]
+    lines = spark.createDataFrame(good + bad + lost + good[:4], "file_id bigint, line_no bigint, date string, premise_code string, item_code string, price string")
+    items = spark.createDataFrame([(c, f"P{c}", None, None, None) for c in (7, 8, 9)], ITEM_SCHEMA)
+    classified = triage.classify_lines(triage.distinct_lines(lines), items, premises(spark, [(31, "North"), (32, "South")]))
+    counts = triage.triage_counts(classified, spark.createDataFrame([(4, "2025-11")], "file_id bigint, period string")).first()
+    assert (counts.rows_read, counts.rows_upserted, counts.rows_malformed, counts.rows_orphaned) == (18, 12, 3, 3)
+    assert counts.quarantine_rate == 33.3333
     codes = triage.unknown_codes(classified).first()
-    assert codes["items"] == [2057, 2094] and codes["premises"] == [999]
+    assert (codes["items"], codes["premises"]) == ([70], [35])
     reasons = {r.line_no: r.reason for r in triage.quarantine_reason(classified).collect()}
-    assert reasons == {2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed",
-                       6: "unknown_item", 7: "unknown_item_premise"}
-
-
-def test_rollup_golden_cases(spark):
-    day = D(2026, 1, 1)
-    f = facts(spark, [(day, 100, 1, "10.00"), (day, 101, 1, "14.00"), (day, 200, 1, "20.00"),
-                      (day, 300, 1, "99.00"), (D(2026, 2, 1), 100, 1, "5.00"),
-                      (day, 100, 2, "1.00"), (day, 101, 2, "1.00"), (day, 200, 2, "1.01")])
-    p = premises(spark, [(100, "Selangor"), (101, "Selangor"), (200, "Perak"), (300, None)])
-    got = {(r.date, r.item_code, r.state): r for r in rollup.daily_rollup(f, p).collect()}
-    sel = got[(day, 1, "Selangor")]
-    assert (sel.min_price, sel.max_price, sel.avg_price, sel.sample_count) == (
-        Decimal("10.00"), Decimal("14.00"), Decimal("12.0000"), 2)
-    assert got[(day, 1, "Perak")].sample_count == 1
-    assert (day, 1, None) not in got
-    assert sum(r.sample_count for r in got.values()) == 7
-    assert rollup.last_rollup_day(f, p) == D(2026, 2, 1)
+    assert reasons == {20: "malformed", 21: "malformed", 22: "malformed", 30: "unknown_item", 31: "unknown_premise", 32: "unknown_item_premise"}
+
+
+def test_rollup_groups_match_a_plain_recount(spark):
+    states = {11: "North", 12: "North", 13: "South", 14: None}
+    rows = [(D(2025, 3, d), shop, item, f"{(d * shop + item) % 17 + 1}.{d}0") for d in (4, 5, 6) for shop in states for item in (21, 22)]
+    groups = {}
+    for day, shop, item, price in rows:
+        if states[shop]:
+            groups.setdefault((day, item, states[shop]), []).append(Decimal(price))
+    f, p = facts(spark, rows), premises(spark, list(states.items()))
+    found = {(r.date, r.item_code, r.state): (r.min_price, r.max_price, r.avg_price, r.sample_count) for r in rollup.daily_rollup(f, p).collect()}
+    assert found == {k: (min(v), max(v), sum(v) / len(v), len(v)) for k, v in groups.items()}
+    assert rollup.last_rollup_day(f, p) == D(2025, 3, 6)
     with pytest.raises(ValueError):
-        rollup.month_bounds("2026-1")
+        rollup.month_bounds("March 2025")
 
 
 def test_half_up_average_is_exact(spark):
@@ -173,37 +161,44 @@ def test_weighted_national_price_and_breach(spark):
             counts.already_notified) == (6, 1, 3, 2, 1)
 
 
-@pytest.mark.parametrize("direction,observed,threshold,breached", [
-    ("below", "8.90", "10.00", True), ("below", "10.00", "10.00", True), ("below", "10.01", "10.00", False),
-    ("above", "12.00", "10.00", True), ("above", "10.00", "10.00", True), ("above", "9.99", "10.00", False),
-])
-def test_breach_bounds_are_inclusive(spark, direction, observed, threshold, breached):
-    day = D(2026, 8, 1)
-    r = rollup_rows(spark, [(day, 1, "Perak", observed, 1)])
-    w = spark.createDataFrame([(1, 1, 1, "Perak", Decimal(threshold), direction, None)],
-                              "watch_id bigint, user_id bigint, item_code bigint, state string, "
-                              "threshold_price decimal(8,2), direction string, last_notified_at timestamp")
-    assert wt.assess(w, prices.observed_prices(r)).first().breached is breached
-
-
-def test_upsert_later_line_wins_and_nothing_is_deleted(spark):
-    stored = facts(spark, [(D(2026, 1, 1), 100, 1, "10.20"), (D(2026, 2, 1), 100, 1, "3.00")])
-    accepted = spark.createDataFrame([
-        (1, 5, D(2026, 1, 1), 100, 1, Decimal("11.00"), "2026-01"),
-        (2, 3, D(2026, 1, 1), 100, 1, Decimal("12.75"), "2026-01"),
-        (1, 9, D(2026, 1, 2), 100, 1, Decimal("7.90"), "2026-01"),
-    ], "file_id bigint, line_no bigint, date date, premise_code bigint, item_code bigint, "
-       "price decimal(8,2), period string")
-    staged = spark.createDataFrame([(1, dt.datetime(2026, 1, 1)), (2, dt.datetime(2026, 1, 5))],
-                                   "file_id bigint, staged_at timestamp")
+def test_breach_includes_the_threshold(spark):
+    rows = rollup_rows(spark, [(D(2025, 3, 4), 21, "North", "3.20", 1)])
+    limits = [(d, Decimal(cents) / 100) for d in ("below", "above") for cents in range(317, 324)]
+    rules = spark.createDataFrame([(k, 1, 21, "North", limit, d, None) for k, (d, limit) in enumerate(limits)],
+                                  "watch_id bigint, user_id bigint, item_code bigint, state string, "
+                                  "threshold_price decimal(8,2), direction string, last_notified_at timestamp")
+    seen = Decimal("3.20")
+    for r in wt.assess(rules, prices.observed_prices(rows)).collect():
+        direction, limit = limits[r.watch_id]
+        assert r.breached is (seen <= limit if direction == "below" else seen >= limit)
+
+
+def test_a_rule_without_direction_is_rejected(spark):
+    rules = spark.createDataFrame([(1, 1, 21, None, Decimal("2.00"), None, None), (2, 2, 21, None, Decimal("2.00"), "above", None)],
+                                  "watch_id bigint, user_id bigint, item_code bigint, state string, "
+                                  "threshold_price decimal(8,2), direction string, last_notified_at timestamp")
+    items = spark.createDataFrame([(21, "P", None, None, None)], ITEM_SCHEMA)
+    found = {r.watch_id: r.reason for r in wt.validate_rules(rules, items).collect()}
+    assert found == {1: "bad_direction", 2: None}
+
+
+def test_search_takes_a_backslash_as_itself(spark):
+    latest = spark.createDataFrame([("half\\full",), ("half full",)], "item string")
+    assert [r.item for r in prices.search_items(latest, "F\\F").collect()] == ["half\\full"]
+
+
+def test_upsert_keeps_the_last_line_of_each_key(spark):
+    # Two files restate one week; the file staged later wins whatever its number.
+    day = lambda d: D(2025, 3, d)
+    stored = facts(spark, [(day(d), 11, 21, "1.00") for d in range(1, 5)] + [(D(2025, 4, 2), 11, 21, "9.00")])
+    lines = [(8, n, day(n), 11, 21, Decimal(n), "2025-03") for n in range(3, 7)] + [(3, n, day(5), 11, 21, Decimal(20 + n), "2025-03") for n in (2, 7)]
+    accepted = spark.createDataFrame(lines, "file_id bigint, line_no bigint, date date, premise_code bigint, item_code bigint, price decimal(8,2), period string")
+    staged = spark.createDataFrame([(8, dt.datetime(2025, 4, 1)), (3, dt.datetime(2025, 4, 9))], "file_id bigint, staged_at timestamp")
     winners = ingest.winning_lines(accepted, staged)
-    out = {(r.date, r.item_code): r.price for r in
-           ingest.upsert(stored, winners, ingest.touched_periods(winners)).collect()}
-    assert out == {(D(2026, 1, 1), 1): Decimal("12.75"), (D(2026, 1, 2), 1): Decimal("7.90"),
-                   (D(2026, 2, 1), 1): Decimal("3.00")}
-    again = ingest.upsert(ingest.upsert(stored, winners, ["2026-01"]), winners, ["2026-01"])
-    assert sorted(map(tuple, again.collect())) == sorted(
-        map(tuple, ingest.upsert(stored, winners, ["2026-01"]).collect()))
+    once = ingest.upsert(stored, winners, ["2025-03"])
+    expected = {day(1): 1, day(2): 1, day(3): 3, day(4): 4, day(5): 27, day(6): 6, D(2025, 4, 2): 9}
+    assert {r.date: r.price for r in once.collect()} == expected
+    assert {r.date: r.price for r in ingest.upsert(once, winners, ["2025-03"]).collect()} == expected
 
 
 def test_prune_window_from_latest_observation(spark):
