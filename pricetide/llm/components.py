@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 from pricetide.llm.corpus import keep
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that itself hangs on none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return not nodes.agg(F.max(F.expr("hangs > 1 or (hangs > 0 and holds > 0)"))).first()[0]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of links (a, b): the smallest node that
     can be reached, the node itself included.
@@ -18,18 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     what is left are stars. Links of nulls and of a node to itself say nothing;
     repeated links count once.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = keep(edges, "links"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
+    edges = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         hung = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges, before = keep(hung.union(least).distinct(), "links"), state
+        edges = keep(hung.union(least).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
 def groups_within(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

@@ -186,7 +186,7 @@ def linked_nodes(documents: DataFrame, index: DataFrame, words: int, percent: in
     cells = 16 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("leader"), F.lit(cells))).otherwise(F.xxhash64("leader", "i", "j"))
     more = met_blocks.select(cell.alias("cell"), "leader", "i", "j", "node", "size", "component", "differ").groupBy("cell").applyInPandas(_link_followers(percent), "a long, b long")
-    return connected_components(links.union(more))
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
