@@ -20,8 +20,6 @@ from pricetide.sources import lookups
 from pricetide.sources.tables import Tables
 
 SERIES_DAYS = 90
-# Upper bound on distinct states a threshold table is built for.
-MAX_STATES = 10_000
 # Timestamp stamped on watches when no evaluation time is given.
 DEFAULT_STAMP = dt.datetime(2026, 8, 1, 7, 15, 0)
 
@@ -220,14 +218,9 @@ def _suggested(d: PriceData, observed: DataFrame) -> DataFrame:
     national = observed.where(F.col("scope").isNull()).select(
         "item_code", F.col("price_units").alias("n_units")
     )
-    # One row per item and state of the state list: the list is a handful of
-    # names from the premise lookup, checked to be small and handed to every
-    # national row as an array literal.
-    states = [r["state"] for r in lookups.state_list(d.premises).limit(MAX_STATES + 1).collect()]
-    if len(states) > MAX_STATES:
-        raise ValueError(f"more than {MAX_STATES} states in the premise lookup")
-    state_array = F.array(*[F.lit(s) for s in states]) if states else F.array().cast("array<string>")
-    scoped = national.select("item_code", "n_units", F.explode(state_array).alias("scope"))
+    # One row per item and state of the state list, which is a scalar of names.
+    states = lookups.state_list(d.premises).agg(F.collect_list("state")).scalar()
+    scoped = national.withColumn("scopes", states).select("item_code", "n_units", F.explode("scopes").alias("scope"))
     state_prices = observed.where(F.col("scope").isNotNull()).select(
         "item_code", "scope", F.col("price_units").alias("s_units")
     )
