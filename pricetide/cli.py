@@ -1,7 +1,10 @@
 """Command line entry for the scheduled jobs.
 
-    python -m pricetide.cli sync TABLES_DIR [--month yyyy-MM ...] [--months N] [--skip-aggregate]
-    python -m pricetide.cli prune TABLES_DIR [--keep-days N] [--force] [--dry-run]
+    python -m pricetide.cli sync TABLES_DIR [--month yyyy-MM ...] [--months N] [--skip-aggregate] [--store DIR]
+    python -m pricetide.cli prune TABLES_DIR [--keep-days N] [--force] [--dry-run] [--store DIR]
+
+--store names the folder whose tables are kept between calls; without it a call
+works on a fresh copy of the stored tables.
 
 `sync` exits with status 1 when any month failed, so a scheduler sees it.
 """
@@ -23,20 +26,23 @@ def main(argv: list[str] | None = None) -> int:
     sync.add_argument("--month", action="append", default=None)
     sync.add_argument("--months", type=int, default=None)
     sync.add_argument("--skip-aggregate", action="store_true")
+    sync.add_argument("--store", default=None)
     prune = sub.add_parser("prune")
     prune.add_argument("tables_dir")
     prune.add_argument("--keep-days", type=int, default=70)
     prune.add_argument("--force", action="store_true")
     prune.add_argument("--dry-run", action="store_true")
+    prune.add_argument("--store", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(app=f"pricetide-{args.command}")
     if args.command == "sync":
         periods = jobs.resolve_periods(args.month, args.months) if (args.month or args.months) else None
-        result = jobs.sync_report(spark, args.tables_dir, periods, args.skip_aggregate)
+        result = jobs.sync_report(spark, args.tables_dir, periods, args.skip_aggregate, args.store)
         result["outcomes"].show(truncate=False)
         return 1 if result["failed"] else 0
-    pw = jobs.PriceWarehouse.seeded(spark, args.tables_dir, "prune")
+    pw = (jobs.PriceWarehouse.opened(spark, args.tables_dir, args.store) if args.store
+          else jobs.PriceWarehouse.seeded(spark, args.tables_dir, "prune"))
     pw.prune(args.keep_days, args.force, args.dry_run).show(truncate=False)
     return 0
 

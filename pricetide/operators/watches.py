@@ -285,3 +285,17 @@ def remove_watches(existing: DataFrame, requests: DataFrame) -> DataFrame:
     """Watches without those named in `requests` (user_id, watch_id); a user
     only removes their own watches."""
     return existing.join(requests.select("user_id", "watch_id"), ["user_id", "watch_id"], "left_anti")
+
+
+def delivery_status(alerts: DataFrame, notices: DataFrame) -> DataFrame:
+    """Per observed day: alerts logged, notices the mail sender took and those
+    still waiting. Every notice counts, also a repeated one or one whose alert
+    is gone."""
+    none = F.lit(0)
+    taken = F.col("taken_at").isNotNull().cast("int")
+    rows = alerts.select("observed_on", F.lit(1).alias("a"), none.alias("t"), none.alias("p")).unionByName(
+        notices.select("observed_on", none.alias("a"), taken.alias("t"), (F.lit(1) - taken).alias("p"))
+    )
+    return rows.groupBy("observed_on").agg(
+        F.sum("a").alias("alerts"), F.sum("t").alias("taken"), F.sum("p").alias("pending")
+    )

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators import ingest, retention, triage
+from pricetide.operators import ingest, market, retention, triage
 from pricetide.operators import rollup as ru
 from pricetide.operators import watches as wt
 from pricetide.operators import prices
@@ -85,11 +85,24 @@ class PriceWarehouse:
         `base_dir`, with the rollup built over the stored facts."""
         data = PriceData(spark, base_dir)
         pw = cls(spark, new_work_dir(spark, label), data, on_commit)
-        pw.wh.replace_partitions(FACTS, data.facts().select(*ingest.FACT_COLUMNS))
-        pw.wh.append(RUNS, data.tables.runs().select(*RUN_COLUMNS))
-        pw.wh.replace_partitions(ROLLUP, ru.daily_rollup(pw.facts(), data.premises))
+        pw._seed()
         return pw
 
+    @classmethod
+    def opened(cls, spark: SparkSession, base_dir: str, store: str) -> "PriceWarehouse":
+        """The store kept in folder `store`, after finishing what a stopped job
+        left; an empty folder starts with the stored facts of `base_dir`."""
+        pw = cls(spark, store, PriceData(spark, base_dir))
+        if not pw.wh.exists(ROLLUP):
+            pw._seed()
+        pw.mark_interrupted()
+        return pw
+
+    def _seed(self) -> None:
+        self.wh.replace_partitions(FACTS, self.data.facts().select(*ingest.FACT_COLUMNS))
+        self.wh.overwrite(RUNS, self.data.tables.runs().select(*RUN_COLUMNS))
+        self.wh.replace_partitions(ROLLUP, ru.daily_rollup(self.facts(), self.data.premises))
+
     @classmethod
     def for_day(cls, spark: SparkSession, base_dir: str, label: str,
                 day: dt.date | None = None) -> "PriceWarehouse":
@@ -135,12 +148,21 @@ class PriceWarehouse:
             full = [{c: r.get(c) for c in RUN_COLUMNS} for r in rows]
             self.wh.append(RUNS, self.spark.createDataFrame(full, RUN_SCHEMA))
 
-    def mark_interrupted(self) -> int:
-        """Give every run left 'running' by a stopped job a 'failed' end row."""
+    def _log_unread(self, dataset: str, period: str | None, sha: str | None, status: str,
+                    error: str | None = None) -> None:
+        """One run row for a file that was skipped or could not be imported."""
+        zeros = dict.fromkeys(("rows_read", "rows_upserted", "rows_quarantined", "rows_malformed"), 0)
+        self._log([{**zeros, "run_id": self._next_run_id(), "dataset": dataset, "period": period, "status": status,
+                    "source_checksum": sha, "error": error, "started_at": _now(), "finished_at": _now()}])
+
+    def mark_interrupted(self, error: str = "interrupted before completion") -> int:
+        """Finish writes cut short by a stopped job, and give every run that it
+        left 'running' a 'failed' end row."""
+        self.wh.finish_writes()
         open_runs = self.current_runs().where(F.col("status") == RUNNING).collect()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._log([
-            {**r.asDict(), "status": FAILED, "error": "interrupted before completion",
+            {**r.asDict(), "status": FAILED, "error": error,
              "finished_at": now} for r in open_runs
         ])
         return len(open_runs)
@@ -148,31 +170,33 @@ class PriceWarehouse:
     # -- lookups --------------------------------------------------------------------
 
     def import_lookup(self, dataset: str, file_id: int | None) -> dict:
-        """Clean and upsert one lookup file (dataset lookup_item or lookup_premise)."""
+        """Import one lookup file (dataset lookup_item or lookup_premise). The lines
+        of earlier files count too: of all lines with a code the last one wins."""
         plan = ingest.plan_files(self.data.tables.staged_files(), self.current_runs())
         if file_id is None:
+            self._log_unread(dataset, None, None, FAILED, "no file is staged")
             return {"dataset": dataset, "period": None, "file_id": None, "outcome": FAILED}
         action = plan.where(F.col("file_id") == file_id).first()["action"]
-        if action == ingest.ERROR:
-            return {"dataset": dataset, "period": None, "file_id": file_id, "outcome": FAILED}
-        if action == ingest.SKIP:
-            return {"dataset": dataset, "period": None, "file_id": file_id, "outcome": SKIPPED}
+        sha = self.data.tables.staged_files().where(F.col("file_id") == file_id).first()["sha256"]
+        if action != ingest.INGEST:
+            outcome = SKIPPED if action == ingest.SKIP else FAILED
+            self._log_unread(dataset, None, sha, outcome, None if outcome == SKIPPED else "the staged file is empty")
+            return {"dataset": dataset, "period": None, "file_id": file_id, "outcome": outcome}
         started = time.time()
         run_id = self._next_run_id()
-        sha = self.data.tables.staged_files().where(F.col("file_id") == file_id).first()["sha256"]
         begin = {"run_id": run_id, "dataset": dataset, "status": RUNNING, "rows_read": 0,
                  "rows_upserted": 0, "rows_quarantined": 0, "rows_malformed": 0,
                  "source_checksum": sha, "started_at": _now()}
         self._log([begin])
         if dataset == "lookup_item":
-            lines = self.data.tables.item_lines().where(F.col("file_id") == file_id)
-            parsed = lookups.parse_item_lines(lines)
-            cleaned = lookups.clean_items(lines)
+            lines = self.data.tables.item_lines()
+            parsed = lookups.parse_item_lines(lines.where(F.col("file_id") == file_id))
+            cleaned = self.data.items
             name, key = ITEMS, "item_code"
         else:
-            lines = self.data.tables.premise_lines().where(F.col("file_id") == file_id)
-            parsed = lookups.parse_premise_lines(lines)
-            cleaned = lookups.clean_premises(lines)
+            lines = self.data.tables.premise_lines()
+            parsed = lookups.parse_premise_lines(lines.where(F.col("file_id") == file_id))
+            cleaned = self.data.premises
             name, key = PREMISES, "premise_code"
         now = F.lit(_now()).cast("timestamp")
         new = cleaned.withColumn("created_at", now).withColumn("updated_at", now)
@@ -183,7 +207,7 @@ class PriceWarehouse:
                 "created_at", F.coalesce("_old_created", "created_at")
             ).drop("_old_created")
             new = new.unionByName(old.join(new.select(key), key, "left_anti"))
-        self.wh.overwrite(name, new)
+        self.wh.overwrite(name, new, merged=True)
         self._commit(f"{name}:{file_id}")
         counts = lookups.lookup_line_counts(parsed, dataset).first()
         done = {**begin, "status": COMPLETED, "rows_read": counts["rows_read"],
@@ -210,7 +234,7 @@ class PriceWarehouse:
         else:
             present = self.data.tables.price_lines().select("file_id").distinct()
             plan = plan.join(present, "file_id", "left_semi")
-        plan_rows = {r["file_id"]: r for r in plan.collect()}
+        plan_rows = {r["file_id"]: r for r in plan.join(staged.select("file_id", "sha256"), "file_id").collect()}
         outcomes = []
         todo = []
         for fid in sorted(plan_rows):
@@ -218,8 +242,10 @@ class PriceWarehouse:
             if r["action"] == ingest.INGEST:
                 todo.append(fid)
             else:
-                outcomes.append({"dataset": ingest.PRICES, "period": r["period"], "file_id": fid,
-                                 "outcome": SKIPPED if r["action"] == ingest.SKIP else FAILED})
+                outcome = SKIPPED if r["action"] == ingest.SKIP else FAILED
+                self._log_unread(ingest.PRICES, r["period"], r["sha256"], outcome,
+                                 None if outcome == SKIPPED else "the staged file is empty")
+                outcomes.append({"dataset": ingest.PRICES, "period": r["period"], "file_id": fid, "outcome": outcome})
         if not todo:
             return outcomes
         started = time.time()
@@ -254,7 +280,7 @@ class PriceWarehouse:
         periods = ingest.touched_periods(winners)
         if periods:
             stored = self.facts().where(F.col("period").isin(periods))
-            self.wh.replace_partitions(FACTS, ingest.merge_facts(stored, winners))
+            self.wh.replace_partitions(FACTS, ingest.merge_facts(stored, winners), merged=True)
         self._commit(FACTS)
 
         counts = {r["file_id"]: r for r in triage.triage_counts(classified, staged).collect()}
@@ -285,13 +311,9 @@ class PriceWarehouse:
         """Recompute month `period` from the current facts and merge it into
         the stored rollup, rewriting only that month's partition."""
         rows = ru.rebuild_period_rows(self.rollup(), self.facts(), self.premises(), period)
-        self.wh.replace_partitions(ROLLUP, rows)
+        self.wh.replace_partitions(ROLLUP, rows, merged=True)
         self._commit(f"{ROLLUP}:{period}")
 
-    def write_full_rollup(self) -> DataFrame:
-        self.wh.overwrite(ROLLUP, ru.daily_rollup(self.facts(), self.premises()), partition_by="period")
-        return self.rollup()
-
     # -- retention ----------------------------------------------------------------
 
     def prune(self, days: int = retention.DEFAULT_KEEP_DAYS, force: bool = False,
@@ -315,7 +337,7 @@ class PriceWarehouse:
         straddling = facts.where((F.col("period") == month) & (F.col("date") >= F.lit(cutoff)))
         if facts.where((F.col("period") == month) & (F.col("date") < F.lit(cutoff))).limit(1).count():
             if straddling.limit(1).count():
-                self.wh.replace_partitions(FACTS, straddling)
+                self.wh.replace_partitions(FACTS, straddling, merged=True)
             else:
                 old.append(month)
         self.wh.drop_partitions(FACTS, old)
@@ -355,9 +377,15 @@ def resume_ingest(pw: PriceWarehouse) -> DataFrame:
 
 def daily_rollup_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the rollup of the stored facts and write it partitioned by month."""
-    pw = PriceWarehouse(spark, new_work_dir(spark, "rollup"), PriceData(spark, base_dir))
-    pw.wh.replace_partitions(FACTS, pw.data.facts().select(*ingest.FACT_COLUMNS))
-    return pw.write_full_rollup().select(*ru.ROLLUP_COLUMNS)
+    return _rollup_warehouse(spark, base_dir, "rollup").rollup().select(*ru.ROLLUP_COLUMNS)
+
+
+def _rollup_warehouse(spark: SparkSession, base_dir: str, label: str) -> PriceWarehouse:
+    """A fresh warehouse holding only the rollup of the stored facts, which are
+    read where they are."""
+    pw = PriceWarehouse(spark, new_work_dir(spark, label), PriceData(spark, base_dir))
+    pw.wh.replace_partitions(ROLLUP, pw.data.rollup())
+    return pw
 
 
 def rebuild_rollup_period(spark: SparkSession, base_dir: str, period: str = "2026-07") -> DataFrame:
@@ -381,6 +409,10 @@ def backfill_with_retention(spark: SparkSession, base_dir: str,
                             days: int = retention.DEFAULT_KEEP_DAYS) -> DataFrame:
     """Apply staged price files one at a time in staging order; after each,
     rebuild that file's month of the rollup and prune the facts."""
+    return _backfilled(spark, base_dir, days).rollup().select(*ru.ROLLUP_COLUMNS)
+
+
+def _backfilled(spark: SparkSession, base_dir: str, days: int) -> PriceWarehouse:
     pw = PriceWarehouse.seeded(spark, base_dir, "backfill")
     staged = pw.data.tables.staged_files()
     present = pw.data.tables.price_lines().select("file_id").distinct()
@@ -390,7 +422,46 @@ def backfill_with_retention(spark: SparkSession, base_dir: str,
         if f["period"]:
             pw.rebuild_rollup(f["period"])
         pw.prune(days)
-    return pw.rollup().select(*ru.ROLLUP_COLUMNS)
+    return pw
+
+
+def monthly_price_bulletin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item and month, the national price and its change from the month
+    before, read from the rollup that a backfill with retention leaves."""
+    rollup = backfill_with_retention(spark, base_dir)
+    return market.monthly_bulletin(rollup, PriceData(spark, base_dir).items)
+
+
+def suspect_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Import the staged price files, then list the stored prices that a slipped
+    decimal point may explain."""
+    return market.suspect_prices(ingest_monthly_prices(spark, base_dir))
+
+
+def repair_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Backfill with retention, then mend the rollup groups that late lines for
+    other months left behind; returns the groups mended."""
+    return mend_rollup(_backfilled(spark, base_dir, retention.DEFAULT_KEEP_DAYS))
+
+
+def mend_rollup(pw: PriceWarehouse) -> DataFrame:
+    """Rewrite the rollup groups that differ from the stored observations.
+    Groups of pruned days can't be checked and stay."""
+    values = ["min_price", "max_price", "avg_price", "sample_count"]
+    old = pw.rollup().select(*ru.ROLLUP_KEY, F.struct(*values).alias("old"))
+    # Pruning leaves no observation before its cutoff.
+    new = ru.daily_rollup(pw.facts(), pw.premises())
+    stale = new.join(old, ru.ROLLUP_KEY, "left").where(~F.col("old").eqNullSafe(F.struct(*values)))
+    stale = pw.wh.overwrite("staging_stale_groups", stale)
+    periods = [r["period"] for r in stale.select("period").distinct().collect()]
+    if periods:
+        stored = pw.rollup().where(F.col("period").isin(periods))
+        pw.wh.replace_partitions(ROLLUP, ru.merge_rollup(stored, stale), merged=True)
+        pw._commit(f"{ROLLUP}:mend")
+    return stale.select(
+        *ru.ROLLUP_KEY, F.col("old.avg_price").alias("old_avg"), F.col("old.sample_count").alias("old_count"),
+        F.col("avg_price").alias("new_avg"), F.col("sample_count").alias("new_count"),
+    )
 
 
 def sync_months(spark: SparkSession, base_dir: str,
@@ -403,11 +474,13 @@ def sync_months(spark: SparkSession, base_dir: str,
 
 
 def sync_report(spark: SparkSession, base_dir: str, periods: list[str] | None = None,
-                skip_aggregate: bool = False) -> dict:
+                skip_aggregate: bool = False, store: str | None = None) -> dict:
+    """As sync_months, with the warehouse. `store` is a folder kept between
+    syncs, so that a later one skips what is already imported."""
     periods = sorted(set(periods or ["2026-07", "2026-08", "2026-09"]))
     for p in periods:
         ru.month_bounds(p)
-    pw = PriceWarehouse.seeded(spark, base_dir, "sync")
+    pw = PriceWarehouse.opened(spark, base_dir, store) if store else PriceWarehouse.seeded(spark, base_dir, "sync")
     latest = {(r["dataset"], r["period"]): r["file_id"]
               for r in _latest_files(pw.data.tables.staged_files()).collect()}
     outcomes = []
@@ -424,9 +497,17 @@ def sync_report(spark: SparkSession, base_dir: str, periods: list[str] | None =
     for p in periods:
         fid = latest.get((ingest.PRICES, p))
         if lookup_failed or fid is None:
+            pw._log_unread(ingest.PRICES, p, None, FAILED, "no file is staged" if fid is None else "a lookup import failed")
             outcomes.append({"dataset": ingest.PRICES, "period": p, "file_id": fid, "outcome": FAILED})
             continue
-        out = pw.import_prices([fid])
+        try:
+            out = pw.import_prices([fid])
+        except JobStopped:
+            raise
+        except Exception as error:  # the month is recorded as failed, and the next one still runs
+            if not pw.mark_interrupted(str(error)):
+                pw._log_unread(ingest.PRICES, p, None, FAILED, str(error))
+            out = [{"dataset": ingest.PRICES, "period": p, "file_id": fid, "outcome": FAILED}]
         outcomes.extend(out)
         if any(o["outcome"] == COMPLETED for o in out):
             completed_periods.append(p)
@@ -493,9 +574,11 @@ def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
     ).select("watch_id", "observed_on", "observed_price", "threshold_price",
              F.lit(stamped_at).cast("timestamp").alias("notified_at"))
     new = pw.wh.overwrite("staging_new_alerts", new)
-    pw.wh.overwrite(ALERTS, alerts.unionByName(new.select(*alerts.columns)))
+    if not pw.wh.exists(ALERTS):
+        pw.wh.overwrite(ALERTS, alerts)
+    pw.wh.append(ALERTS, new.select(*alerts.columns))
     stamps = wt.stamp_notifications(watches, new, stamped_at).select("watch_id", "last_notified_at")
-    pw.wh.overwrite(WATCHES, watches.drop("last_notified_at").join(stamps, "watch_id").select(*watches.columns))
+    pw.wh.overwrite(WATCHES, watches.drop("last_notified_at").join(stamps, "watch_id").select(*watches.columns), merged=True)
     pw._commit(ALERTS)
     return new
 
@@ -639,7 +722,7 @@ def replay_quarantine(pw: PriceWarehouse) -> DataFrame:
         stored = pw.facts().where(F.col("period").isin(periods))
         fresh = winners.join(stored.select(*ingest.FACT_KEY), ingest.FACT_KEY, "left_anti")
         fresh = pw.wh.overwrite("staging_replay_fresh", fresh)
-        pw.wh.replace_partitions(FACTS, stored.unionByName(fresh.select(*stored.columns)))
+        pw.wh.replace_partitions(FACTS, stored.unionByName(fresh.select(*stored.columns)), merged=True)
         pw._commit(FACTS)
     else:
         fresh = winners.limit(0)
@@ -688,7 +771,7 @@ def resolve_periods(months: list[str] | None = None, last: int | None = None,
 def evaluate_watches_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill: evaluate every watch on every rollup day in one job and
     append the alerts not yet logged; returns the appended alerts."""
-    pw = PriceWarehouse.seeded(spark, base_dir, "alerts-all-days")
+    pw = _rollup_warehouse(spark, base_dir, "alerts-all-days")
     alerts = pw.data.tables.alerts()
     pw.wh.overwrite(ALERTS, alerts)
     created = wt.new_alerts_by_day(pw.data.tables.watches(), wt.observed_prices_by_day(pw.rollup()),

@@ -652,3 +652,35 @@ per AS (SELECT f.premise_code, f.period, count(*) AS observations,
 SELECT premise_code, period, CAST(observations AS BIGINT) AS observations,
        CAST((2 * cents * 1000000 + nat) // (2 * nat) AS DOUBLE) / 100 AS price_index
 FROM per"""
+
+PRICE_DISPERSION_SQL = _BASE + """
+SELECT item_code, date, count(*) AS states, min(avg_price) AS lowest, max(avg_price) AS highest,
+       CAST(max(avg_price) - min(avg_price) AS DECIMAL(11,4)) AS gap,
+       CAST(max(avg_price) - min(avg_price) AS DOUBLE)
+         / nullif(sum(CAST(avg_price AS DOUBLE) * sample_count) / sum(sample_count), 0) AS ratio
+FROM rollup GROUP BY item_code, date"""
+
+ALERT_DELIVERY_STATUS_SQL = """
+WITH days AS (SELECT observed_on FROM alert_log UNION SELECT observed_on FROM outbox_notices)
+SELECT observed_on, (SELECT count(*) FROM alert_log a WHERE a.observed_on = d.observed_on) AS alerts,
+       (SELECT count(taken_at) FROM outbox_notices n WHERE n.observed_on = d.observed_on) AS taken,
+       (SELECT count(*) - count(taken_at) FROM outbox_notices n WHERE n.observed_on = d.observed_on) AS pending
+FROM days d"""
+
+CATEGORY_PRICE_INDEX_SQL = f"""WITH RECURSIVE {ITEMS_CTE},
+m AS (SELECT item_category, item_code, premise_code, date_trunc('month', date) AS month, avg(CAST(price AS DOUBLE)) AS m
+      FROM price_facts JOIN items USING (item_code) WHERE price > 0 AND item_category IS NOT NULL GROUP BY ALL),
+links AS (SELECT b.item_category, b.month, count(a.m) AS pairs, exp(avg(ln(b.m / a.m))) AS link
+          FROM m b LEFT JOIN m a ON a.item_code = b.item_code AND a.premise_code = b.premise_code
+            AND a.month = b.month - INTERVAL 1 MONTH GROUP BY ALL),
+chain AS (SELECT *, CAST(100 AS DOUBLE) AS index FROM links WHERE pairs = 0
+          UNION ALL
+          SELECT l.*, c.index * l.link FROM chain c JOIN links l ON l.item_category = c.item_category
+            AND l.month = c.month + INTERVAL 1 MONTH AND l.pairs > 0)
+SELECT item_category, strftime(month, '%Y-%m') AS period, pairs, link, index FROM chain"""
+
+SUSPECT_PRICES_SQL = f"""WITH f AS ({INGEST_MONTHLY_PRICES_SQL}),
+medians AS (SELECT item_code, period, quantile_cont(CAST(price AS DOUBLE), 0.5) AS m FROM f GROUP BY ALL)
+SELECT date, premise_code, item_code, price, CAST(m AS DECIMAL(9,3)) AS median
+FROM (SELECT f.*, CAST(m AS DECIMAL(12,3)) AS m FROM f JOIN medians USING (item_code, period))
+WHERE m > 0 AND (price >= 10 * m OR 10 * price <= m)"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import div_round, from_units, units_to_decimal
 from pricetide.operators import accounts as acc
-from pricetide.operators import approx, ingest, labels, prices, retention, runs, series, triage
+from pricetide.operators import approx, ingest, labels, market, prices, retention, runs, series, triage
 from pricetide.operators import watches as wt
 from pricetide.operators.rollup import stated_observations
 from pricetide.plans.context import PriceData
@@ -372,6 +372,20 @@ def premise_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.premise_price_index(d.facts(), prices.national_daily_average(d.rollup()))
 
 
+def price_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return market.price_dispersion(PriceData(spark, base_dir).rollup())
+
+
+def category_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    d = PriceData(spark, base_dir)
+    return market.category_index(d.facts(), d.items)
+
+
+def alert_delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return wt.delivery_status(t.alerts(), t.notices())
+
+
 def monthly_storage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month: stored fact rows, rollup rows, reduction, items, premises."""
     d = PriceData(spark, base_dir)

@@ -20,9 +20,11 @@ RUNS = "ingest_runs"
 ACCOUNTS = "accounts"
 WATCHES = "watch_rules"
 ALERTS = "alert_log"
+NOTICES = "outbox_notices"
 
 ALL_TABLES = (
     PRICE_LINES, ITEM_LINES, PREMISE_LINES, FACTS, STAGED_FILES, RUNS, ACCOUNTS, WATCHES, ALERTS,
+    NOTICES,
 )
 
 
@@ -71,3 +73,6 @@ class Tables:
 
     def alerts(self) -> DataFrame:
         return self._read(ALERTS)
+
+    def notices(self) -> DataFrame:
+        return self._read(NOTICES)

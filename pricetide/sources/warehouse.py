@@ -3,29 +3,32 @@
 Fact and rollup tables are partitioned by month (`period`). Updates use only
 Spark writes:
   * `replace_partitions` - dynamic partition overwrite: only months present
-    in the written rows are replaced, each month atomically at commit, so a
-    stopped job never leaves a half-written month visible;
+    in the written rows are replaced;
   * `drop_partitions` - a static `INSERT OVERWRITE ... PARTITION` with no
     rows, which removes whole months;
-  * `append` / `overwrite` for audit logs and small tables. A table that is
-    rewritten from its own rows is checkpointed first, which cuts the lineage
-    to the files being replaced.
+  * `append` / `overwrite` for audit logs and small tables.
+Rows merged from a table's own rows are written beside it first and copied over
+then. Opening the folder again finishes a copy that a stop cut short, so a stop
+inside a write loses no stored row.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetide.session import checkpoint_root
-
 
 # Types of the partition columns used by the stored tables (Parquet keeps
 # them in folder names, from which Spark would otherwise guess a type).
 PARTITION_TYPES = {"period": "string", "file_id": "bigint", "batch_id": "bigint", "date": "date"}
+# Rows on their way into a table, and the notes of which have arrived.
+PENDING, NOTES = "pending", "pending_writes"
+NOTE_SCHEMA = "name string, partition_by string, number long, done boolean"
 
 
 class Warehouse:
@@ -37,6 +40,7 @@ class Warehouse:
         self._written: dict[str, str | None] = {}
         # Their columns: a table without rows may have no file to read them from.
         self._schemas: dict[str, StructType] = {}
+        self.finish_writes()
 
     def _remember(self, name: str, df: DataFrame, partition_by: str | None) -> None:
         self._written[name] = partition_by
@@ -76,40 +80,68 @@ class Warehouse:
             return self.read(name)
         return self.spark.createDataFrame([], schema)
 
-    def reads_table(self, df: DataFrame, name: str) -> bool:
-        """Whether `df` reads files of table `name`."""
-        target = self.path(name).rstrip("/") + "/"
-        return any(target in f for f in df.inputFiles())
-
-    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the whole table; returns the table as stored. When `df`
-        reads the table itself it is checkpointed first."""
-        if self.exists(name) and self.reads_table(df, name):
-            checkpoint_root(self.spark)
-            df = df.checkpoint(eager=True)
-        writer = df.write.mode("overwrite")
+    def _write(self, name: str, df: DataFrame, partition_by: str | None, mode: str = "overwrite",
+               dynamic: bool = False) -> None:
+        writer = df.write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            # Gathers a partition's rows in few files; large ones are split.
+            writer = (df.hint("rebalance", partition_by) if mode == "overwrite" else df).write.mode(mode)
+            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer.parquet(self.path(name))
         self._remember(name, df, partition_by)
+
+    def _swap(self, name: str, df: DataFrame, partition_by: str | None) -> None:
+        """Replace stored rows by ones merged from them. Spark deletes the old
+        files before it puts the new ones in place, so the merged rows are first
+        written beside the table; finish_writes() repeats a copy cut short."""
+        self._write(f"{PENDING}/{name}", df, partition_by)
+        number = time.time_ns()
+        self._note(name, partition_by, number, False)
+        self._put(name, partition_by)
+        self._note(name, partition_by, number, True)
+
+    def _put(self, name: str, partition_by: str | None) -> None:
+        self._write(name, self.read(f"{PENDING}/{name}"), partition_by, dynamic=partition_by is not None)
+
+    def _note(self, name: str, partition_by: str | None, number: int, done: bool) -> None:
+        note = self.spark.createDataFrame([(name, partition_by, number, done)], NOTE_SCHEMA)
+        self._write(NOTES, note.coalesce(1), None, mode="append")
+
+    def finish_writes(self) -> list[str]:
+        """Complete the swaps that a stopped job left half done; returns the
+        tables mended."""
+        if not self.exists(NOTES):
+            return []
+        swaps = self.read(NOTES).groupBy("name", "partition_by", "number").agg(F.bool_or("done").alias("done"))
+        last = swaps.groupBy("name").agg(F.max_by(F.struct("partition_by", "number", "done"), "number").alias("s"))
+        mended = []
+        for row in last.where("not s.done").collect():  # at most one row per table
+            self._put(row["name"], row["s"]["partition_by"])
+            self._note(row["name"], row["s"]["partition_by"], row["s"]["number"], True)
+            mended.append(row["name"])
+        return mended
+
+    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None,
+                  merged: bool = False) -> DataFrame:
+        """Replace the whole table; returns the table as stored. `merged` says
+        that `df` is made from the table's own rows."""
+        if merged and self.exists(name):
+            self._swap(name, df, partition_by)
+        else:
+            self._write(name, df, partition_by)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(name))
-        self._remember(name, df, partition_by)
-
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: str = "period") -> None:
-        """Replace exactly the months present in `df`; other months stay."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(self.path(name))
-        )
-        self._remember(name, df, partition_by)
+        self._write(name, df, partition_by, mode="append")
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str = "period",
+                           merged: bool = False) -> None:
+        """Replace exactly the partitions present in `df`; others stay. `merged`
+        says that `df` holds rows of the partitions that it replaces."""
+        if merged and self.exists(name):
+            self._swap(name, df, partition_by)
+        else:
+            self._write(name, df, partition_by, dynamic=True)
 
     def drop_partitions(self, name: str, values: list[str], partition_by: str = "period") -> None:
         """Remove whole partitions of a partitioned table."""
