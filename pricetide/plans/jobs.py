@@ -730,7 +730,7 @@ def replay_quarantine(pw: PriceWarehouse) -> DataFrame:
     still = pw.wh.overwrite("staging_replay_still", still)
     emptied = [r["file_id"] for r in quarantine.select("file_id").distinct().join(
         still.select("file_id").distinct(), "file_id", "left_anti").collect()]
-    pw.wh.replace_partitions(QUARANTINE, still, partition_by="file_id")
+    pw.wh.replace_partitions(QUARANTINE, still, partition_by="file_id", merged=True)
     pw.wh.drop_partitions(QUARANTINE, emptied, "file_id")
     # A resolved line is applied when it is its key's winning line and the key
     # was filled.
