@@ -4,8 +4,9 @@ Lines are compared by their sets of character shingles. MinHash signatures in
 bands bring likely pairs together, the exact Jaccard similarity decides, and of
 every group of connected lines the first one (by doc_id and line number) stays.
 
-Case and white space don't count. Lines of fewer than LEAST characters are too
-short to tell apart and always stay. Null texts stay null, documents that lose
+Case and white space don't count. Lines of fewer than SHINGLE characters have no
+shingles and only go as exact repeats; blank lines part paragraphs and always
+stay. Null texts stay null, documents that lose
 all lines stay with an empty text. Documents with the same id are told apart by
 nothing but their id: a line that goes, goes from all of them.
 """
@@ -26,7 +27,6 @@ from pricetide.llm.corpus import keep, mix, read_table, texts_of
 from pricetide.llm.set_join import common_counts
 
 SHINGLE = 8  # characters
-LEAST = 40
 BANDS, ROWS = 8, 4  # a pair of similarity 0.8 meets in some band in 98.5 % of cases
 SIMILARITY = 0.8
 STRETCH = 1 << 16  # characters hashed at once
@@ -82,18 +82,21 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def sign_lines(documents: DataFrame) -> DataFrame:
-    """(line, doc_id, line_no, keys) for every line that is long enough."""
+    """(line, doc_id, line_no, keys) for every line that isn't blank; lines
+    without shingles have no keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, numbers, lines = [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 for k, line in enumerate((text or "").split("\n")):
-                    if len(line) >= LEAST and len(line := plain(line)) >= LEAST:
+                    if line := plain(line):
                         ids.append(doc_id)
                         numbers.append(k)
                         lines.append(line)
-            keys = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(lines).reshape(-1)), BANDS).cast(pa.list_(pa.int64()))
+            signed = np.array([len(x) >= SHINGLE for x in lines], bool)
+            ends = np.concatenate([[0], np.cumsum(signed * BANDS)]).astype(np.int32)
+            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(band_keys([x for x in lines if len(x) >= SHINGLE]).reshape(-1)))
             yield pa.RecordBatch.from_arrays([pa.array([line_hash(x) for x in lines], pa.int64()), pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), keys],
                                              ["line", "doc_id", "line_no", "keys"])
 
@@ -117,7 +120,7 @@ def line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             found = {}
             for text in batch.column("text").to_pylist():
                 for line in (text or "").split("\n"):
-                    if len(line) >= LEAST and len(line := plain(line)) >= LEAST:
+                    if len(line := plain(line)) >= SHINGLE:
                         h = line_hash(line)
                         if int(bitmap[(h & ((1 << FILTER_BITS) - 1)) >> 6]) >> (h & 63) & 1:
                             found[h] = line

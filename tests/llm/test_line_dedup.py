@@ -38,8 +38,8 @@ def test_similar_lines_go_and_others_stay(spark):
         rows.append((k, "short\n" + " ".join(words) + "\n" + made_up(draw), "en"))
     rows += [(200, None, "x"), (201, "", "x"), (202, lines[3].upper() + "\n\n" + lines[3], None), (203, "z" * 100_000, "x"), (204, "z" * 90_000, "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, line string")
-    every = [(d, k, plain(line)) for d, t, _ in rows for k, line in enumerate((t or "").split("\n")) if len(plain(line)) >= 40]
-    sets = [{t[k:k + 8] for k in range(len(t) - 7)} for _, _, t in every]
+    every = [(d, k, plain(line)) for d, t, _ in rows for k, line in enumerate((t or "").split("\n")) if plain(line)]
+    sets = [{t[k:k + 8] for k in range(len(t) - 7)} or {t} for _, _, t in every]
     links = [(a, b) for a, b in itertools.combinations(range(len(every)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     root = slow_components(range(len(every)), links)
     expected = {every[k][:2] for k in range(len(every)) if root[k] != k}
@@ -48,3 +48,11 @@ def test_similar_lines_go_and_others_stay(spark):
     for doc_id, text, _ in rows:
         assert cleaned[doc_id] == (None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if (doc_id, k) not in expected))
     assert drop_repeated_lines(documents.limit(0)).columns == documents.columns
+
+
+def test_short_lines_go_too(spark):
+    # Texts made up for the test.
+    rows = [(1, "Yes\n\nRead more here\n-"), (2, "yes \n\nread  more here\nNo"), (3, "-\n\n-\nSubscribe to our news letter now"), (4, "Subscribe to our news letter now!\nno")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents).collect()}
+    assert cleaned == {1: rows[0][1], 2: "\nNo", 3: "\nSubscribe to our news letter now", 4: ""}
