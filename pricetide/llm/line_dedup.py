@@ -26,7 +26,7 @@ from pricetide.llm.components import connected_components, groups_within
 from pricetide.llm.corpus import keep, mix, read_table, texts_of
 from pricetide.llm.set_join import common_counts
 
-SHINGLE = 8  # characters
+SHINGLE = 5  # characters
 BANDS, ROWS = 8, 4  # a pair of similarity 0.8 meets in some band in 98.5 % of cases
 SIMILARITY = 0.8
 STRETCH = 1 << 16  # characters hashed at once
@@ -43,9 +43,9 @@ def line_hash(line: str) -> int:
 
 
 def shingle_hashes(text: str) -> np.ndarray:
-    """One 32-bit hash for each stretch of eight characters."""
+    """One 32-bit hash for each stretch of five characters."""
     h = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint32)
-    for step in (1, 2, 4):
+    for step in (1, 2, 1):
         h = (h[:-step] * np.uint32(0x9E3779B1)) ^ (h[step:] * np.uint32(0x85EBCA77) + np.uint32(step))
         h ^= h >> np.uint32(15)
     return h * np.uint32(0xC2B2AE3D)

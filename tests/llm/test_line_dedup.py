@@ -39,7 +39,7 @@ def test_similar_lines_go_and_others_stay(spark):
     rows += [(200, None, "x"), (201, "", "x"), (202, lines[3].upper() + "\n\n" + lines[3], None), (203, "z" * 100_000, "x"), (204, "z" * 90_000, "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, line string")
     every = [(d, k, plain(line)) for d, t, _ in rows for k, line in enumerate((t or "").split("\n")) if plain(line)]
-    sets = [{t[k:k + 8] for k in range(len(t) - 7)} or {t} for _, _, t in every]
+    sets = [{t[k:k + 5] for k in range(len(t) - 4)} or {t} for _, _, t in every]
     links = [(a, b) for a, b in itertools.combinations(range(len(every)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     root = slow_components(range(len(every)), links)
     expected = {every[k][:2] for k in range(len(every)) if root[k] != k}
@@ -56,3 +56,15 @@ def test_short_lines_go_too(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     cleaned = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents).collect()}
     assert cleaned == {1: rows[0][1], 2: "\nNo", 3: "\nSubscribe to our news letter now", 4: ""}
+
+
+def test_one_changed_word(spark):
+    # Lines made up for the test: a word of four letters changes at the end, or
+    # within lines that are long enough for it.
+    draw, rows = random.Random(6), []
+    for size in range(40, 121, 4):
+        line = "".join(draw.choices("abcdefghilmnoprstu", k=size))
+        at = size - 4 if size < 84 else size // 2
+        rows += [(len(rows), line[:at - 1] + " word" + line[at + 4:]), (len(rows) + 1, line[:at - 1] + " else" + line[at + 4:])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in repeated_lines(documents).collect()) == list(range(1, len(rows), 2))
