@@ -1,10 +1,10 @@
 """Packing documents into as few fixed-length sequences as possible.
 
 Pieces are dealt into groups by hash and each group is packed best-fit
-decreasing. Dual feasible functions give a number of sequences that no packing
-of the group can go below; a group that needs no more is certified and done.
-The others pool the pieces of their sequences with gaps into fewer groups and
-pack again, which counts where it saves a sequence.
+decreasing. The sequences with gaps of all groups are then pooled into fewer groups
+and packed again, which counts where it saves a sequence, until one group is left.
+Dual feasible functions give a number of sequences that no packing of all pieces
+can go below; once no more are needed, the packing is done.
 
 A null text is an empty document, which has just the end id. Repeated rows are
 packed each on its own. Further columns are ignored.
@@ -47,14 +47,18 @@ def cut_pieces(documents: DataFrame, tokenizer: str, end_id: int, size: int) ->
 
 
 def fewest(lengths: np.ndarray, size: int) -> int:
-    """A lower bound of the number of sequences, by dual feasible functions.
+    """A lower bound of the number of sequences for pieces of these lengths."""
+    return fewest_by_count(np.bincount(lengths, minlength=size + 1), size)
+
+
+def fewest_by_count(often: np.ndarray, size: int) -> int:
+    """The same from how often each length occurs, by dual feasible functions.
 
     For every threshold t, pieces shorter than t count nothing and those longer
     than size - t a whole sequence. For every k, a piece counts the share of a
     sequence that is left when multiples of 1 / (k + 1) are rounded down to ones
     of 1 / k.
     """
-    often = np.bincount(lengths, minlength=size + 1)
     held = np.arange(size + 1) * often
     thresholds = np.arange(0, size // 2 + 1)
     upto, number = np.cumsum(held), np.cumsum(often)
@@ -103,38 +107,36 @@ def _pack_group(size: int, turn: int):
             offsets = np.empty(len(place), np.int64)
             offsets[order] = ahead - np.repeat(ahead[starts], np.diff(starts, append=len(order)))
             group["sequence_id"], group["offset"] = (turn << 56) + (pool << 24) + place, offsets
-            group["open"] = (room[place] > 0) & (len(room) > fewest(lengths, size))
-        else:
-            group["open"] = len(set(group["sequence_id"])) > fewest(lengths, size)
+        group["open"] = group.groupby("sequence_id")["length"].transform("sum") < size
         return group
 
     return pack
 
 
-def pack_pieces(pieces: DataFrame, size: int, group: int = GROUP, turns: int = 4) -> DataFrame:
-    """Give every piece a sequence and its place there, without gaps."""
+def pack_pieces(pieces: DataFrame, size: int, group: int = GROUP, turns: int | None = None) -> DataFrame:
+    """Give every piece a sequence and its place there, without gaps. `turns` ends
+    the exchange among groups early."""
     pieces = keep(pieces, "pieces")
-    pools = pieces.count() // group + 1
+    often = np.zeros(size + 1, np.int64)
+    for r in pieces.groupBy("length").count().collect():  # at most `size` rows
+        often[r["length"]] = r["count"]
+    least, pools, turn, done, closed = fewest_by_count(often, size), int(often.sum()) // group + 1, 0, [], 0
     dealt = pieces.withColumns({"pool": F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(pools)), "sequence_id": F.lit(-1).cast("long"),
                                 "offset": F.lit(0).cast("long"), "open": F.lit(True)})
     packed = keep(dealt.groupBy("pool").applyInPandas(_pack_group(size, 0), PLACED), "packed")
-    done = []
-    for turn in range(1, turns):
-        done.append(packed.where("not open"))
-        left = packed.where("open")
-        pools = left.select("pool").distinct().count()
-        if pools < 2:
+    while pools > 1 and (turns is None or turn + 1 < turns):
+        # Every sequence has one piece at its start.
+        if closed + packed.where("offset = 0").count() <= least:
             break
+        done.append(packed.where("not open"))
+        closed += done[-1].where("offset = 0").count()
         # Whole sequences move, so that a group that saves nothing keeps them.
-        pools = (pools + 3) // 4
-        left = left.withColumn("pool", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(pools)))
+        turn, pools = turn + 1, (pools + 3) // 4
+        left = packed.where("open").withColumn("pool", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(pools)))
         packed = keep(left.groupBy("pool").applyInPandas(_pack_group(size, turn), PLACED), "repacked")
-    else:
-        done.append(packed.where("not open"))
-        left = packed.where("open")
     for part in done:
-        left = left.unionByName(part)
-    return left.drop("pool", "open")
+        packed = packed.unionByName(part)
+    return packed.drop("pool", "open")
 
 
 def document_sequences(spark: SparkSession, tables_dir: str, size: int = 4096, end_id: int = 1) -> DataFrame:

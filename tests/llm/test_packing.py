@@ -59,6 +59,11 @@ def test_groups_exchange_pieces(spark):
     assert fewest(np.array(lengths), 100) <= check_places(many, 100) <= check_places(one, 100)
 
 
+def test_last_sequences_of_all_groups_are_pooled(spark):
+    pieces = spark.createDataFrame([(k, 0, 0, 10, k) for k in range(600)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    assert check_places(pack_pieces(pieces, 100, group=25).collect(), 100) == 60
+
+
 @pytest.mark.parametrize("size", [8, 4096])
 def test_texts(spark, tokenizers_dir, size):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
