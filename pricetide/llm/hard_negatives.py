@@ -122,8 +122,9 @@ def whole_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _blocks(rows: DataFrame, number: int, others: int, mine: str, other: str) -> DataFrame:
-    """Every row once for each block of the other side."""
-    dealt = rows.withColumn(mine, F.expr(f"pmod(xxhash64(row), {number})"))
+    """Every row once for each block of the other side. The numbers of both are
+    integers: keys of unequal types would be dealt to different tasks."""
+    dealt = rows.withColumn(mine, F.expr(f"int(pmod(xxhash64(row), {number}))"))
     return dealt.withColumns({other: F.explode(F.sequence(F.lit(0), F.lit(others - 1))), "numbers": F.size("v")})
 
 

@@ -37,6 +37,7 @@ def test_products_are_exact(largest):
 
 def test_same_as_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK", 60)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as if each task had enough to do
     draw = np.random.default_rng(11)
     centres = draw.normal(size=(6, 16))
     vectors = [(k, (centres[k % 6] + draw.normal(size=16)).astype(np.float32).tolist(), int(draw.integers(0, 4)) if k % 5 else k % 4) for k in range(500)]
@@ -46,6 +47,7 @@ def test_same_as_one_by_one(spark, monkeypatch):
     frame = spark.createDataFrame([(i, v, label, "x", 3) for i, v, label in vectors + odd], SCHEMA)
     assert found(frame, anchors="vec_id % 10 = 0") == one_by_one(vectors, 10)
     assert found(frame, anchors="vec_id % 30 = 0", positives=2, negatives=7, low=10, high=120) == one_by_one(vectors, 30, 2, 7, 10, 120)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_repeated_rows_and_no_rows(spark):
