@@ -44,6 +44,8 @@ def with_file_order(accepted: DataFrame, staged_files: DataFrame) -> DataFrame:
     hash aggregate (a struct key would force a sort-based one)."""
     seq = file_sequence(staged_files)
     order = F.shiftleft(F.coalesce(F.col("file_seq"), F.lit(0).cast("bigint")), LINE_BITS) + F.col("line_no")
+    fits = F.col("line_no").between(0, (1 << LINE_BITS) - 1)
+    order = F.when(fits, order).otherwise(F.raise_error(F.lit(f"line_no must be at least 0 and below 2^{LINE_BITS}")).cast("bigint"))
     return accepted.join(seq, "file_id", "left").withColumn("line_order", order)
 
 

@@ -10,9 +10,19 @@ from pricetide.operators.triage import quarantine_rate
 
 # Shown in place of a figure that was never measured.
 MISSING = "—"
+# Unknown codes of a run, which a kept run log holds as JSON text.
+CODES = "struct<items:array<bigint>,premises:array<bigint>>"
 BYTES_PER_MB = 1_048_576
 
 
+def codes_to_json(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("unknown_codes", F.to_json("unknown_codes"))
+
+
+def codes_from_json(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("unknown_codes", F.from_json("unknown_codes", CODES))
+
+
 def _tenths_text(tenths: F.Column) -> F.Column:
     return F.format_number((tenths.cast("decimal(38,0)") / 10).cast("decimal(38,1)"), 1)
 

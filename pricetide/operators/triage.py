@@ -14,7 +14,7 @@ tenth of all lines).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.functions.numbers import div_round, from_units
@@ -153,6 +153,29 @@ def triage_counts(classified: DataFrame, staged_files: DataFrame) -> DataFrame:
     )
 
 
+def file_counters(file_ids: list[int]) -> list[Column]:
+    """Metrics to observe while classified lines are written: per file the lines
+    read, accepted and malformed."""
+    return [
+        F.count_if((F.col("file_id") == fid) & kind).alias(f"{name}_{fid}")
+        for fid in file_ids
+        for name, kind in (("read", F.lit(True)), ("accepted", F.col("status") == ACCEPTED), ("malformed", F.col("status") == MALFORMED))
+    ]
+
+
+def counted_files(seen: dict[str, int], file_ids: list[int]) -> dict[int, dict[str, int]]:
+    """The observed metrics as counts of a run per file."""
+    return {
+        fid: {
+            "rows_read": seen[f"read_{fid}"],
+            "rows_upserted": seen[f"accepted_{fid}"],
+            "rows_quarantined": seen[f"read_{fid}"] - seen[f"accepted_{fid}"],
+            "rows_malformed": seen[f"malformed_{fid}"],
+        }
+        for fid in file_ids
+    }
+
+
 def _smallest_codes(classified: DataFrame, flag: str, code: str, alias: str) -> DataFrame:
     # Distinct (file, code) pairs first, then the smallest codes per file; Spark
     # applies the rank limit on the map side, so a file with millions of

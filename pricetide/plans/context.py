@@ -22,9 +22,9 @@ class PriceData:
     report shares. Derived scalars (the latest rollup day) are computed once
     and then used as literal filters, so they reach the Parquet scan."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None, tables: Tables | None = None):
         self.spark = apply_job_conf(spark)
-        self.tables = Tables(spark, base_dir)
+        self.tables = tables or Tables(spark, base_dir)
         self._last_day = _UNSET
 
     @cached_property

@@ -15,16 +15,17 @@ import datetime as dt
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.operators import ingest, market, retention, triage
+from pricetide.operators import ingest, market, retention, runs, triage
 from pricetide.operators import rollup as ru
 from pricetide.operators import watches as wt
 from pricetide.operators import prices
 from pricetide.plans.context import PriceData
 from pricetide.session import apply_job_conf, new_work_dir
 from pricetide.sources import lookups
+from pricetide.sources.published import PublishedFiles
 from pricetide.sources.staging import period_column
 from pricetide.sources.warehouse import Warehouse
 
@@ -43,15 +44,17 @@ COUNTERS = "evaluation_counters"
 RUN_SCHEMA = (
     "run_id bigint, dataset string, period string, status string, rows_read bigint, "
     "rows_upserted bigint, rows_quarantined bigint, rows_malformed bigint, "
-    "unknown_codes struct<items:array<bigint>,premises:array<bigint>>, duration_ms bigint, "
+    f"unknown_codes {runs.CODES}, duration_ms bigint, "
     "peak_memory_bytes bigint, source_checksum string, error string, started_at timestamp, "
-    "finished_at timestamp"
+    "finished_at timestamp, lines_dropped bigint"
 )
 RUN_COLUMNS = [
     "run_id", "dataset", "period", "status", "rows_read", "rows_upserted", "rows_quarantined",
     "rows_malformed", "unknown_codes", "duration_ms", "peak_memory_bytes", "source_checksum",
-    "error", "started_at", "finished_at",
+    "error", "started_at", "finished_at", "lines_dropped",
 ]
+COUNTS = ["rows_read", "rows_upserted", "rows_quarantined", "rows_malformed"]
+LOOKUPS = ("lookup_item", "lookup_premise")
 RUNNING = "running"
 COMPLETED = "completed"
 SKIPPED = "skipped"
@@ -75,33 +78,39 @@ class PriceWarehouse:
         self.wh = Warehouse(spark, root)
         self.data = data
         self.on_commit = on_commit or _noop
+        self.changed_months: set[str] = set()  # months of observations that this job has changed
 
     # -- set-up ---------------------------------------------------------------
 
     @classmethod
     def seeded(cls, spark: SparkSession, base_dir: str, label: str,
                on_commit: Callable[[str], None] | None = None) -> "PriceWarehouse":
-        """A fresh warehouse folder holding the stored facts and run log of
-        `base_dir`, with the rollup built over the stored facts."""
+        """A fresh warehouse folder over the stored facts of `base_dir` and their
+        rollup: only months that a job changes are written, the others are read
+        where they are."""
         data = PriceData(spark, base_dir)
         pw = cls(spark, new_work_dir(spark, label), data, on_commit)
-        pw._seed()
+        pw.wh.lay_over(FACTS, data.facts().select(*ingest.FACT_COLUMNS))
+        pw.wh.lay_over(ROLLUP, data.rollup().select(*ru.ROLLUP_COLUMNS))
+        pw._take_runs()
         return pw
 
     @classmethod
     def opened(cls, spark: SparkSession, base_dir: str, store: str) -> "PriceWarehouse":
-        """The store kept in folder `store`, after finishing what a stopped job
-        left; an empty folder starts with the stored facts of `base_dir`."""
+        """The store kept in folder `store`, taken over by this job: what a stopped
+        one left half done is finished. An empty folder starts with a copy of the
+        stored facts and run log of `base_dir`."""
         pw = cls(spark, store, PriceData(spark, base_dir))
-        if not pw.wh.exists(ROLLUP):
-            pw._seed()
+        if not pw.wh.exists(RUNS):  # written last, so a store with a run log is complete
+            pw.wh.replace_partitions(FACTS, pw.data.facts().select(*ingest.FACT_COLUMNS))
+            pw.wh.replace_partitions(ROLLUP, ru.daily_rollup(pw.facts(), pw.data.premises))
+            pw._take_runs()
         pw.mark_interrupted()
         return pw
 
-    def _seed(self) -> None:
-        self.wh.replace_partitions(FACTS, self.data.facts().select(*ingest.FACT_COLUMNS))
-        self.wh.overwrite(RUNS, self.data.tables.runs().select(*RUN_COLUMNS))
-        self.wh.replace_partitions(ROLLUP, ru.daily_rollup(self.facts(), self.data.premises))
+    def _take_runs(self) -> None:
+        past = self.data.tables.runs().withColumn("lines_dropped", F.lit(None).cast("bigint"))
+        self.wh.overwrite(RUNS, runs.codes_to_json(past.select(*RUN_COLUMNS)))
 
     @classmethod
     def for_day(cls, spark: SparkSession, base_dir: str, label: str,
@@ -115,13 +124,27 @@ class PriceWarehouse:
         return pw
 
     def facts(self) -> DataFrame:
-        return self.wh.read(FACTS)
+        return self.wh.read_or_empty(FACTS, "date date, premise_code bigint, item_code bigint, price decimal(8,2), period string")
 
     def rollup(self) -> DataFrame:
-        return self.wh.read(ROLLUP)
+        return self.wh.read_or_empty(
+            ROLLUP, "date date, item_code bigint, state string, min_price decimal(8,2), max_price decimal(8,2), "
+                    "avg_price decimal(10,4), sample_count bigint, period string")
+
+    def last_rollup_day(self) -> dt.date | None:
+        """Greatest date of the rollup. Months that lie outside the folder aren't
+        rolled up for it: their observations tell."""
+        held = self.wh.held_months(ROLLUP)
+        own = self.rollup().where(F.col("period").isin(*held)) if held else None
+        days = [own.agg(F.max("date").alias("d")).first()["d"] if held else None]
+        if self.wh.lies_over(ROLLUP):
+            facts = self.data.facts()
+            days.append(ru.last_rollup_day(facts.where(~F.col("period").isin(*held)) if held else facts, self.data.premises))
+        return max((d for d in days if d is not None), default=None)
 
     def runs(self) -> DataFrame:
-        return self.wh.read(RUNS)
+        log = self.wh.read_or_empty(RUNS, RUN_SCHEMA.replace(runs.CODES, "string"))
+        return runs.codes_from_json(log)
 
     def items(self) -> DataFrame:
         return self.wh.read(ITEMS) if self.wh.exists(ITEMS) else self.data.items
@@ -146,14 +169,16 @@ class PriceWarehouse:
     def _log(self, rows: list[dict]) -> None:
         if rows:
             full = [{c: r.get(c) for c in RUN_COLUMNS} for r in rows]
-            self.wh.append(RUNS, self.spark.createDataFrame(full, RUN_SCHEMA))
+            self.wh.append(RUNS, runs.codes_to_json(self.spark.createDataFrame(full, RUN_SCHEMA)))
 
-    def _log_unread(self, dataset: str, period: str | None, sha: str | None, status: str,
-                    error: str | None = None) -> None:
-        """One run row for a file that was skipped or could not be imported."""
-        zeros = dict.fromkeys(("rows_read", "rows_upserted", "rows_quarantined", "rows_malformed"), 0)
+    def _log_unread(self, dataset: str, period: str | None, file_id: int | None, sha: str | None, status: str,
+                    error: str | None = None) -> dict:
+        """One run row for a file that was skipped or could not be imported;
+        returns its outcome."""
+        zeros = dict.fromkeys(COUNTS, 0)
         self._log([{**zeros, "run_id": self._next_run_id(), "dataset": dataset, "period": period, "status": status,
                     "source_checksum": sha, "error": error, "started_at": _now(), "finished_at": _now()}])
+        return {"dataset": dataset, "period": period, "file_id": file_id, "outcome": status, **zeros}
 
     def mark_interrupted(self, error: str = "interrupted before completion") -> int:
         """Finish writes cut short by a stopped job, and give every run that it
@@ -162,26 +187,27 @@ class PriceWarehouse:
         open_runs = self.current_runs().where(F.col("status") == RUNNING).collect()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self._log([
-            {**r.asDict(), "status": FAILED, "error": error,
+            {**r.asDict(recursive=True), "status": FAILED, "error": error,
              "finished_at": now} for r in open_runs
         ])
         return len(open_runs)
 
     # -- lookups --------------------------------------------------------------------
 
-    def import_lookup(self, dataset: str, file_id: int | None) -> dict:
-        """Import one lookup file (dataset lookup_item or lookup_premise). The lines
-        of earlier files count too: of all lines with a code the last one wins."""
+    def import_lookup(self, dataset: str, file_id: int | None, force: bool = False) -> dict:
+        """Import one lookup file (dataset lookup_item or lookup_premise). Unless
+        lookups stand alone, the lines of other files count too: of all lines with a
+        code the last one wins. Codes keep the time when they were first stored.
+        `force` imports a file again whose content is imported already."""
         plan = ingest.plan_files(self.data.tables.staged_files(), self.current_runs())
         if file_id is None:
-            self._log_unread(dataset, None, None, FAILED, "no file is staged")
-            return {"dataset": dataset, "period": None, "file_id": None, "outcome": FAILED}
+            return self._log_unread(dataset, None, None, None, FAILED, "no file is staged")
         action = plan.where(F.col("file_id") == file_id).first()["action"]
         sha = self.data.tables.staged_files().where(F.col("file_id") == file_id).first()["sha256"]
-        if action != ingest.INGEST:
-            outcome = SKIPPED if action == ingest.SKIP else FAILED
-            self._log_unread(dataset, None, sha, outcome, None if outcome == SKIPPED else "the staged file is empty")
-            return {"dataset": dataset, "period": None, "file_id": file_id, "outcome": outcome}
+        if action == ingest.ERROR:
+            return self._log_unread(dataset, None, file_id, sha, FAILED, "the staged file is empty")
+        if action == ingest.SKIP and not force:
+            return self._log_unread(dataset, None, file_id, sha, SKIPPED)
         started = time.time()
         run_id = self._next_run_id()
         begin = {"run_id": run_id, "dataset": dataset, "status": RUNNING, "rows_read": 0,
@@ -189,14 +215,14 @@ class PriceWarehouse:
                  "source_checksum": sha, "started_at": _now()}
         self._log([begin])
         if dataset == "lookup_item":
-            lines = self.data.tables.item_lines()
-            parsed = lookups.parse_item_lines(lines.where(F.col("file_id") == file_id))
-            cleaned = self.data.items
+            lines = self.data.tables.item_lines().where(F.col("file_id") == file_id)
+            parsed = lookups.parse_item_lines(lines)
+            cleaned = lookups.clean_items(lines) if self.data.tables.lookups_stand_alone else self.data.items
             name, key = ITEMS, "item_code"
         else:
-            lines = self.data.tables.premise_lines()
-            parsed = lookups.parse_premise_lines(lines.where(F.col("file_id") == file_id))
-            cleaned = self.data.premises
+            lines = self.data.tables.premise_lines().where(F.col("file_id") == file_id)
+            parsed = lookups.parse_premise_lines(lines)
+            cleaned = lookups.clean_premises(lines) if self.data.tables.lookups_stand_alone else self.data.premises
             name, key = PREMISES, "premise_code"
         now = F.lit(_now()).cast("timestamp")
         new = cleaned.withColumn("created_at", now).withColumn("updated_at", now)
@@ -209,22 +235,19 @@ class PriceWarehouse:
             new = new.unionByName(old.join(new.select(key), key, "left_anti"))
         self.wh.overwrite(name, new, merged=True)
         self._commit(f"{name}:{file_id}")
-        counts = lookups.lookup_line_counts(parsed, dataset).first()
-        done = {**begin, "status": COMPLETED, "rows_read": counts["rows_read"],
-                "rows_upserted": counts["rows_upserted"],
-                "rows_quarantined": counts["rows_quarantined"],
-                "rows_malformed": counts["rows_malformed"],
-                "duration_ms": int((time.time() - started) * 1000), "finished_at": _now()}
-        self._log([done])
+        row = lookups.lookup_line_counts(parsed, dataset).first()
+        counts = {c: row[c] if row else 0 for c in COUNTS}
+        self._log([{**begin, **counts, "status": COMPLETED, "lines_dropped": self.data.tables.dropped_lines(file_id),
+                    "duration_ms": int((time.time() - started) * 1000), "finished_at": _now()}])
         self._commit(f"{RUNS}:{file_id}")
-        return {"dataset": dataset, "period": None, "file_id": file_id, "outcome": COMPLETED}
+        return {"dataset": dataset, "period": None, "file_id": file_id, "outcome": COMPLETED, **counts}
 
     # -- prices --------------------------------------------------------------------
 
-    def import_prices(self, file_ids: list[int] | None = None) -> list[dict]:
+    def import_prices(self, file_ids: list[int] | None = None, force: bool = False) -> list[dict]:
         """Apply staged price files to the facts: classify, quarantine, upsert
         (later line wins) and log one run per file. Files whose content was
-        already imported for their month are skipped, empty files fail."""
+        already imported for their month are skipped unless forced, empty files fail."""
         if not self.items().limit(1).count() or not self.premises().limit(1).count():
             raise ValueError("refusing to import prices while a cleaned lookup is empty")
         staged = self.data.tables.staged_files()
@@ -239,13 +262,12 @@ class PriceWarehouse:
         todo = []
         for fid in sorted(plan_rows):
             r = plan_rows[fid]
-            if r["action"] == ingest.INGEST:
+            if r["action"] == ingest.INGEST or r["action"] == ingest.SKIP and force:
                 todo.append(fid)
             else:
                 outcome = SKIPPED if r["action"] == ingest.SKIP else FAILED
-                self._log_unread(ingest.PRICES, r["period"], r["sha256"], outcome,
-                                 None if outcome == SKIPPED else "the staged file is empty")
-                outcomes.append({"dataset": ingest.PRICES, "period": r["period"], "file_id": fid, "outcome": outcome})
+                outcomes.append(self._log_unread(ingest.PRICES, r["period"], fid, r["sha256"], outcome,
+                                                 None if outcome == SKIPPED else "the staged file is empty"))
         if not todo:
             return outcomes
         started = time.time()
@@ -263,13 +285,15 @@ class PriceWarehouse:
         self._log(list(begins.values()))
 
         # Classify once and keep the result as a staging table: the quarantine,
-        # the upsert and the counters all read it instead of re-parsing.
+        # the upsert and the unknown codes all read it instead of re-parsing. The
+        # lines of each file are counted while they are written.
         lines = triage.distinct_lines(
             self.data.tables.price_lines().where(F.col("file_id").isin(todo))
         )
         classified = triage.classify_lines(lines, self.items(), self.premises())
-        self.wh.overwrite(CLASSIFIED, classified)
-        classified = self.wh.read(CLASSIFIED)
+        seen = Observation()
+        classified = self.wh.overwrite(CLASSIFIED, classified.observe(seen, *triage.file_counters(todo)))
+        counts = triage.counted_files(seen.get, todo)
         self._commit(CLASSIFIED)
 
         quarantined = triage.quarantine_reason(classified)
@@ -281,26 +305,22 @@ class PriceWarehouse:
         if periods:
             stored = self.facts().where(F.col("period").isin(periods))
             self.wh.replace_partitions(FACTS, ingest.merge_facts(stored, winners), merged=True)
+        self.changed_months |= set(periods)
         self._commit(FACTS)
 
-        counts = {r["file_id"]: r for r in triage.triage_counts(classified, staged).collect()}
         codes = {r["file_id"]: r for r in triage.unknown_codes(classified).collect()}
         elapsed = int((time.time() - started) * 1000)
         ends = []
         for fid in todo:
-            c = counts.get(fid)
             u = codes.get(fid)
             payload = None
             if u is not None and (u["items"] is not None or u["premises"] is not None):
                 payload = {"items": u["items"] or [], "premises": u["premises"] or []}
-            ends.append({**begins[fid], "status": COMPLETED,
-                         "rows_read": c["rows_read"] if c else 0,
-                         "rows_upserted": c["rows_upserted"] if c else 0,
-                         "rows_quarantined": c["rows_quarantined"] if c else 0,
-                         "rows_malformed": c["rows_malformed"] if c else 0,
+            ends.append({**begins[fid], **counts[fid], "status": COMPLETED,
+                         "lines_dropped": self.data.tables.dropped_lines(fid),
                          "unknown_codes": payload, "duration_ms": elapsed, "finished_at": _now()})
             outcomes.append({"dataset": ingest.PRICES, "period": shas[fid][1], "file_id": fid,
-                             "outcome": COMPLETED})
+                             "outcome": COMPLETED, **counts[fid]})
         self._log(ends)
         self._commit(RUNS)
         return outcomes
@@ -310,9 +330,16 @@ class PriceWarehouse:
     def rebuild_rollup(self, period: str) -> None:
         """Recompute month `period` from the current facts and merge it into
         the stored rollup, rewriting only that month's partition."""
-        rows = ru.rebuild_period_rows(self.rollup(), self.facts(), self.premises(), period)
-        self.wh.replace_partitions(ROLLUP, rows, merged=True)
-        self._commit(f"{ROLLUP}:{period}")
+        ru.month_bounds(period)
+        self.rebuild_rollups([period])
+
+    def rebuild_rollups(self, periods: list[str]) -> None:
+        """As rebuild_rollup, for several months in one write."""
+        if periods:
+            months = F.col("period").isin(*periods)
+            new = ru.daily_rollup(self.facts().where(months), self.premises())
+            self.wh.replace_partitions(ROLLUP, ru.merge_rollup(self.rollup().where(months), new), merged=True)
+            self._commit(f"{ROLLUP}:{','.join(sorted(periods))}")
 
     # -- retention ----------------------------------------------------------------
 
@@ -332,7 +359,8 @@ class PriceWarehouse:
             return plan
         cutoff = row["cutoff"]
         month = retention.periods_before(cutoff)
-        rollup_before = self.rollup().count() if self.wh.exists(ROLLUP) else None
+        held = not self.wh.lies_over(ROLLUP)
+        rollup_before = self.rollup().count() if held else None
         old = [r["period"] for r in facts.select("period").distinct().collect() if r["period"] < month]
         straddling = facts.where((F.col("period") == month) & (F.col("date") >= F.lit(cutoff)))
         if facts.where((F.col("period") == month) & (F.col("date") < F.lit(cutoff))).limit(1).count():
@@ -342,7 +370,7 @@ class PriceWarehouse:
                 old.append(month)
         self.wh.drop_partitions(FACTS, old)
         self._commit(f"{FACTS}:prune")
-        if rollup_before is not None and self.rollup().count() != rollup_before:
+        if held and self.rollup().count() != rollup_before:
             raise RuntimeError("prune changed the rollup")
         return plan
 
@@ -449,8 +477,11 @@ def mend_rollup(pw: PriceWarehouse) -> DataFrame:
     Groups of pruned days can't be checked and stay."""
     values = ["min_price", "max_price", "avg_price", "sample_count"]
     old = pw.rollup().select(*ru.ROLLUP_KEY, F.struct(*values).alias("old"))
+    facts = pw.facts()
+    if pw.wh.lies_over(FACTS):  # months that this job hasn't touched agree
+        facts = facts.where(F.col("period").isin(*pw.wh.held_months(FACTS), *pw.wh.held_months(ROLLUP)))
     # Pruning leaves no observation before its cutoff.
-    new = ru.daily_rollup(pw.facts(), pw.premises())
+    new = ru.daily_rollup(facts, pw.premises())
     stale = new.join(old, ru.ROLLUP_KEY, "left").where(~F.col("old").eqNullSafe(F.struct(*values)))
     stale = pw.wh.overwrite("staging_stale_groups", stale)
     periods = [r["period"] for r in stale.select("period").distinct().collect()]
@@ -468,79 +499,131 @@ def sync_months(spark: SparkSession, base_dir: str,
                 periods: list[str] | None = None, skip_aggregate: bool = False) -> DataFrame:
     """The scheduled entry point: lookups, then each month oldest first, then
     the rollups of imported months, then watch evaluation. One outcome row per
-    dataset and month; raises at the end when any month failed."""
-    result = sync_report(spark, base_dir, periods, skip_aggregate)
-    return result["outcomes"]
+    dataset and month; a month that fails doesn't stop the others."""
+    return sync_report(spark, base_dir, periods, skip_aggregate)["outcomes"]
 
 
 def sync_report(spark: SparkSession, base_dir: str, periods: list[str] | None = None,
-                skip_aggregate: bool = False, store: str | None = None) -> dict:
-    """As sync_months, with the warehouse. `store` is a folder kept between
-    syncs, so that a later one skips what is already imported."""
-    periods = sorted(set(periods or ["2026-07", "2026-08", "2026-09"]))
+                skip_aggregate: bool = False, store: str | None = None, **options) -> dict:
+    """As sync_months, with the warehouse and its totals per month. `store` is a
+    folder kept between syncs, so that a later one skips what is already imported;
+    `options` are those of sync_store."""
+    pw = PriceWarehouse.opened(spark, base_dir, store) if store else PriceWarehouse.seeded(spark, base_dir, "sync")
+    outcomes = sync_store(pw, periods or ["2026-07", "2026-08", "2026-09"], skip_aggregate=skip_aggregate, **options)
+    return {"outcomes": _outcome_rows(pw.spark, outcomes), "failed": any(o["outcome"] == FAILED for o in outcomes),
+            "warehouse": pw, "totals": retention.monthly_storage(pw.facts(), pw.rollup())}
+
+
+def sync_store(pw: PriceWarehouse, periods: list[str], as_of: dt.datetime | None = None, force: bool = False,
+               lookups_only: bool = False, skip_lookups: bool = False, skip_aggregate: bool = False,
+               skip_alerts: bool = False, count_facts: bool = False) -> list[dict]:
+    """Sync a store with the files staged by `as_of` (default: all) and return one
+    outcome per dataset and month, each of which has a row in the run log.
+
+    force imports files again whose content is imported already; lookups_only
+    leaves the prices, skip_lookups the lookups; skip_aggregate leaves the rollups and,
+    since they read them, the watches; skip_alerts only the watches. count_facts
+    adds to each outcome the observations stored after it. After a failed lookup nothing
+    else is imported, and the later outcomes say that they were not `reached`.
+    """
+    periods = sorted(set(periods))
     for p in periods:
         ru.month_bounds(p)
-    pw = PriceWarehouse.opened(spark, base_dir, store) if store else PriceWarehouse.seeded(spark, base_dir, "sync")
-    latest = {(r["dataset"], r["period"]): r["file_id"]
-              for r in _latest_files(pw.data.tables.staged_files()).collect()}
-    outcomes = []
-    lookup_failed = False
-    for dataset in ("lookup_item", "lookup_premise"):
+    staged = pw.data.tables.staged_files()
+    if as_of is not None:
+        staged = staged.where(F.col("staged_at") <= F.lit(as_of))
+    latest = {(r["dataset"], r["period"]): r["file_id"] for r in _latest_files(staged).collect()}
+    wanted = [] if skip_lookups else [(dataset, None) for dataset in LOOKUPS]
+    wanted += [] if lookups_only else [(ingest.PRICES, p) for p in periods]
+    outcomes, lookup_failed = [], False
+    for dataset, period in wanted:
+        file_id = latest.get((dataset, period))
         if lookup_failed:
-            outcomes.append({"dataset": dataset, "period": None,
-                             "file_id": latest.get((dataset, None)), "outcome": FAILED})
-            continue
-        out = pw.import_lookup(dataset, latest.get((dataset, None)))
-        outcomes.append(out)
-        lookup_failed = out["outcome"] == FAILED
-    completed_periods = []
-    for p in periods:
-        fid = latest.get((ingest.PRICES, p))
-        if lookup_failed or fid is None:
-            pw._log_unread(ingest.PRICES, p, None, FAILED, "no file is staged" if fid is None else "a lookup import failed")
-            outcomes.append({"dataset": ingest.PRICES, "period": p, "file_id": fid, "outcome": FAILED})
-            continue
-        try:
-            out = pw.import_prices([fid])
-        except JobStopped:
-            raise
-        except Exception as error:  # the month is recorded as failed, and the next one still runs
-            if not pw.mark_interrupted(str(error)):
-                pw._log_unread(ingest.PRICES, p, None, FAILED, str(error))
-            out = [{"dataset": ingest.PRICES, "period": p, "file_id": fid, "outcome": FAILED}]
-        outcomes.extend(out)
-        if any(o["outcome"] == COMPLETED for o in out):
-            completed_periods.append(p)
+            outcome = {**pw._log_unread(dataset, period, file_id, None, FAILED, "a lookup import failed"), "reached": False}
+        elif file_id is None:
+            outcome = pw._log_unread(dataset, period, None, None, FAILED, "no file is staged")
+        else:
+            outcome = _import_one(pw, dataset, period, file_id, force)
+        lookup_failed |= dataset in LOOKUPS and outcome["outcome"] == FAILED
+        outcomes.append({"reached": True, **outcome, **({"facts": pw.facts().count()} if count_facts else {})})
     if not skip_aggregate:
-        for p in completed_periods:
-            pw.rebuild_rollup(p)
-        evaluate_and_record(pw)
-    counts = _outcome_counts(pw, outcomes)
-    return {"outcomes": counts, "failed": any(o["outcome"] == FAILED for o in outcomes),
-            "warehouse": pw}
-
-
-def _outcome_counts(pw: PriceWarehouse, outcomes: list[dict]) -> DataFrame:
-    schema = "_seq int, dataset string, period string, file_id bigint, outcome string"
-    frame = pw.spark.createDataFrame([(n, o["dataset"], o["period"], o["file_id"], o["outcome"])
-                                      for n, o in enumerate(outcomes)], schema)
-    completed = pw.current_runs().where(F.col("status") == COMPLETED).select(
-        "dataset", "source_checksum", "rows_read", "rows_upserted", "rows_quarantined", "rows_malformed",
-        F.col("run_id")
-    )
-    staged = pw.data.tables.staged_files().select("file_id", F.col("sha256").alias("source_checksum"))
-    last_run = completed.join(staged, "source_checksum").groupBy("dataset", "file_id").agg(
-        F.max_by(F.struct("rows_read", "rows_upserted", "rows_quarantined", "rows_malformed"),
-                 F.col("run_id")).alias("c")
-    )
-    out = frame.join(last_run, ["dataset", "file_id"], "left")
-    done = F.col("outcome") == COMPLETED
-    zero = F.lit(0).cast("bigint")
-    return out.orderBy("_seq").select(
-        "dataset", "period", "file_id", "outcome",
-        *[F.when(done, F.coalesce(F.col(f"c.{c}"), zero)).otherwise(zero).alias(c)
-          for c in ("rows_read", "rows_upserted", "rows_quarantined", "rows_malformed")],
-    )
+        pw.rebuild_rollups([o["period"] for o in outcomes if o["dataset"] == ingest.PRICES and o["outcome"] == COMPLETED])
+        if not (skip_alerts or lookups_only):
+            evaluate_and_record(pw, stamped_at=as_of)
+    return outcomes
+
+
+def _import_one(pw: PriceWarehouse, dataset: str, period: str | None, file_id: int, force: bool) -> dict:
+    """Import one file. One that throws is recorded as failed, and the next one still runs."""
+    try:
+        if dataset in LOOKUPS:
+            return pw.import_lookup(dataset, file_id, force)
+        return pw.import_prices([file_id], force)[0]
+    except JobStopped:
+        raise
+    except Exception as error:
+        if not pw.mark_interrupted(str(error)):
+            pw._log_unread(dataset, period, file_id, None, FAILED, str(error))
+        return {"dataset": dataset, "period": period, "file_id": file_id, "outcome": FAILED, **dict.fromkeys(COUNTS, 0)}
+
+
+def _outcome_rows(spark: SparkSession, outcomes: list[dict]) -> DataFrame:
+    columns = ["dataset", "period", "file_id", "outcome", *COUNTS]
+    schema = "dataset string, period string, file_id bigint, outcome string, " + ", ".join(f"{c} bigint" for c in COUNTS)
+    return spark.createDataFrame([tuple(o[c] for c in columns) for o in outcomes], schema)
+
+
+def load_files(spark: SparkSession, paths: list[str], store: str, force: bool = False) -> PriceWarehouse:
+    """Load published CSV files into the store, lookups first, then the price files
+    in the order given, and roll up the months that changed.
+
+    An empty store is filled from the files alone. Files whose content is loaded
+    already are skipped unless forced; a missing or empty one is refused."""
+    wh = Warehouse(spark, store)
+    wh.finish_writes()
+    files = PublishedFiles(wh, paths)
+    pw = PriceWarehouse(spark, store, PriceData(spark, None, files))
+    pw.mark_interrupted()
+    plan = ingest.plan_files(files.staged_files().where(F.col("file_id").isin(*files.paths)), pw.current_runs())
+    files.read(sorted(r["file_id"] for r in plan.collect() if force or r["action"] == ingest.INGEST))
+    for dataset in LOOKUPS:
+        for file_id in (i for i, d in files.datasets.items() if d == dataset):
+            pw.import_lookup(dataset, file_id, force)
+    prices = [i for i, d in files.datasets.items() if d == ingest.PRICES]
+    if prices:
+        pw.import_prices(prices, force)
+    # Months without a rollup are those of a load that stopped before it.
+    pw.rebuild_rollups(sorted(pw.changed_months | pw.wh.held_months(FACTS) - pw.wh.held_months(ROLLUP)))
+    return pw
+
+
+def load_published_files(spark: SparkSession, paths: list[str], store: str | None = None, force: bool = False) -> DataFrame:
+    """As load_files; returns the store's daily rollup with item names."""
+    pw = load_files(spark, paths, store or new_work_dir(spark, "published"), force)
+    return pw.rollup().join(pw.items().select("item_code", "item"), "item_code").select(
+        "date", "item_code", "state", "item", "min_price", "max_price", "avg_price", "sample_count", "period")
+
+
+NIGHTS = (dt.datetime(2026, 8, 22, 12), dt.datetime(2026, 9, 1, 12), dt.datetime(2026, 9, 2, 12))
+
+
+def nightly_runs(spark: SparkSession, base_dir: str, nights: tuple[dt.datetime, ...] = NIGHTS,
+                 store: str | None = None) -> DataFrame:
+    """Sync the last and the current month on several nights over one kept store,
+    each time with the files staged by then, and prune it after each.
+
+    Every night takes the store over anew, as a later session does. Returns the
+    runs of those nights; a failed lookup ends its night."""
+    store = store or new_work_dir(spark, "nightly")
+    rows = []
+    for night in sorted(nights):
+        pw = PriceWarehouse.opened(spark, base_dir, store)
+        periods = resolve_periods(last=2, today=night.date())
+        outcomes = sync_store(pw, periods, as_of=night, count_facts=True)
+        pw.prune()
+        rows += [(night.date(), *(o[c] for c in ("dataset", "period", "file_id", "outcome", *COUNTS, "facts"))) for o in outcomes if o["reached"]]
+    counts = ", ".join(f"{c} bigint" for c in (*COUNTS, "facts"))
+    return spark.createDataFrame(rows, f"night date, dataset string, period string, file_id bigint, status string, {counts}")
 
 
 def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
@@ -548,11 +631,9 @@ def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
     """Evaluate all watches for one day against the stored rollup, append the
     new alerts and their outbox records, and stamp the watches."""
     rollup = pw.rollup()
-    if day is None:
-        day = rollup.agg(F.max("date").alias("d")).first()["d"]
-    if day is None:
-        return pw.spark.createDataFrame([], "watch_id bigint")
     stamped_at = stamped_at or _now()
+    # A store without a rollup has observed nothing, whatever the day.
+    day = day or pw.last_rollup_day() or stamped_at.date()
     watches = pw.wh.read(WATCHES) if pw.wh.exists(WATCHES) else pw.data.tables.watches()
     alerts = pw.wh.read(ALERTS) if pw.wh.exists(ALERTS) else pw.data.tables.alerts()
     day_rows = ru.days_between(rollup, day, day)

@@ -2,14 +2,18 @@
 
 A staged file is reused as long as it exists and is not empty; an empty or
 missing file is an error the import reports instead of reading nothing.
-Content hashes are computed by Spark on the executors (`binaryFile` source
-and `sha2`), one task per file.
+Content hashes are computed on the executors, one task per file: by Spark's
+`binaryFile` source and `sha2`, or piece by piece for files too large for one value.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Iterator
+from urllib.parse import unquote
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +21,9 @@ from pyspark.sql import functions as F
 # Monthly price files are named <dataset>_<yyyy-MM>.csv, optionally with a
 # revision tag before the extension (prices_2026-07.ab12cd34.csv).
 PERIOD_IN_NAME = r"_([0-9]{4}-[0-9]{2})(\.[0-9a-f]+)?\.csv$"
+# A value holds less than 2 GB; larger files are hashed in pieces.
+WHOLE_BYTES = 1 << 30
+PIECE_BYTES = 16 << 20
 
 
 class StagedFileError(RuntimeError):
@@ -34,25 +41,55 @@ def period_column(file_name_col: str = "file_name"):
     return F.nullif(F.regexp_extract(F.col(file_name_col), PERIOD_IN_NAME, 1), F.lit(""))
 
 
-def file_checksums(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """path, size_bytes and sha256 (hex) of every file; raises when a file is
-    missing or empty."""
+def plain_path(path: str) -> str:
+    """A path without scheme and host, to compare paths by."""
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "", path).rstrip("/")
+
+
+def requested_paths(found: list[str], requested: list[str], escaped: bool = False) -> dict[str, str]:
+    """For every file found, the requested path that names it or its folder.
+    `escaped`: the found ones are written as addresses, with %20 for a space."""
+    asked = {plain_path(p): p for p in requested}
+    plain = {f: plain_path(unquote(f) if escaped else f) for f in found}
+    places = {f: (p, p.rpartition("/")[0]) for f, p in plain.items()}
+    return {f: asked[p] for f, both in places.items() for p in both if p in asked}
+
+
+def file_checksums(spark: SparkSession, paths: list[str], whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """path (as requested), size_bytes and sha256 (hex) of every file; raises
+    when a file is missing or empty. A path may also name a folder that holds one file."""
     try:
         files = spark.read.format("binaryFile").load(paths)
     except AnalysisException as missing:
         raise StagedFileError(f"staged file missing: {missing}") from missing
-    sums = files.select(
-        F.col("path"), F.col("length").alias("size_bytes"), F.sha2(F.col("content"), 256).alias("sha256")
-    )
     # Spark's file scans skip zero-length files, so an empty staged file shows
     # up as a requested path without a row.
-    found = [r["path"] for r in sums.where(F.col("size_bytes") > 0).select("path").collect()]
-    empty = [p for p in paths if not any(_same_file(f, p) for f in found)]
-    if empty:
+    sizes = {r["path"]: r["length"] for r in files.where(F.col("length") > 0).select("path", "length").collect()}
+    names = requested_paths(list(sizes), paths)
+    if empty := set(paths) - set(names.values()):
         raise StagedFileError(f"staged file is empty: {', '.join(sorted(empty))}")
-    return sums
+    schema = "path string, size_bytes long, sha256 string"
+    large = [(f, sizes[f]) for f in names if sizes[f] > whole_bytes]
+    sums = spark.createDataFrame([], schema)
+    if len(large) < len(names):
+        small = spark.read.format("binaryFile").load([f for f in names if sizes[f] <= whole_bytes])
+        sums = small.select("path", F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+    if large:
+        listed = spark.createDataFrame(large, "path string, size_bytes long").repartition(len(large), "path")
+        sums = sums.unionByName(listed.mapInPandas(_hash_in_pieces, schema))
+    return sums.replace(names, subset="path")
+
 
+def _hash_in_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow.fs import FileSystem
 
-def _same_file(found: str, requested: str) -> bool:
-    strip = (lambda p: p[len("file:"):] if p.startswith("file:") else p)
-    return strip(found).rstrip("/").endswith(strip(requested).rstrip("/").lstrip("."))
+    for batch in batches:
+        sums = []
+        for path in batch["path"]:
+            system, place = FileSystem.from_uri(plain_path(path) if path.startswith("file:") else path)
+            digest = hashlib.sha256()
+            with system.open_input_stream(place) as file:
+                while piece := file.read(PIECE_BYTES):
+                    digest.update(piece)
+            sums.append(digest.hexdigest())
+        yield batch.assign(sha256=sums)

@@ -40,6 +40,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessors for the tables of one warehouse directory."""
 
+    # Whether a lookup file is imported by its own lines, without those of other files.
+    lookups_stand_alone = False
+
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
@@ -74,5 +77,9 @@ class Tables:
     def alerts(self) -> DataFrame:
         return self._read(ALERTS)
 
+    def dropped_lines(self, file_id: int) -> int:
+        """Lines of a file that were left out for a wrong number of fields."""
+        return 0
+
     def notices(self) -> DataFrame:
         return self._read(NOTICES)

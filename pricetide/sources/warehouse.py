@@ -8,12 +8,16 @@ Spark writes:
     rows, which removes whole months;
   * `append` / `overwrite` for audit logs and small tables.
 Rows merged from a table's own rows are written beside it first and copied over
-then. Opening the folder again finishes a copy that a stop cut short, so a stop
-inside a write loses no stored row.
+then. A job that takes the folder over calls `finish_writes`, which completes a copy
+that a stop cut short, so a stop inside a write loses no stored row.
+
+A table can lie over another one (`lay_over`): partitions that the folder doesn't hold
+are then read where they are, and only those that a job changes are written.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -40,19 +44,44 @@ class Warehouse:
         self._written: dict[str, str | None] = {}
         # Their columns: a table without rows may have no file to read them from.
         self._schemas: dict[str, StructType] = {}
-        self.finish_writes()
+        # Tables that partitions missing here are read from, and partitions dropped from those.
+        self._under: dict[str, DataFrame] = {}
+        self._dropped: dict[str, set[str]] = {}
+        self._held: dict[str, set[str]] = {}
+
+    def lay_over(self, name: str, under: DataFrame) -> None:
+        """Let table `name`, partitioned by month, take the months that this folder
+        doesn't hold from `under`. Holds for this object only."""
+        self._under[name] = under
+
+    def lies_over(self, name: str) -> bool:
+        return name in self._under
+
+    def held_months(self, name: str) -> set[str]:
+        """Months that a table laid over another no longer takes from there."""
+        if name not in self._held:
+            files = self._stored(name).inputFiles() if self._on_disk(name) else []
+            self._held[name] = set(re.findall("/period=([^/]+)/", "\n".join(files)))
+        return self._held[name] | self._dropped.get(name, set())
 
     def _remember(self, name: str, df: DataFrame, partition_by: str | None) -> None:
         self._written[name] = partition_by
         last = [f for f in df.schema.fields if f.name == partition_by]
         self._schemas[name] = StructType([f for f in df.schema.fields if f.name != partition_by] + last)
+        self._held.pop(name, None)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        return name in self._under or self._on_disk(name)
+
+    def _on_disk(self, name: str) -> bool:
         if name in self._written:
             return True
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return False
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
@@ -61,6 +90,13 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table; partition columns get their stored types back."""
+        if name not in self._under:
+            return self._stored(name)
+        held = self.held_months(name)
+        rest = self._under[name].where(~F.col("period").isin(*held)) if held else self._under[name]
+        return rest.unionByName(self._stored(name)) if self._on_disk(name) else rest
+
+    def _stored(self, name: str) -> DataFrame:
         reader = self.spark.read
         if name in self._schemas:
             reader = reader.schema(self._schemas[name])
@@ -99,6 +135,8 @@ class Warehouse:
         self._note(name, partition_by, number, False)
         self._put(name, partition_by)
         self._note(name, partition_by, number, True)
+        # The copy has served; an empty one takes its place.
+        self._write(f"{PENDING}/{name}", self.spark.createDataFrame([], df.schema), None)
 
     def _put(self, name: str, partition_by: str | None) -> None:
         self._write(name, self.read(f"{PENDING}/{name}"), partition_by, dynamic=partition_by is not None)
@@ -125,7 +163,7 @@ class Warehouse:
                   merged: bool = False) -> DataFrame:
         """Replace the whole table; returns the table as stored. `merged` says
         that `df` is made from the table's own rows."""
-        if merged and self.exists(name):
+        if merged and self._on_disk(name):
             self._swap(name, df, partition_by)
         else:
             self._write(name, df, partition_by)
@@ -138,17 +176,21 @@ class Warehouse:
                            merged: bool = False) -> None:
         """Replace exactly the partitions present in `df`; others stay. `merged`
         says that `df` holds rows of the partitions that it replaces."""
-        if merged and self.exists(name):
+        if merged and self._on_disk(name):
             self._swap(name, df, partition_by)
         else:
             self._write(name, df, partition_by, dynamic=True)
 
     def drop_partitions(self, name: str, values: list[str], partition_by: str = "period") -> None:
         """Remove whole partitions of a partitioned table."""
-        if not values or not self.exists(name):
-            return
-        schema = self.read(name).schema
         values = [str(v) for v in values]
+        if name in self._under:
+            held = self.held_months(name)
+            self._dropped.setdefault(name, set()).update(values)
+            values = [v for v in values if v in held]
+        if not values or not self._on_disk(name):
+            return
+        schema = self._stored(name).schema
         data_cols = [f for f in schema.fields if f.name != partition_by]
         view = f"pricetide_{name}_{uuid.uuid4().hex[:8]}"
         cols_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -72,6 +72,7 @@ def test_stop_inside_a_write_loses_no_row(spark, monkeypatch):
     with pytest.raises(jobs.JobStopped):
         wh.replace_partitions("t", merged, merged=True)
     again = Warehouse(spark, root)
+    assert again.finish_writes() == ["t"]
     assert sorted(r.id for r in again.read("t").collect()) == [*range(10), 100]
     assert again.finish_writes() == []
 
@@ -80,10 +81,10 @@ def test_second_sync_of_a_kept_store_skips_and_logs(spark, small_dir, monkeypatc
     store = tempfile.mkdtemp(prefix="pricetide-store-")
     take = jobs.PriceWarehouse.import_prices
 
-    def broken(self, file_ids=None):
+    def broken(self, file_ids=None, force=False):
         if self.data.tables.staged_files().where(F.col("file_id") == file_ids[0]).first()["period"] == "2026-07":
             raise ValueError("unreadable month")
-        return take(self, file_ids)
+        return take(self, file_ids, force)
 
     monkeypatch.setattr(jobs.PriceWarehouse, "import_prices", broken)
     first = jobs.sync_report(spark, small_dir, ["2026-07", "2026-08"], skip_aggregate=True, store=store)
