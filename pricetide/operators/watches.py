@@ -219,6 +219,11 @@ def user_alert_history(watches: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def _band(amount: F.Column) -> F.Column:
+    """Number of the price band: eight for each doubling."""
+    return F.floor(F.log2(F.greatest(amount.cast("double"), F.lit(1.0))) * 8).cast("int")
+
+
 def observed_prices_by_day(rollup_rows: DataFrame) -> DataFrame:
     """Observed prices of every (date, item, scope) of `rollup_rows`: state
     rows and the national row from one pass (grouping sets via rollup)."""
@@ -235,11 +240,22 @@ def observed_prices_by_day(rollup_rows: DataFrame) -> DataFrame:
 
 def new_alerts_by_day(watches: DataFrame, observed_days: DataFrame, alerts: DataFrame) -> DataFrame:
     """Alerts to create for every day of `observed_days`: breached watches
-    without an alert for (watch_id, day) in `alerts`."""
-    w = with_scope(watches)
-    o = observed_days.select(F.col("item_code").alias("o_item"), F.col("scope").alias("o_scope"),
-                             "date", "w_units", "samples", "price_units")
-    joined = w.join(o, (w.item_code == o.o_item) & w.scope.eqNullSafe(o.o_scope), "inner")
+    without an alert for (watch_id, day) in `alerts`.
+
+    Thresholds and prices fall into bands. A day's price meets the bands on its side
+    of the threshold only, so no watch is paired with days that can't breach it but
+    those in the price's own band."""
+    # A blank scope is national, so it stands for NULL in the joins.
+    place = F.coalesce("scope", F.lit("")).alias("place")
+    w = with_scope(watches).where(F.col("direction").isin(*DIRECTIONS))
+    w = w.select("watch_id", "item_code", "direction", "threshold_price", place, _band(units("threshold_price", 4)).alias("band"))
+    limits = w.groupBy("item_code", "place", "direction").agg(F.min("band").alias("low"), F.max("band").alias("high"))
+    o = observed_days.select("item_code", place, "date", "w_units", "samples", "price_units", _band(F.col("price_units")).alias("own"))
+    first = F.when(F.col("direction") == BELOW, F.greatest("own", "low")).otherwise(F.col("low"))
+    last = F.when(F.col("direction") == ABOVE, F.least("own", "high")).otherwise(F.col("high"))
+    o = o.join(limits, ["item_code", "place"]).withColumns({"first": first, "last": last}).where("first <= last")
+    o = o.withColumn("band", F.explode(F.sequence("first", "last")))
+    joined = w.join(o, ["item_code", "place", "direction", "band"])
     thr = units("threshold_price", 4) * F.col("samples").cast("decimal(38,0)")
     breached = ((F.col("direction") == BELOW) & (F.col("w_units") <= thr)) | (
         (F.col("direction") == ABOVE) & (F.col("w_units") >= thr)

@@ -1,4 +1,9 @@
-"""Shared inputs of the report jobs: cleaned lookups, facts and rollup days."""
+"""Shared inputs of the report jobs: cleaned lookups, facts and rollup days.
+
+Reports also run on a store that a sync or a load keeps. They then read its lookups
+and its rollup, which reaches back further than the stored observations, and scan
+those only where a report needs single premises.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +18,7 @@ from pricetide.operators import triage
 from pricetide.session import apply_job_conf
 from pricetide.sources.lookups import clean_items, clean_premises
 from pricetide.sources.tables import Tables
+from pricetide.sources.warehouse import FACTS, ITEMS, PREMISES, ROLLUP, Warehouse
 
 _UNSET = object()
 
@@ -25,29 +31,41 @@ class PriceData:
     def __init__(self, spark: SparkSession, base_dir: str | None, tables: Tables | None = None):
         self.spark = apply_job_conf(spark)
         self.tables = tables or Tables(spark, base_dir)
+        kept = None if tables else Warehouse(spark, base_dir)
+        self.store = kept if kept and kept.exists(ROLLUP) else None
         self._last_day = _UNSET
 
     @cached_property
     def items(self) -> DataFrame:
-        return clean_items(self.tables.item_lines())
+        return self.store.read(ITEMS) if self.store else clean_items(self.tables.item_lines())
 
     @cached_property
     def premises(self) -> DataFrame:
-        return clean_premises(self.tables.premise_lines())
+        return self.store.read(PREMISES) if self.store else clean_premises(self.tables.premise_lines())
 
     def facts(self) -> DataFrame:
-        return self.tables.facts()
+        return self.store.read(FACTS) if self.store else self.tables.facts()
 
     def last_day(self) -> dt.date | None:
         """Greatest date of the daily rollup over the stored facts."""
         if self._last_day is _UNSET:
-            self._last_day = ru.last_rollup_day(self.facts(), self.premises)
+            self._last_day = self._last_stored_day() if self.store else ru.last_rollup_day(self.facts(), self.premises)
         return self._last_day
 
+    def _last_stored_day(self) -> dt.date | None:
+        months = self.store.held_months(ROLLUP)
+        newest = self.rollup().where(F.col("period") == max(months, default=""))
+        return newest.agg(F.max("date").alias("d")).first()["d"]
+
     def rollup(self) -> DataFrame:
+        if self.store:
+            return self.store.read(ROLLUP).select(*ru.ROLLUP_COLUMNS)
         return ru.daily_rollup(self.facts(), self.premises)
 
     def rollup_between(self, first: dt.date | None, last: dt.date | None) -> DataFrame:
+        if self.store:
+            days = self.rollup()
+            return days.where(F.lit(False)) if first is None or last is None else ru.days_between(days, first, last)
         facts = self.facts()
         if first is None or last is None:
             facts = facts.where(F.lit(False))

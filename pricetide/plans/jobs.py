@@ -27,12 +27,8 @@ from pricetide.session import apply_job_conf, new_work_dir
 from pricetide.sources import lookups
 from pricetide.sources.published import PublishedFiles
 from pricetide.sources.staging import period_column
-from pricetide.sources.warehouse import Warehouse
+from pricetide.sources.warehouse import FACTS, ITEMS, PREMISES, ROLLUP, Warehouse
 
-FACTS = "facts"
-ROLLUP = "rollup"
-ITEMS = "items"
-PREMISES = "premises"
 RUNS = "runs"
 QUARANTINE = "quarantine"
 CLASSIFIED = "staging_classified"

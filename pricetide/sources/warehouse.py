@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Tables of a store that other modules read too.
+FACTS, ROLLUP, ITEMS, PREMISES = "facts", "rollup", "items", "premises"
+
 # Types of the partition columns used by the stored tables (Parquet keeps
 # them in folder names, from which Spark would otherwise guess a type).
 PARTITION_TYPES = {"period": "string", "file_id": "bigint", "batch_id": "bigint", "date": "date"}

@@ -124,7 +124,8 @@ def test_an_empty_table_stays_readable(spark, tmp_path):
     assert tables.read("facts").count() == 0 and tables.read("facts").schema["period"].dataType.simpleString() == "string"
 
 
-def test_monitor_counts_files_in_any_order(spark, small_dir, tmp_path):
+def test_monitor_counts_files_in_any_order(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(ps, "MERGE_EVERY", 2)
     data = PriceData(spark, small_dir)
     landing, tables = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "tables"))
     newest_first = data.tables.staged_files().join(data.tables.price_lines().select("file_id").distinct(), "file_id", "left_semi").orderBy(F.desc("staged_at"))

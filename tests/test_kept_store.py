@@ -3,7 +3,7 @@
 import datetime as dt
 
 from compare import duck_connection, spark_rows
-from pricetide.plans import jobs, reference_sql
+from pricetide.plans import jobs, reference_sql, reports
 from pricetide.plans.context import PriceData
 
 
@@ -94,3 +94,18 @@ def test_watches_of_a_store_without_prices(spark, small_dir, tmp_path):
     assert alerts.columns == ["watch_id", "observed_on", "observed_price", "threshold_price"] and alerts.count() == 0
     assert jobs.alert_outbox(spark, str(tmp_path)).count() == 0
     assert jobs.stamp_watch_notifications(spark, str(tmp_path)).where("notified").count() == 0
+
+
+def test_reports_read_the_rollup_of_a_store(spark, small_dir, tmp_path):
+    store = str(tmp_path / "store")
+    pw = jobs.PriceWarehouse.opened(spark, small_dir, store)
+    jobs.sync_store(pw, [], lookups_only=True, skip_aggregate=True)
+    for report in (reports.latest_prices, reports.price_series, reports.observed_prices_all_scopes, reports.series_change,
+                   reports.state_list, reports.national_daily_average, reports.suggested_threshold):
+        got = report(spark, store)
+        assert spark_rows(got) == spark_rows(report(spark, small_dir)), report.__name__
+        assert not any("/facts/" in f for f in got.inputFiles()), report.__name__
+    assert spark_rows(reports.cheapest_premises(spark, store)) == spark_rows(reports.cheapest_premises(spark, small_dir))
+    series = spark_rows(reports.price_series(spark, store))
+    pw.prune(1, force=True)
+    assert spark_rows(reports.price_series(spark, store)) == series
