@@ -272,7 +272,7 @@ def new_alerts_by_day(watches: DataFrame, observed_days: DataFrame, alerts: Data
 def add_watches(existing: DataFrame, requests: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate requested watches (threshold > 0 and <= 999999.99, rounded to
     cents; a known direction and item) and refuse one whose (user, item,
-    scope) is already watched, NULL scopes matching. Returns (watches with the
+    scope) is already watched or was requested earlier, NULL scopes matching. Returns (watches with the
     accepted requests appended, rejected requests with a reason)."""
     known = items.select("item_code", F.lit(True).alias("_known"))
     req = with_scope(requests).join(known, "item_code", "left")
@@ -288,7 +288,13 @@ def add_watches(existing: DataFrame, requests: DataFrame, items: DataFrame) -> t
         .when(~F.coalesce(F.col("direction").isin(*DIRECTIONS), F.lit(False)), F.lit("bad_direction"))
         .when(F.col("_u").isNotNull(), F.lit("duplicate"))
     )
-    assessed = req.withColumn("reason", reason).withColumn(
+    req = req.withColumn("reason", reason)
+    order = [c for c in ("created_at", "watch_id") if c in requests.columns]
+    first = req.where("reason is null").groupBy("user_id", "item_code", "scope").agg(F.min(F.struct(*order)).alias("_first"))
+    first = first.select(F.col("_first.watch_id").alias("watch_id"), F.lit(True).alias("_earliest"))
+    again = F.col("reason").isNull() & F.col("_earliest").isNull()
+    req = req.join(first, "watch_id", "left").withColumn("reason", F.when(again, F.lit("duplicate")).otherwise(F.col("reason")))
+    assessed = req.withColumn(
         "threshold_price", F.round(F.col("threshold_price"), 2).cast("decimal(8,2)")
     )
     accepted = assessed.where(F.col("reason").isNull()).select(*existing.columns)

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetide.operators import accounts as acc
 from pricetide.operators import ingest, market, retention, runs, triage
 from pricetide.operators import rollup as ru
 from pricetide.operators import watches as wt
@@ -35,6 +36,7 @@ CLASSIFIED = "staging_classified"
 ALERTS = "alerts"
 OUTBOX = "outbox"
 WATCHES = "watches"
+ACCOUNTS = "accounts"
 COUNTERS = "evaluation_counters"
 
 RUN_SCHEMA = (
@@ -148,6 +150,44 @@ class PriceWarehouse:
     def premises(self) -> DataFrame:
         return self.wh.read(PREMISES) if self.wh.exists(PREMISES) else self.data.premises
 
+    def watches(self) -> DataFrame:
+        return self.wh.read(WATCHES) if self.wh.exists(WATCHES) else self.data.tables.watches()
+
+    def alerts(self) -> DataFrame:
+        return self.wh.read(ALERTS) if self.wh.exists(ALERTS) else self.data.tables.alerts()
+
+    def accounts(self) -> DataFrame:
+        return self.wh.read(ACCOUNTS) if self.wh.exists(ACCOUNTS) else self.data.tables.accounts()
+
+    def add_watches(self, requests: DataFrame) -> DataFrame:
+        """Add the watches that users ask for, so that the next evaluation meets
+        them; returns those refused, with a reason."""
+        kept, refused = wt.add_watches(self.watches(), requests, self.items())
+        refused = self.wh.overwrite("staging_refused_watches", refused)
+        self.wh.overwrite(WATCHES, kept, merged=True)
+        return refused
+
+    def remove_watches(self, requests: DataFrame) -> None:
+        """Remove the watches named by (user_id, watch_id) with their alerts. A
+        user can only remove their own."""
+        kept = wt.remove_watches(self.watches(), requests)
+        gone = self.wh.overwrite("staging_removed_watches", self.watches().join(kept, "watch_id", "left_anti").select("watch_id"))
+        self.wh.overwrite(ALERTS, self.alerts().join(gone, "watch_id", "left_anti"), merged=True)
+        self.wh.overwrite(WATCHES, self.watches().join(gone, "watch_id", "left_anti"), merged=True)
+
+    def remove_accounts(self, users: list[int] | None = None) -> DataFrame:
+        """Remove accounts (default: those never verified) with their watches and
+        alerts; returns what was removed per user."""
+        everyone = self.accounts()
+        chosen = acc.unverified_accounts(everyone) if users is None else everyone.where(F.col("user_id").isin(*users)).select("user_id")
+        out = acc.cascade_delete(everyone, self.watches(), self.alerts(), self.wh.overwrite("staging_removed_accounts", chosen))
+        report = self.wh.overwrite("removal_report", out["report"])
+        # Accounts go last: until then, a removal cut short can be repeated.
+        self.wh.overwrite(ALERTS, out["alerts"], merged=True)
+        self.wh.overwrite(WATCHES, out["watches"], merged=True)
+        self.wh.overwrite(ACCOUNTS, out["accounts"], merged=True)
+        return report
+
     def _commit(self, step: str) -> None:
         self.on_commit(step)
 
@@ -622,6 +662,38 @@ def nightly_runs(spark: SparkSession, base_dir: str, nights: tuple[dt.datetime,
     return spark.createDataFrame(rows, f"night date, dataset string, period string, file_id bigint, status string, {counts}")
 
 
+WATCH_NIGHTS = (dt.datetime(2026, 8, 1, 12), dt.datetime(2026, 8, 21, 12), dt.datetime(2026, 9, 1, 12))
+
+
+def nightly_watch_changes(spark: SparkSession, base_dir: str, nights: tuple[dt.datetime, ...] = WATCH_NIGHTS,
+                          store: str | None = None) -> DataFrame:
+    """Evaluate watches on several nights over one kept store, while prices arrive
+    and users come and go; returns each night's new alerts.
+
+    The store starts without watches. Every night imports the price files staged by
+    then and adds the watches created since the night before; on the last one the
+    unverified accounts are removed first. Alerts removed later stay in the result."""
+    store = store or new_work_dir(spark, "watch-nights")
+    nights = sorted(nights)
+    for before, night in zip([None, *nights], nights):
+        pw = PriceWarehouse.opened(spark, base_dir, store)
+        if not pw.wh.exists(WATCHES):
+            pw.wh.overwrite(WATCHES, pw.watches().limit(0))
+        staged = pw.data.tables.staged_files().where((F.col("dataset") == ingest.PRICES) & (F.col("staged_at") <= F.lit(night)))
+        present = staged.join(pw.data.tables.price_lines(), "file_id", "left_semi")
+        if files := [r["file_id"] for r in present.select("file_id").collect()]:
+            pw.import_prices(files)
+        pw.rebuild_rollups(sorted(pw.changed_months))
+        asked = pw.data.tables.watches().where(F.col("created_at") <= F.lit(night))
+        pw.add_watches(asked if before is None else asked.where(F.col("created_at") > F.lit(before)))
+        if night == nights[-1]:
+            pw.remove_accounts()
+        new = evaluate_and_record(pw, stamped_at=night)
+        alerts = new.select(F.lit(night.date()).alias("night"), "watch_id", "observed_on", "observed_price", "threshold_price")
+        pw.wh.append("nightly_alerts", alerts)
+    return pw.wh.read("nightly_alerts")
+
+
 def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
                         stamped_at: dt.datetime | None = None) -> DataFrame:
     """Evaluate all watches for one day against the stored rollup, append the
@@ -630,13 +702,12 @@ def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
     stamped_at = stamped_at or _now()
     # A store without a rollup has observed nothing, whatever the day.
     day = day or pw.last_rollup_day() or stamped_at.date()
-    watches = pw.wh.read(WATCHES) if pw.wh.exists(WATCHES) else pw.data.tables.watches()
-    alerts = pw.wh.read(ALERTS) if pw.wh.exists(ALERTS) else pw.data.tables.alerts()
+    watches, alerts = pw.watches(), pw.alerts()
     day_rows = ru.days_between(rollup, day, day)
     assessed = wt.assess(watches, prices.observed_prices(day_rows))
     created = pw.wh.overwrite("staging_created", wt.new_alerts(assessed, alerts, day))
     pw.wh.append(COUNTERS, wt.evaluation_counts(assessed, created, day))
-    outbox = wt.alert_outbox(created, watches, pw.data.tables.accounts(), pw.items())
+    outbox = wt.alert_outbox(created, watches, pw.accounts(), pw.items())
     if pw.wh.exists(OUTBOX):
         sent = pw.wh.read(OUTBOX).select("watch_id", "observed_on")
         outbox = outbox.join(sent, ["watch_id", "observed_on"], "left_anti")
@@ -645,7 +716,7 @@ def evaluate_and_record(pw: PriceWarehouse, day: dt.date | None = None,
     # neither loses nor repeats a notification.
     pw.wh.append(OUTBOX, outbox)
     pw._commit(OUTBOX)
-    sent_today = pw.wh.read(OUTBOX).where(F.col("observed_on") == F.lit(day))
+    sent_today = pw.wh.read(OUTBOX).where(F.col("observed_on") == F.lit(day)).join(watches.select("watch_id"), "watch_id", "left_semi")
     new = sent_today.join(
         alerts.where(F.col("observed_on") == F.lit(day)).select("watch_id"), "watch_id", "left_anti"
     ).select("watch_id", "observed_on", "observed_price", "threshold_price",
@@ -760,20 +831,10 @@ def load_watch_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return verdicts
 
 
-def cascade_delete_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Remove unverified accounts with their watches and alerts, rewriting the
-    three tables; returns what was removed per user."""
-    from pricetide.operators import accounts as acc
-
-    data = PriceData(spark, base_dir)
-    wh = Warehouse(spark, new_work_dir(spark, "accounts"))
-    t = data.tables
-    out = acc.cascade_delete(t.accounts(), t.watches(), t.alerts(), acc.unverified_accounts(t.accounts()))
-    report = wh.overwrite("removal_report", out["report"])
-    wh.overwrite("accounts", out["accounts"])
-    wh.overwrite(WATCHES, out["watches"])
-    wh.overwrite(ALERTS, out["alerts"])
-    return report
+def cascade_delete_accounts(spark: SparkSession, base_dir: str, users: list[int] | None = None) -> DataFrame:
+    """Remove accounts, by default the unverified ones, with their watches and
+    alerts, rewriting the three tables; returns what was removed per user."""
+    return PriceWarehouse(spark, new_work_dir(spark, "accounts"), PriceData(spark, base_dir)).remove_accounts(users)
 
 
 def replay_quarantine(pw: PriceWarehouse) -> DataFrame:

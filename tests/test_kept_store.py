@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from compare import duck_connection, spark_rows
 from pricetide.plans import jobs, reference_sql, reports
 from pricetide.plans.context import PriceData
@@ -109,3 +111,58 @@ def test_reports_read_the_rollup_of_a_store(spark, small_dir, tmp_path):
     series = spark_rows(reports.price_series(spark, store))
     pw.prune(1, force=True)
     assert spark_rows(reports.price_series(spark, store)) == series
+
+
+def expected_alerts(tables_dir, nights):
+    """The same nights, watch by watch."""
+    duck = duck_connection(tables_dir)
+    rows = lambda sql: duck.execute(sql).fetchall()
+    staged = rows("select file_id, staged_at at time zone 'UTC' from staged_files where dataset = 'prices'")
+    requests = rows("select created_at at time zone 'UTC', watch_id, user_id, item_code, nullif(state, ''), threshold_price, direction from watch_rules order by created_at, watch_id")
+    unverified = {u for u, in rows("select user_id from accounts where email_verified_at is null")}
+    items = {i for i, in rows(f"select item_code from ({reference_sql.INGEST_ITEM_LOOKUP_SQL})")}
+    logged, watches, taken, out = set(rows("select watch_id, observed_on from alert_log")), {}, set(), []
+    duck.execute(f"create or replace view all_lines as select * from read_parquet('{tables_dir}/price_rows.parquet')")
+    for before, night in zip([dt.datetime.min, *nights], nights):
+        files = [i for i, at in staged if at.replace(tzinfo=None) <= night]
+        duck.execute(f"create or replace view price_rows as select * from all_lines where file_id in ({', '.join(map(str, files))})")
+        observed = {}
+        for day, item, state, average, n in rows(f"select date, item_code, state, cast(avg_price * 10000 as hugeint), sample_count from ({reference_sql.STREAM_ROLLUP_SQL}) qualify date = max(date) over ()"):
+            for place in (state, None):
+                total, count = observed.get((item, place), (0, 0))
+                observed[item, place] = total + average * n, count + n
+        for at, watch, user, item, place, threshold, direction in requests:
+            if before < at.replace(tzinfo=None) <= night and item in items and threshold > 0 and direction in ("below", "above") and (user, item, place) not in taken:
+                watches[watch] = user, item, place, threshold, direction
+                taken.add((user, item, place))
+        if night == nights[-1]:
+            logged -= {(w, d) for w, d in logged if w in watches and watches[w][0] in unverified}
+            watches = {w: v for w, v in watches.items() if v[0] not in unverified}
+        for watch, (_, item, place, threshold, direction) in watches.items():
+            total, count = observed.get((item, place), (0, 0))
+            limit = int(threshold * 10000) * count
+            if count and (watch, day) not in logged and (total <= limit if direction == "below" else total >= limit):
+                logged.add((watch, day))
+                out.append((night.date(), watch, day, (2 * total + count) // (2 * count), threshold))
+    return sorted(out)
+
+
+def test_watches_over_several_nights(spark, small_dir):
+    got = sorted((r.night, r.watch_id, r.observed_on, int(r.observed_price * 10000), r.threshold_price)
+                 for r in jobs.nightly_watch_changes(spark, small_dir).collect())
+    assert got == expected_alerts(small_dir, jobs.WATCH_NIGHTS)
+    assert len({r[0] for r in got}) == 3
+
+
+def test_users_add_and_remove_their_own_watches(spark, small_dir):
+    pw = jobs.PriceWarehouse.seeded(spark, small_dir, "test-watches")
+    some = pw.watches().where("direction = 'below' and threshold_price > 0").orderBy("watch_id").first()
+    # Made-up requests: one new scope, the same again, and a user who removes another's watch.
+    asked = spark.createDataFrame([{**some.asDict(), "watch_id": 900001 + k, "state": "Nowhere"} for k in range(2)], pw.watches().schema)
+    assert [(r.watch_id, r.reason) for r in pw.add_watches(asked).collect()] == [(900002, "duplicate")]
+    before = pw.watches().count()
+    pw.remove_watches(spark.createDataFrame([(some.user_id + 1, 900001)], "user_id long, watch_id long"))
+    assert pw.watches().count() == before
+    alerted = pw.alerts().join(pw.watches(), "watch_id").select("user_id", "watch_id").first()
+    pw.remove_watches(spark.createDataFrame([alerted, (some.user_id, 900001)], "user_id long, watch_id long"))
+    assert pw.watches().count() == before - 2 and pw.alerts().where(F.col("watch_id") == alerted.watch_id).count() == 0
