@@ -32,7 +32,14 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     lineage, and survives the loss of executors."""
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    # What the query shuffled is deleted as soon as the table is written.
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -21,16 +21,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pricetide.llm.components import connected_components, groups_within
 from pricetide.llm.corpus import keep, mix, read_table, texts_of
-from pricetide.llm.set_join import common_counts
+from pricetide.llm.set_join import FILTER_BITS, bucket_pairs, common_counts, hash_filter
 
 SHINGLE = 5  # characters
 BANDS, ROWS = 8, 4  # a pair of similarity 0.8 meets in some band in 98.5 % of cases
 SIMILARITY = 0.8
 STRETCH = 1 << 16  # characters hashed at once
-FILTER_BITS = 24
 BLOCK = 500  # lines that are compared at once
 
 
@@ -107,13 +107,9 @@ def line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(line, text) of the wanted lines.
 
     A bitmap of fixed size keeps most other lines out of the shuffle; the join
-    decides. The bitmap reaches the driver as at most 2 ** (FILTER_BITS - 6) numbers.
+    decides.
     """
-    place = F.expr(f"line & {(1 << FILTER_BITS) - 1}")
-    words = wanted.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(line & 63 as int))").alias("bit"))
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for row in words.groupBy("word").agg(F.expr("bit_or(bit)").alias("bits")).toLocalIterator():
-        bitmap[row["word"]] = row["bits"]
+    bitmap = hash_filter(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,9 +160,7 @@ def line_links(documents: DataFrame, lines: DataFrame) -> DataFrame:
     Every line is compared with the smallest of its bucket. Where some are unlike
     it, blocks of the lines that met this one are compared with each other.
     """
-    buckets = lines.select("line", F.explode("keys").alias("key"))
-    crowded = buckets.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("z")).where("a < z").select("key", "a")
-    pairs = keep(buckets.join(crowded, "key").where("line <> a").select("a", F.col("line").alias("b")).distinct(), "bucket-pairs")
+    pairs = keep(bucket_pairs(lines, "line"), "bucket-pairs")
     texts = keep(line_texts(documents, pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()), "line-texts")
     sided = pairs.join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
     judged = keep(similar(sided), "line-pairs")
@@ -191,20 +185,34 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return lines.join(first, "line").where(place != F.col("first")).select("doc_id", "line_no").distinct()
 
 
+@F.pandas_udf(StringType())
+def without_lines(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+    """Texts without the lines of these numbers; null where there are none."""
+    out = []
+    for text, gone in zip(texts, numbers):
+        gone = None if gone is None else set(gone)
+        out.append(None if gone is None else "\n".join([line for k, line in enumerate(text.split("\n")) if k not in gone]))
+    return pd.Series(out, dtype=object)
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without their superfluous lines, with all their columns."""
-    return _without(documents, repeated_lines(documents)).drop("dropped_lines")
+    return _without(documents, repeated_lines(documents), "dropped").select(*documents.columns)
 
 
-def _without(documents: DataFrame, repeated: DataFrame) -> DataFrame:
-    gone = repeated.groupBy(F.col("doc_id").alias("gone_from")).agg(F.collect_list("line_no").alias("dropped_lines"))
-    joined = documents.join(gone, documents["doc_id"] == F.col("gone_from"), "left").drop("gone_from")
-    kept = F.expr("array_join(filter(split(text, '\\n', -1), (x, k) -> not array_contains(dropped_lines, k)), '\\n')")
-    return joined.withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept))
+def _without(documents: DataFrame, repeated: DataFrame, dropped: str) -> DataFrame:
+    """Removes the lines and adds a column of their numbers, whose name gets
+    underscores while `documents` has such a column."""
+    while dropped in documents.columns:
+        dropped += "_"
+    gone = repeated.groupBy("doc_id").agg(F.collect_list("line_no").alias(dropped)).withColumnRenamed("doc_id", f"{dropped}_from")
+    joined = documents.join(gone, documents["doc_id"] == gone[f"{dropped}_from"], "left").select(documents["*"], gone[dropped])
+    text = F.when(F.col(dropped).isNotNull(), F.col("text"))
+    return joined.withColumn("text", F.when(F.col(dropped).isNull(), F.col("text")).otherwise(without_lines(text, F.col(dropped))))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without repeated lines, and how many went."""
     documents = texts_of(read_table(spark, tables_dir, "documents"))
-    cleaned = _without(documents, repeated_lines(documents))
+    cleaned = _without(documents, repeated_lines(documents), "dropped_lines")
     return cleaned.select("doc_id", F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("n_dropped"), "text")

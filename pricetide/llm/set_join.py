@@ -86,14 +86,46 @@ def index_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return texts_of(documents).where("doc_id is not null").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
 
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size over the hashes of a one-column table. It reaches the
+    driver as at most 2 ** (FILTER_BITS - 6) numbers."""
+    h = hashes.columns[0]
+    marks = hashes.select(F.expr(f"shiftright({h} & {(1 << FILTER_BITS) - 1}, 6)").alias("word"), F.expr(f"shiftleft(1L, cast({h} & 63 as int))").alias("bit"))
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    for row in marks.groupBy("word").agg(F.expr("bit_or(bit)").alias("bits")).collect():
+        bitmap[row["word"]] = row["bits"]
+    return bitmap
+
+
+def bucket_pairs(index: DataFrame, member: str) -> DataFrame:
+    """(a, b): every member of a bucket with the bucket's smallest one.
+
+    `index` is a kept table of members and the keys of their buckets. Buckets of two are read off
+    their smallest and largest member. Only members of larger ones are shuffled
+    again; a bitmap of fixed size keeps most others out, and the join decides.
+    """
+    listed = index.select(member, F.explode("keys").alias("key"))
+    crowded = listed.groupBy("key").agg(F.min(member).alias("a"), F.max(member).alias("b"), F.count("*").alias("n")).where("a < b")
+    crowded = keep(crowded, "crowded-buckets")
+    large = crowded.where("n > 2").select("key", "a")
+    bitmap = hash_filter(large.select("key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            owner = np.repeat(batch.column(member).to_numpy(), keys.value_lengths().to_numpy())
+            keys = keys.flatten().to_numpy()
+            hit = bitmap[(keys & ((1 << FILTER_BITS) - 1)) >> 6] >> (keys & 63) & 1 == 1
+            yield pa.RecordBatch.from_arrays([pa.array(owner[hit]), pa.array(keys[hit])], ["b", "key"])
+
+    found = index.where(F.size("keys") > 0).select(member, "keys").mapInArrow(run, "b long, key long")
+    return crowded.where("n = 2").select("a", "b").union(found.join(large, "key").where("a <> b").select("a", "b")).distinct()
+
+
 def wanted_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(node, elements) of the wanted nodes. A bitmap of fixed size keeps most
     other sets out of the shuffle; the join decides."""
-    place = F.expr(f"node & {(1 << FILTER_BITS) - 1}")
-    marks = wanted.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(node & 63 as int))").alias("bit"))
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for row in marks.groupBy("word").agg(F.expr("bit_or(bit)").alias("bits")).toLocalIterator():
-        bitmap[row["word"]] = row["bits"]
+    bitmap = hash_filter(wanted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,9 +202,7 @@ def _link_followers(percent: int):
 
 def linked_nodes(documents: DataFrame, index: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) of all nodes that link to another."""
-    lists = index.select("node", F.explode("keys").alias("key"))
-    shared = lists.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("most")).where("leader < most").select("key", "leader")
-    pairs = keep(lists.join(shared, "key").where("node <> leader").select("leader", "node").distinct(), "index-pairs")
+    pairs = keep(bucket_pairs(index, "node").toDF("leader", "node"), "index-pairs")
     sets = keep(wanted_sets(documents, pairs.select("node").union(pairs.select("leader")).distinct(), words), "sets")
     met = keep(compare_with_leaders(pairs, sets), "overlaps")
     links = met.where(f"100 * overlap >= {percent} * (leader_size + size - overlap)").select(F.col("leader").alias("a"), F.col("node").alias("b"))
@@ -204,7 +234,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The first document of every group of similar ones, with all its columns."""
     first = similar_documents(documents, words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("first_id")).distinct()
-    return documents.join(first, documents["doc_id"] == first["first_id"]).drop("first_id").dropDuplicates(["doc_id"])
+    return documents.join(first, documents["doc_id"] == first["first_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

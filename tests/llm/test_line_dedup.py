@@ -58,6 +58,15 @@ def test_short_lines_go_too(spark):
     assert cleaned == {1: rows[0][1], 2: "\nNo", 3: "\nSubscribe to our news letter now", 4: ""}
 
 
+def test_long_text_of_equal_lines_and_clashing_names(spark):
+    # Made up for the test: each name is one that the operator might use itself.
+    rows = [(1, "line of text\n" * 80_000 + "end", 5, 6, 7), (2, "another one", 5, 6, 7)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, dropped int, dropped_from int, dropped_lines int")
+    cleaned = drop_repeated_lines(documents)
+    assert cleaned.columns == documents.columns
+    assert sorted(tuple(r) for r in cleaned.collect()) == [(1, "line of text\nend", 5, 6, 7), (2, "another one", 5, 6, 7)]
+
+
 def test_one_changed_word(spark):
     # Lines made up for the test: a word of four letters changes at the end, or
     # within lines that are long enough for it.
