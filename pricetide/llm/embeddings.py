@@ -6,9 +6,9 @@ label that agree in a whole table entry are compared with their original numbers
 Large entries are cut into blocks, and every pair of blocks is a task's matrix
 product that returns counts and groups, not pairs.
 
-Null vectors, zero vectors, ones with null or non-finite numbers, ones without
-label, and ones of another length than the sample's most common one link with
-nothing. Rows that repeat a vec_id count as further vectors of that id. Other
+Vectors of different lengths don't link; each length has rotations of its own.
+Null vectors, zero vectors, ones with null or non-finite numbers and ones without
+label link with nothing. Rows that repeat a vec_id count as further vectors of that id. Other
 columns are ignored.
 """
 
@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.components import connected_components, groups_within
 from pricetide.llm.corpus import keep, read_table
 
-SAMPLE = 10_000  # most vectors that the rotations are learned from
+SAMPLE = 10_000  # most vectors that the rotations are learned from, in equal shares for each length
 TABLES, TABLE_BITS = 24, 16
 BLOCK = 1_000  # vectors of one table entry that are compared at once
 
@@ -59,16 +59,16 @@ def usable(embeddings: DataFrame) -> DataFrame:
     return scaled.select("vec_id", "label", F.expr("transform(v, x -> x / sqrt(aggregate(v, 0D, (s, y) -> s + y * y)))").alias("unit"))
 
 
-def table_entries(vectors: DataFrame, mean: np.ndarray, projection: np.ndarray) -> DataFrame:
-    """Adds each vector's entry in every table."""
+def table_entries(vectors: DataFrame, rotations: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Adds each vector's entry in every table, by the rotations for its length."""
 
     def run(batches):
         powers = 1 << np.arange(TABLE_BITS)
         for batch in batches:
-            if len(batch):
-                bits = (np.stack(batch["unit"]) - mean) @ projection >= 0
-                batch["entries"] = list((bits.reshape(len(batch), TABLES, TABLE_BITS) @ powers).astype(np.int32))
-                yield batch
+            for length, part in batch.groupby(batch["unit"].map(len)):
+                mean, projection = rotations[length]
+                bits = (np.stack(part["unit"]) - mean) @ projection >= 0
+                yield part.assign(entries=list((bits.reshape(len(part), TABLES, TABLE_BITS) @ powers).astype(np.int32)))
 
     kind = vectors.schema["label"].dataType.simpleString()
     return vectors.mapInPandas(run, f"vec_id long, label {kind}, unit array<double>, row long, entries array<int>")
@@ -103,15 +103,16 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93, sample: int = S
     every = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
     vectors = usable(embeddings).withColumn("row", F.monotonically_increasing_id())
     vectors = keep(vectors, "unit-vectors")
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "row").limit(sample).select("unit").toPandas()["unit"]
-    lengths = drawn.map(len)
     alone = every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not len(drawn):
+    lengths = [r["length"] for r in vectors.select(F.size("unit").alias("length")).distinct().collect()]
+    if not lengths:
         return alone
-    length = int(lengths.mode()[0])
-    mean, projection = learn_rotations(np.stack(drawn[lengths == length]), TABLES * TABLE_BITS)
-    coded = keep(table_entries(vectors.where(F.size("unit") == length), mean, projection), "vector-codes")
-    listed = coded.select("row", "label", F.posexplode("entries").alias("table", "entry")).select("row", "table", F.xxhash64("label", "table", "entry").alias("bucket"))
+    order = Window.partitionBy(F.size("unit")).orderBy(F.xxhash64("vec_id"), "row")
+    drawn = vectors.select("unit", F.row_number().over(order).alias("n")).where(F.col("n") <= max(1, sample // len(lengths))).select("unit").toPandas()["unit"]
+    rotations = {n: learn_rotations(np.stack(part), TABLES * TABLE_BITS) for n, part in drawn.groupby(drawn.map(len))}
+    coded = keep(table_entries(vectors, rotations), "vector-codes")
+    listed = coded.select("row", "label", F.size("unit").alias("length"), F.posexplode("entries").alias("table", "entry"))
+    listed = listed.select("row", "table", F.xxhash64("label", "length", "table", "entry").alias("bucket"))
     sizes = listed.groupBy("bucket").count().where("count > 1").select("bucket", F.ceil(F.col("count") / BLOCK).alias("blocks"))
     met = listed.join(sizes, "bucket").withColumn("block", F.expr("pmod(xxhash64(row), blocks)"))
     paired = met.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})

@@ -1,10 +1,11 @@
 """Packing documents into as few fixed-length sequences as possible.
 
 Pieces are dealt into groups by hash and each group is packed best-fit
-decreasing. The sequences with gaps of all groups are then pooled into fewer groups
-and packed again, which counts where it saves a sequence, until one group is left.
-Dual feasible functions give a number of sequences that no packing of all pieces
-can go below; once no more are needed, the packing is done.
+decreasing. Dual feasible functions give a number of sequences that no packing of
+a group can go below. A group that needs no more is certified and left alone, but
+for its emptiest sequence. The sequences with gaps of the others are dealt into new
+groups of the same size and packed again, until a turn saves none. The same bound
+for all pieces ends the packing early.
 
 A null text is an empty document, which has just the end id. Repeated rows are
 packed each on its own. Further columns are ignored.
@@ -107,12 +108,21 @@ def _pack_group(size: int, turn: int):
             offsets = np.empty(len(place), np.int64)
             offsets[order] = ahead - np.repeat(ahead[starts], np.diff(starts, append=len(order)))
             group["sequence_id"], group["offset"] = (turn << 56) + (pool << 24) + place, offsets
-        group["open"] = group.groupby("sequence_id")["length"].transform("sum") < size
+        room = size - group.groupby("sequence_id")["length"].sum()
+        gaps = room[room > 0]
+        if len(room) <= fewest(lengths, size):
+            gaps = gaps.nlargest(1)
+        group["open"] = group["sequence_id"].isin(gaps.index)
         return group
 
     return pack
 
 
+def count_sequences(packed: DataFrame) -> int:
+    """Every sequence has one piece at its start."""
+    return packed.where("offset = 0").count()
+
+
 def pack_pieces(pieces: DataFrame, size: int, group: int = GROUP, turns: int | None = None) -> DataFrame:
     """Give every piece a sequence and its place there, without gaps. `turns` ends
     the exchange among groups early."""
@@ -124,16 +134,18 @@ def pack_pieces(pieces: DataFrame, size: int, group: int = GROUP, turns: int | N
     dealt = pieces.withColumns({"pool": F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(pools)), "sequence_id": F.lit(-1).cast("long"),
                                 "offset": F.lit(0).cast("long"), "open": F.lit(True)})
     packed = keep(dealt.groupBy("pool").applyInPandas(_pack_group(size, 0), PLACED), "packed")
-    while pools > 1 and (turns is None or turn + 1 < turns):
-        # Every sequence has one piece at its start.
-        if closed + packed.where("offset = 0").count() <= least:
-            break
+    used = count_sequences(packed)
+    while pools > 1 and (turns is None or turn + 1 < turns) and closed + used > least:
         done.append(packed.where("not open"))
-        closed += done[-1].where("offset = 0").count()
+        shut = count_sequences(done[-1])
+        closed, before, left = closed + shut, used - shut, packed.where("open")
         # Whole sequences move, so that a group that saves nothing keeps them.
-        turn, pools = turn + 1, (pools + 3) // 4
-        left = packed.where("open").withColumn("pool", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(pools)))
+        turn, pools = turn + 1, left.count() // group + 1
+        left = left.withColumn("pool", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(pools)))
         packed = keep(left.groupBy("pool").applyInPandas(_pack_group(size, turn), PLACED), "repacked")
+        used = count_sequences(packed)
+        if used == before:
+            break
     for part in done:
         packed = packed.unionByName(part)
     return packed.drop("pool", "open")

@@ -10,12 +10,16 @@ columns that order a conversation, so that no conversation has to fit in a task.
 Null texts are empty messages, null roles are written as null. Of calls that
 repeat an id in a conversation the first is linked, of results too; the others get
 the problem "repeated id". Rows without conv_id are left out, further columns are
-ignored.
+ignored. A text or an argument string counts as plain text if it isn't JSON, holds
+numbers that JSON can't write, or nests deeper than NESTED. Halves of surrogate
+pairs are written as their escapes.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,21 +30,48 @@ from pricetide.llm.corpus import keep
 
 ORDER = ["at", "level", "turn", "place"]
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+NESTED = 100  # levels of objects and lists
+HALVES = re.compile("[\ud800-\udfff]")
 EVENTS = "conv_id long, turn long, place int, kind string, call_id string, json string, needs array<string>, problem string"
 
 
+def writable(text: str) -> str:
+    """Halves of surrogate pairs, which no encoding can write, as their escapes."""
+    return HALVES.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return writable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
-def fault(value: object, schema: dict, path: str = "arguments") -> str | None:
-    """The first way in which a value breaks its schema: type, enum, required,
-    properties, additionalProperties and items are looked at."""
+def parsed(text: str) -> object:
+    """The value of a JSON text; ValueError for what counts as plain text."""
+    try:
+        value = json.loads(text)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    level = [value]
+    for _ in range(NESTED):
+        if any(isinstance(x, float) and not math.isfinite(x) for x in level):
+            raise ValueError("not a finite number")
+        level = [y for x in level if isinstance(x, (dict, list)) for y in (x.values() if isinstance(x, dict) else x)]
+        if not level:
+            return value
+    raise ValueError("nested too deeply")
+
+
+def fault(value: object, schema: dict | bool, path: str = "arguments") -> str | None:
+    """The first way in which a value breaks its schema: type (one or a list),
+    enum, required, properties, additionalProperties and items are looked at. The
+    schemas true and false allow everything and nothing."""
     if isinstance(value, dict) and list(value) == ["$result"]:
         return None  # only known once the call has run
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{path} is not of type {kind}"
+    if isinstance(schema, bool):
+        return None if schema else f"{path} is not allowed"
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, KINDS[k]) and not (isinstance(value, bool) and k in ("integer", "number")) for k in kinds):
+        return f"{path} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path} is none of the allowed values"
     inner = []
@@ -59,7 +90,7 @@ def fault(value: object, schema: dict, path: str = "arguments") -> str | None:
 def references(value: object) -> set[str]:
     if isinstance(value, dict):
         if list(value) == ["$result"]:
-            return {str(value["$result"])}
+            return {writable(str(value["$result"]))}
         value = list(value.values())
     return set().union(*map(references, value)) if isinstance(value, list) else set()
 
@@ -67,13 +98,13 @@ def references(value: object) -> set[str]:
 def events_of(role: str | None, text: str | None, schemas: dict[str, dict]) -> list[tuple]:
     """(kind, call_id, json, needs, problem) of one message and its calls."""
     try:
-        said = json.loads(text) if role in ("assistant", "tool") and (text or "").startswith("{") else None
+        said = parsed(text) if role in ("assistant", "tool") and (text or "").startswith("{") else None
     except ValueError:
         said = None
     if role == "tool":
         if not isinstance(said, dict) or said.get("tool_call_id") is None:
             return [("result", None, canonical({"content": text, "role": role}), [], "no call id")]
-        name = str(said["tool_call_id"])
+        name = writable(str(said["tool_call_id"]))
         return [("result", name, canonical({"content": said.get("content"), "role": role, "tool_call_id": name}), [], None)]
     calls = said.get("tool_calls") if isinstance(said, dict) else None
     if not isinstance(calls, list):
@@ -84,12 +115,12 @@ def events_of(role: str | None, text: str | None, schemas: dict[str, dict]) -> l
         name, arguments = call.get("name"), call.get("arguments")
         if isinstance(arguments, str):
             try:
-                arguments = json.loads(arguments)
+                arguments = parsed(arguments)
             except ValueError:
                 pass
         problem = "no call id" if call.get("id") is None else fault(arguments, schemas[name]) if isinstance(name, str) and name in schemas else "unknown tool"
-        one = None if call.get("id") is None else str(call["id"])
-        out.append(("call", one, canonical({"arguments": arguments, "id": one, "name": name}), sorted(references(arguments)), problem))
+        one = None if call.get("id") is None else writable(str(call["id"]))
+        out.append(("call", one, canonical({"arguments": arguments, "id": one, "name": name}), sorted(references(arguments)), problem and writable(problem)))
     return out
 
 

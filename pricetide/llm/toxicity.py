@@ -2,7 +2,8 @@
 
 A text's features are the hashed character n-grams that it contains. They are
 scaled by naive Bayes log-count ratios (how much likelier an n-gram is in toxic
-than in clean texts), and a logistic model is fitted on the scaled features.
+than in clean texts), and a logistic model is fitted on the scaled features. Only the
+`features` n-grams whose shares in toxic and clean texts differ most get a weight.
 
 Training takes at most `sample` labelled documents, drawn by a hash of their
 id; every document is scored, over its whole text. Null and empty texts get the

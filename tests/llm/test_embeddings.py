@@ -32,3 +32,12 @@ def test_copies_and_no_rows(spark):
     vectors = spark.createDataFrame(rows, SCHEMA)
     assert {tuple(r) for r in similar_vectors(vectors).collect()} == {(3, 2, 3, True), (4, 2, 3, False), (5, 2, 3, False), (7, 0, 7, True)}
     assert similar_vectors(vectors.limit(0)).count() == 0
+
+
+def test_every_length_and_repeated_ids(spark):
+    # Two lengths of which one is rare, one vector of a length of its own, and an id that repeats.
+    draw = np.random.default_rng(3)
+    rows = [(k, draw.normal(size=5).tolist(), 1, 0) for k in range(100, 140)]
+    rows += [(1, [1.0, 2.0, 3.0], 1, 0), (2, [2.0, 4.0, 6.0], 1, 0), (3, [1.0, 2.0, 3.0], 2, 0), (4, [1.0, 2.0], 1, 0), (5, [5.0], 3, 0), (5, [6.0], 3, 0)]
+    found = [tuple(r) for r in similar_vectors(spark.createDataFrame(rows, SCHEMA)).collect() if r["vec_id"] < 100]
+    assert sorted(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 1, 5, True), (5, 1, 5, True)]

@@ -2,10 +2,11 @@ import os
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from pricetide.llm.packing import best_fit, fewest, pack_documents, pack_pieces
+from pricetide.llm.packing import _pack_group, best_fit, fewest, pack_documents, pack_pieces
 
 
 def exact(lengths, size):
@@ -64,6 +65,16 @@ def test_last_sequences_of_all_groups_are_pooled(spark):
     assert check_places(pack_pieces(pieces, 100, group=25).collect(), 100) == 60
 
 
+def test_certified_groups_are_left_alone():
+    columns = {"doc_id": range(5), "piece": 0, "ids_crc32": 0, "pool": 3, "sequence_id": -1, "offset": 0, "open": True}
+    # The three longest each need a sequence of their own; only the emptiest may still be filled.
+    certified = _pack_group(100, 0)(pd.DataFrame(columns | {"length": [90, 70, 60, 10, 5]}))
+    assert certified.groupby("sequence_id")["open"].first().sum() == 1
+    # Best fit takes three sequences here where two would do: all gaps are open to exchange.
+    gaps = _pack_group(100, 0)(pd.DataFrame({k: v if k != "doc_id" else range(6) for k, v in columns.items()} | {"length": [45, 35, 35, 30, 30, 25]}))
+    assert gaps["sequence_id"].nunique() == 3 and gaps.groupby("sequence_id")["open"].first().sum() == 3
+
+
 @pytest.mark.parametrize("size", [8, 4096])
 def test_texts(spark, tokenizers_dir, size):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")

@@ -46,3 +46,20 @@ def test_links_and_order(spark):
     assert len([r for r in found if r["conv_id"] == 3]) == 2
     assert [r["problem"] for r in found if r["conv_id"] == 4 and r["kind"] == "call"] in ([None, "repeated id"], ["repeated id", None])
     assert link_tool_calls(messages.limit(0), SCHEMAS).count() == 0
+
+
+def test_odd_texts_and_schemas(spark):
+    # Broken messages made up for the test: half a surrogate pair, deep nesting, numbers that JSON lacks.
+    half = '{"content": "\\ud800", "tool_calls": [{"id": "\\udfff", "name": "find", "arguments": {"q": "\\ud800", "\\ud801": 1}}]}'
+    deep, long = '{"a":' * 50_000 + "1" + "}" * 50_000, "word " * 200_000
+    nested = json.dumps({"tool_calls": [call("a", q="x"), {"id": "b", "name": "find", "arguments": "[" * 50_000}]})
+    texts = [half, deep, '{"tool_calls": [{"id": "a", "arguments": {"q": NaN}}]}', long, nested]
+    messages = spark.createDataFrame([(1, k, "assistant", t) for k, t in enumerate(texts)], "conv_id long, turn int, role string, text string")
+    found = link_tool_calls(messages, SCHEMAS).orderBy(*ORDER).collect()
+    plain = {r["turn"]: json.loads(r["json"])["content"] for r in found if r["kind"] == "message"}
+    assert plain == {0: "\ud800", 1: deep, 2: texts[2], 3: long, 4: ""}
+    assert [(r["call_id"], r["problem"]) for r in found if r["kind"] == "call"] == [
+        ("\\udfff", "arguments.\\ud801 is unknown"), ("a", "no result"), ("b", "arguments is not of type object")]
+    either = {"type": ["string", "null"]}
+    assert fault(None, either) is None and fault(1, either) == "arguments is not of type string or null"
+    assert fault({"a": 1}, {"properties": {"a": False}}) == "arguments.a is not allowed" and fault([1], {"items": True}) is None
