@@ -1,8 +1,8 @@
 """Fuzzy removal of repeated lines across a corpus.
 
 Lines are compared by their sets of character shingles. MinHash signatures in
-bands bring likely pairs together, the exact Jaccard similarity decides, and of
-every group of connected lines the first one (by doc_id and line number) stays.
+bands bring likely pairs together, whole signatures sort out most unlike ones
+before any text is moved, the exact Jaccard similarity decides, and of every group of connected lines the first one (by doc_id and line number) stays.
 
 Case and white space don't count. Lines of fewer than SHINGLE characters have no
 shingles and only go as exact repeats; blank lines part paragraphs and always
@@ -30,6 +30,7 @@ from pricetide.llm.set_join import FILTER_BITS, bucket_pairs, common_counts, has
 SHINGLE = 5  # characters
 BANDS, ROWS = 8, 4  # a pair of similarity 0.8 meets in some band in 98.5 % of cases
 SIMILARITY = 0.8
+NEAR = 17  # of the signature's BANDS * ROWS values that pairs have in common; one in 7,000 of similarity 0.8 has fewer
 STRETCH = 1 << 16  # characters hashed at once
 BLOCK = 500  # lines that are compared at once
 
@@ -51,12 +52,13 @@ def shingle_hashes(text: str) -> np.ndarray:
     return h * np.uint32(0xC2B2AE3D)
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of BANDS keys for each line of at least SHINGLE characters."""
+def band_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of BANDS keys for each line of at least SHINGLE characters, and its
+    signature, of which each value is cut to a byte."""
     draw = np.random.default_rng(8)
     flips = draw.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
     factors = draw.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-    out, at = np.empty((len(lines), BANDS), np.int64), 0
+    out, signs, at = np.empty((len(lines), BANDS), np.int64), np.empty((len(lines), BANDS * ROWS), np.uint8), 0
     while at < len(lines):
         end, size = at, 0
         while end < len(lines) and (end == at or size + len(lines[end]) <= STRETCH):
@@ -77,13 +79,14 @@ def band_keys(lines: list[str]) -> np.ndarray:
             for row in least[band * ROWS:(band + 1) * ROWS]:
                 key = mix(key + row)
             out[at:end, band] = key.view(np.int64)
+        signs[at:end] = np.array(least).T
         at = end
-    return out
+    return out, signs
 
 
 def sign_lines(documents: DataFrame) -> DataFrame:
-    """(line, doc_id, line_no, keys) for every line that isn't blank; lines
-    without shingles have no keys."""
+    """(line, doc_id, line_no, keys, sign) for every line that isn't blank; lines
+    without shingles have no keys and no signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,11 +99,14 @@ def sign_lines(documents: DataFrame) -> DataFrame:
                         lines.append(line)
             signed = np.array([len(x) >= SHINGLE for x in lines], bool)
             ends = np.concatenate([[0], np.cumsum(signed * BANDS)]).astype(np.int32)
-            keys = pa.ListArray.from_arrays(pa.array(ends), pa.array(band_keys([x for x in lines if len(x) >= SHINGLE]).reshape(-1)))
-            yield pa.RecordBatch.from_arrays([pa.array([line_hash(x) for x in lines], pa.int64()), pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), keys],
-                                             ["line", "doc_id", "line_no", "keys"])
+            keys, signs = band_keys([x for x in lines if len(x) >= SHINGLE])
+            signs = iter(signs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([line_hash(x) for x in lines], pa.int64()), pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1))), pa.array([next(signs).tobytes() if s else None for s in signed], pa.binary())],
+                ["line", "doc_id", "line_no", "keys", "sign"])
 
-    return texts_of(documents).where("doc_id is not null").mapInArrow(run, "line long, doc_id long, line_no int, keys array<long>")
+    return texts_of(documents).where("doc_id is not null").mapInArrow(run, "line long, doc_id long, line_no int, keys array<long>, sign binary")
 
 
 def line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -126,6 +132,34 @@ def line_texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return lines.join(wanted, "line", "left_semi").groupBy("line").agg(F.first("text").alias("text"))
 
 
+def as_rows(signs: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(signs), np.uint8).reshape(-1, BANDS * ROWS)
+
+
+def signed_pairs(pairs: DataFrame, signs: DataFrame) -> DataFrame:
+    """(a, b, sign, near): pairs with b's signature, and whether a's is near it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = (as_rows(batch.column("sign").to_pylist()) == as_rows(batch.column("sign_a").to_pylist())).sum(axis=1) >= NEAR
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), batch.column("sign"), pa.array(near)], ["a", "b", "sign", "near"])
+
+    sided = pairs.join(signs.withColumnRenamed("line", "b"), "b").join(signs.select(F.col("line").alias("a"), F.col("sign").alias("sign_a")), "a")
+    return sided.select("a", "b", "sign", "sign_a").mapInArrow(run, "a long, b long, sign binary, near boolean")
+
+
+def _with_partners(cell: pd.DataFrame) -> pd.DataFrame:
+    """The lines whose signature is near another one's of the same two blocks."""
+    cell = cell.sort_values(["a", "i", "j", "line"], ignore_index=True)
+    group, signs = cell.groupby(["a", "i", "j"]).ngroup().to_numpy(), as_rows(cell["sign"].tolist())
+    found, rows, step = np.zeros(len(cell), bool), np.arange(len(cell)), 1
+    while len(rows := rows[rows + step < len(cell)]) and len(rows := rows[group[rows] == group[rows + step]]):
+        near = rows[(signs[rows] == signs[rows + step]).sum(axis=1) >= NEAR]
+        found[near] = found[near + step] = True
+        step += 1
+    return cell.loc[found, ["cell", "a", "i", "j", "line"]]
+
+
 def similar(pairs: DataFrame) -> DataFrame:
     """Which pairs (a, b, text_a, text_b) have the exact similarity."""
 
@@ -157,21 +191,25 @@ def _link_followers(cell: pd.DataFrame) -> pd.DataFrame:
 def line_links(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """(a, b): links that connect all similar lines that share a band's bucket.
 
-    Every line is compared with the smallest of its bucket. Where some are unlike
-    it, blocks of the lines that met this one are compared with each other.
+    Every line is compared with the smallest of its bucket. Blocks of the lines that
+    met this one are compared with each other, unless all are like it. Texts are
+    read for lines with a near signature only.
     """
-    pairs = keep(bucket_pairs(lines, "line"), "bucket-pairs")
-    texts = keep(line_texts(documents, pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()), "line-texts")
-    sided = pairs.join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
-    judged = keep(similar(sided), "line-pairs")
-    sizes = judged.groupBy("a").agg(F.count("*").alias("n"), F.bool_and("alike").alias("settled")).where("n > 1 and not settled")
-    followers = judged.select("a", F.col("b").alias("line")).join(sizes.select("a", F.ceil(F.col("n") / BLOCK).alias("blocks")), "a").join(texts, "line")
-    blocks = followers.withColumn("block", F.expr("pmod(xxhash64(line), blocks)")).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    blocks = blocks.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    signs = lines.where("sign is not null").groupBy("line").agg(F.first("sign").alias("sign"))
+    met = keep(signed_pairs(keep(bucket_pairs(lines, "line"), "bucket-pairs"), signs), "signed-pairs")
+    sizes = met.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").select("a", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    blocks = met.select("a", F.col("b").alias("line"), "sign").join(sizes, "a").withColumn("block", F.expr("pmod(xxhash64(line), blocks)"))
+    blocks = blocks.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     cells = 16 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("a"), F.lit(cells))).otherwise(F.xxhash64("a", "i", "j"))
-    more = blocks.select(cell.alias("cell"), "a", "i", "j", "line", "text").groupBy("cell").applyInPandas(_link_followers, "a long, b long")
-    return judged.where("alike").select("a", "b").union(more)
+    followers = blocks.select(cell.alias("cell"), "a", "i", "j", "line", "sign").groupBy("cell").applyInPandas(_with_partners, "cell long, a long, i long, j long, line long")
+    followers, near = keep(followers, "near-followers"), met.where("near").select("a", "b")
+    texts = keep(line_texts(documents, near.select(F.col("a").alias("line")).union(near.select("b")).union(followers.select("line")).distinct()), "line-texts")
+    sided = near.join(texts.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a")
+    links = keep(similar(sided), "line-pairs").where("alike").select("a", "b")
+    unsettled = followers.join(links.withColumnRenamed("b", "line"), ["a", "line"], "left_anti").select("a").distinct()
+    more = followers.join(unsettled, "a", "left_semi").join(texts, "line").groupBy("cell").applyInPandas(_link_followers, "a long, b long")
+    return links.union(more)
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
