@@ -172,3 +172,7 @@ def test_command_line_prune_dry_run_and_refusal(spark, small_dir):
     assert cli.main(["prune", small_dir, "--dry-run"]) == 0
     with pytest.raises(ValueError):
         cli.main(["prune", small_dir, "--keep-days", "30", "--dry-run"])
+
+
+def test_item_lookup_import_returns_the_cleaned_items(spark, small_dir):
+    assert spark_rows(jobs.ingest_item_lookup(spark, small_dir)) == spark_rows(reports.cleaned_items(spark, small_dir))
