@@ -176,3 +176,7 @@ def test_command_line_prune_dry_run_and_refusal(spark, small_dir):
 
 def test_item_lookup_import_returns_the_cleaned_items(spark, small_dir):
     assert spark_rows(jobs.ingest_item_lookup(spark, small_dir)) == spark_rows(reports.cleaned_items(spark, small_dir))
+
+
+def test_premise_lookup_import_returns_the_cleaned_premises(spark, small_dir):
+    assert spark_rows(jobs.ingest_premise_lookup(spark, small_dir)) == spark_rows(reports.cleaned_premises(spark, small_dir))
