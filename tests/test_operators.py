@@ -10,7 +10,9 @@ from pricetide.functions.parse import strict_date, strict_integer, strict_price
 from pricetide.functions.text import clean, display_name, optional_text
 from pricetide.operators import ingest, prices, retention, rollup, runs, series, triage
 from pricetide.operators import watches as wt
+from pricetide.session import apply_job_conf
 from pricetide.sources import lookups
+from pricetide.sources.tables import read_table
 
 D = dt.date
 FACT_SCHEMA = "date date, premise_code bigint, item_code bigint, price decimal(8,2), period string"
@@ -293,3 +295,13 @@ def test_resolve_periods():
         resolve_periods(["2026-13"])
     with pytest.raises(ValueError):
         resolve_periods(last=0)
+
+
+def test_tables_are_read_in_small_splits(spark, tmp_path):
+    spark.range(5_000_000).selectExpr("rand(1) as x").coalesce(1).write.parquet(str(tmp_path / "table.parquet"))
+    apply_job_conf(spark)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "table").rdd.getNumPartitions() > 1  # 40 MB
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
