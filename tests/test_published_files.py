@@ -75,3 +75,11 @@ def test_checksums_of_large_files_come_in_pieces(spark, tmp_path):
     paths = [put(tmp_path, f"x {k}%20.csv", "é\r\n" * k) for k in (1, 400_000)]
     found = {r.path: (r.size_bytes, r.sha256) for r in file_checksums(spark, paths, whole_bytes=100).collect()}
     assert found == {p: (len(open(p, "rb").read()), hashlib.sha256(open(p, "rb").read()).hexdigest()) for p in paths}
+
+
+def test_large_file_is_hashed_in_pieces(spark, tmp_path):
+    content = b"2026-07-01,13,1,3.50\n" * 2_000_000  # 42 MB
+    (tmp_path / "prices_2026-07.csv").write_bytes(content)
+    sums = file_checksums(spark, [str(tmp_path / "prices_2026-07.csv")])
+    assert sums.first()["sha256"] == hashlib.sha256(content).hexdigest()
+    assert "sha2(content" not in sums._jdf.queryExecution().toString()
