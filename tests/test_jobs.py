@@ -180,3 +180,10 @@ def test_item_lookup_import_returns_the_cleaned_items(spark, small_dir):
 
 def test_premise_lookup_import_returns_the_cleaned_premises(spark, small_dir):
     assert spark_rows(jobs.ingest_premise_lookup(spark, small_dir)) == spark_rows(reports.cleaned_premises(spark, small_dir))
+
+
+def test_csv_lines_are_numbered_without_sorting_them(spark, tmp_path):
+    (tmp_path / "prices.csv").write_text("date,premise_code,item_code,price\n" + "".join(f"2026-01-01,{n},1,2.50\n1,2\n" for n in range(3000)))
+    rows, _ = read_csv_files(spark, [str(tmp_path / "prices.csv")], PRICE_COLUMNS)
+    assert sorted((r.ordinal, int(r.premise_code)) for r in rows.collect()) == [(n + 1, n) for n in range(3000)]
+    assert "row_number" not in rows._jdf.queryExecution().toString()
