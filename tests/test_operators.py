@@ -305,3 +305,9 @@ def test_tables_are_read_in_small_splits(spark, tmp_path):
         assert read_table(spark, str(tmp_path), "table").rdd.getNumPartitions() > 1  # 40 MB
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_plain_and_other_prices_follow_the_same_rules(spark):
+    texts = ["0.00", "000", "0.01", "007.9", "999999.99", "999999.994", "0.005", "+1.25", "1.2.3", " 3.50\n", "1234567"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(strict_price("t").alias("v")).collect()
+    assert [None if r.v is None else str(r.v) for r in got] == [None, None, "0.01", "7.90", "999999.99", None, "0.01", "1.25", None, "3.50", None]
