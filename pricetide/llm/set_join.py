@@ -2,8 +2,9 @@
 
 A set's sorted hashes are cut into blocks by position in the hash range. Two
 sets that are similar enough differ in fewer elements than there are blocks to
-compare, so they agree on a whole block among the first ones of both. Index lists
+compare, so they agree on a whole block among the fullest ones of both. Index lists
 are kept by block content: a block that differs is skipped with all its elements.
+Full blocks tell more than those of one shingle, which may be a common phrase.
 
 All sets of a list are compared with one leading set. What two of them share
 follows from what sets each apart from the leader, so the others' answers are
@@ -45,7 +46,8 @@ def block_keys(found: np.ndarray, percent: int) -> np.ndarray:
     Sizes a <= b link only if their difference is at most (a + b)(1 - t)/(1 + t).
     Blocks are laid out by the size class of the larger set, so a set has keys for
     its own class, and for the next if a set of that class can link to it. Of each
-    it needs one more filled block than elements can differ.
+    it needs one more filled block than elements can differ. Any order will do that
+    is the same for all sets: the best block that two sets share is among those of both.
     """
     size, out = len(found), []
     if not size:
@@ -61,12 +63,13 @@ def block_keys(found: np.ndarray, percent: int) -> np.ndarray:
         blocks = 2 * top * (100 - percent) // (100 + percent) * 9 // 8 + 3
         place = (found >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
         starts = np.flatnonzero(np.diff(place.astype(np.int64), prepend=-1))
-        sums, places = np.add.reduceat(mix(found), starts), place[starts]
+        sums, places, held = np.add.reduceat(mix(found), starts), place[starts], np.diff(starts, append=size)
         if len(starts) <= differ:  # too few are filled: empty ones count as well
             empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), places)
             sums, places = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(places, empty)
         else:
-            sums, places = sums[: differ + 1], places[: differ + 1]
+            fullest = np.lexsort((sums, -held))[: differ + 1]
+            sums, places = sums[fullest], places[fullest]
         out.append(mix(mix(sums + places) + np.uint64(level)).view(np.int64))
     return np.concatenate(out)
 

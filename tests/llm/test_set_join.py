@@ -42,6 +42,14 @@ def test_linked_sets_share_a_key(percent):
             assert len(np.intersect1d(block_keys(whole, percent), block_keys(other, percent))), (size, gone, new)
 
 
+def test_sets_with_common_phrases_share_no_key():
+    draw = np.random.default_rng(3)
+    common = draw.integers(0, 1 << 64, 20, np.uint64)
+    sets = [np.union1d(common, draw.integers(0, 1 << 64, 500, np.uint64)) for _ in range(50)]
+    keys = np.concatenate([np.unique(block_keys(s, 85)) for s in sets])
+    assert len(np.unique(keys)) == len(keys)
+
+
 def copies(draw, text, changes):
     words = text.split()
     for _ in range(changes):
