@@ -2,7 +2,8 @@
 
 Both vocabularies split a text before every blank that follows a visible
 character, so the ids of a text are those of its blank-led words in turn. The
-library encodes every new word; words met before come from a bounded memory.
+library encodes every new word; words met before come from a bounded memory, which
+forgets those that weren't met for long.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class WordTokenizer:
     library encodes each side on its own, but takes longer.
     """
 
-    def __init__(self, path: str, blank_runs: bool, memory: int = 900_000, special: str = "<|endoftext|>"):
+    def __init__(self, path: str, blank_runs: bool, memory: int = 250_000, special: str = "<|endoftext|>"):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -39,7 +40,9 @@ class WordTokenizer:
         self.library.no_padding()
         self.special, self.special_id = special, self.library.token_to_id(special)
         self.blank_runs, self.memory = blank_runs, memory
+        # When `known` is full it becomes `older`, from which words that are met again return.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
         # With tokens for white space a word's first token starts with a blank,
         # which is written as U+0120; without, its last one has a mark at its end.
@@ -51,6 +54,12 @@ class WordTokenizer:
         ids = self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(ids, "<u4").tobytes()
 
+    def _recall(self, word: str) -> bool:
+        ids = self.older.get(word)
+        if ids is not None:
+            self.known[word] = ids
+        return ids is not None
+
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words, by their stems where they end in punctuation."""
         known, stems, ended = self.known, {}, []
@@ -62,7 +71,7 @@ class WordTokenizer:
                 stem = stem.lower()  # as this vocabulary does itself
             if stem != word:
                 ended.append((word, stem))
-            if stem not in known:
+            if stem not in known and not self._recall(stem):
                 stems[stem] = None
         self._learn_plain([w for w in stems if (self.special not in w if self.blank_runs else w.isalpha())])
         self._learn_apart([w for w in stems if w not in known])
@@ -109,7 +118,7 @@ class WordTokenizer:
     def _encode_stretch(self, texts: list[str]) -> list[bytes]:
         """A few texts, whose new words are learned together."""
         if len(self.known) > self.memory:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         known, split, new = self.known, [], {}
         for text in texts:
             if self.blank_runs and BLANK_RUN.search(text):
@@ -118,7 +127,7 @@ class WordTokenizer:
             head, *rest = (text if self.blank_runs else text.replace("\n", " ")).split(" ")
             split.append((head, rest))
             new.update(dict.fromkeys([w for w in rest if w not in known]))
-        self._learn(list(new))
+        self._learn([w for w in new if not self._recall(w)])
         return [(self._whole(head) if head else b"") + b"".join(map(known.__getitem__, rest)) for head, rest in split]
 
 
