@@ -311,3 +311,17 @@ def test_plain_and_other_prices_follow_the_same_rules(spark):
     texts = ["0.00", "000", "0.01", "007.9", "999999.99", "999999.994", "0.005", "+1.25", "1.2.3", " 3.50\n", "1234567"]
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(strict_price("t").alias("v")).collect()
     assert [None if r.v is None else str(r.v) for r in got] == [None, None, "0.01", "7.90", "999999.99", None, "0.01", "1.25", None, "3.50", None]
+
+
+def test_grouped_lines_are_dealt_over_small_tasks(spark):
+    apply_job_conf(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        lines = spark.range(5_000_000).select(
+            F.lit(1).alias("file_id"), F.xxhash64("id").alias("line_no"), F.sha1(F.col("id").cast("string")).alias("date"),
+            F.lit("1").alias("premise_code"), F.lit("2").alias("item_code"), F.lit("3.00").alias("price"))
+        dealt = triage.distinct_lines(lines).groupBy(F.spark_partition_id().alias("task")).count()
+        assert dealt.agg(F.max("count").alias("n")).first()["n"] < 600_000
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
