@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from pricetide.functions.numbers import mean_units
 from pricetide.functions.parse import strict_date, strict_integer, strict_price
 from pricetide.functions.text import clean, display_name, optional_text
 from pricetide.operators import ingest, prices, retention, rollup, runs, series, triage
@@ -325,3 +326,10 @@ def test_grouped_lines_are_dealt_over_small_tasks(spark):
         assert dealt.agg(F.max("count").alias("n")).first()["n"] < 600_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_mean_prices_round_halves_away_from_zero(spark):
+    cases = [("0.01", 3, "33"), ("0.01", 8, "13"), ("-0.01", 8, "-13"), ("9999999999999999.99", 10**10, "10000000000"), ("2.00", 3, "6667")]
+    rows = spark.createDataFrame([(Decimal(t), n) for t, n, _ in cases], "total decimal(18,2), n bigint")
+    got = rows.select(mean_units(F.col("total"), F.col("n")).alias("m")).collect()
+    assert [str(r.m) for r in got] == [want for *_, want in cases]
